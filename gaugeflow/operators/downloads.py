@@ -3,12 +3,12 @@
 A run is identified by its clock, `run_at`. It asks for each batch of sites page by page.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import TRAILING_DAYS
 from gaugeflow.functions.dates import time_range_text
-from gaugeflow.functions.documents import json_leaves, json_string
+from gaugeflow.functions.documents import json_string
 from gaugeflow.operators.cleaning import type_observations
 from gaugeflow.operators.joins import join_on
 from gaugeflow.operators.requests import in_trailing_days
@@ -181,33 +181,3 @@ def compare_runs(responses: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
         "old.approval_status AS old_status",
         "new.approval_status AS new_status",
     )
-
-
-def property_leaves(features: DataFrame, *origin: str) -> DataFrame:
-    """One row per leaf of features read as `ANY_PROPERTIES`, named by its dotted path."""
-    leaves = features.select(*origin, F.inline(json_leaves(F.col("properties"))))
-    return leaves.selectExpr(
-        *origin,
-        "path AS property",
-        "json_type",
-        "if(json_type IN ('string', 'boolean'), string(value), NULL) AS text_value",
-        "if(json_type = 'number', double(value), NULL) AS number_value",
-        "if(json_type = 'array', size(cast(value AS array<variant>)), NULL) AS item_count",
-    )
-
-
-def property_drift(responses: DataFrame) -> DataFrame:
-    """Per run, the properties and JSON types that it delivered, and which of them are new."""
-    parsed = geojson.parse_responses(responses, geojson.ANY_PROPERTIES)
-    shape = F.transform(json_leaves(F.col("properties")), lambda leaf: leaf.dropFields("value"))
-    shapes = materialize(
-        geojson.explode_features(parsed, "run_at").groupBy("run_at", shape.alias("shape")).count()
-    )
-    leaves = (
-        shapes.selectExpr("run_at", "inline(array_distinct(shape))", "count")
-        .groupBy("run_at", F.expr("path AS property"), "json_type")
-        .agg(F.expr("sum(count) AS feature_count"))
-    )
-    totals = shapes.groupBy("run_at").agg(F.expr("sum(count) AS run_features"))
-    first_run = F.min("run_at").over(Window.partitionBy("property", "json_type"))
-    return join_on(leaves, totals, ["run_at"]).withColumn("is_new", F.col("run_at") == first_run)

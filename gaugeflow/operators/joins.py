@@ -44,18 +44,24 @@ def pair_rows(
     grids = materialize(
         heavy.select(*keys, height.alias("_height"), F.ceil(tiles / height).alias("_width"))
     )
-    tile = [*keys, "_row", "_column"]
+    # Of the very same type on both sides, or the join would cast it and shuffle a second time.
+    tile_type = left.selectExpr(*keys, "0L AS _row", "0L AS _column").schema.simpleString()
+    tile = F.struct(*keys, "_row", "_column").cast(tile_type).alias("_tile")
 
     def lay_out(rows: DataFrame, own: str, own_size: str, every: str, every_size: str) -> DataFrame:
-        placed = join_on(rows, grids, keys, "left").fillna(1, ["_height", "_width"])
-        placed = placed.withColumn(own, F.pmod(_row_hash(rows), own_size))
-        copied = placed.withColumn(every, F.expr(f"explode(sequence(0L, {every_size} - 1))"))
+        placed = (
+            join_on(rows.withColumn(own, _row_hash(rows)), grids, keys, "left")
+            .fillna(1, ["_height", "_width"])
+            .withColumn(own, F.pmod(own, own_size))
+            .withColumn(every, F.expr(f"explode(sequence(0L, {every_size} - 1))"))
+        )
         # A fixed task count, or tiles with little input and much output would be merged again.
-        return copied.drop("_height", "_width").repartition(tasks, *tile)
+        return placed.select(tile, *rows.drop(*keys).columns).repartition(tasks, "_tile")
 
     across = lay_out(left, "_row", "_height", "_column", "_width")
     down = lay_out(right, "_column", "_width", "_row", "_height")
-    return join_on(across, down.hint("merge"), tile).drop("_row", "_column")
+    tiled = across.join(down.hint("merge"), "_tile").select("_tile.*", "*")
+    return tiled.select(*left.columns, *right.drop(*keys).columns)
 
 
 def _row_hash(rows: DataFrame) -> Column:

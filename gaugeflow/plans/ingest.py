@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import codes
-from gaugeflow.operators import downloads, requests, sites
+from gaugeflow.operators import downloads, properties, requests, sites
 from gaugeflow.schemas import SITE_DETAILS
 from gaugeflow.session import run_together
 from gaugeflow.settings import DEFAULT_AS_OF, Download
@@ -119,6 +119,15 @@ def fetch_daily_values(
     return store.download(listings, Download(as_of, days, batch_size)).drop(*downloads.DELIVERY)
 
 
+def store_latest_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the latest logged run as GeoJSON under `raw`, and return its observations from there."""
+    path = output_folder(spark, output_dir) / "raw"
+    listings = read_table(spark, data_dir, "monitoring_locations")
+    return RawStore(spark, path, RecordedService(spark, data_dir)).download(listings, Download())
+
+
 def load_daily_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -172,14 +181,22 @@ def compare_download_runs(
     return downloads.compare_runs(read_responses(spark, data_dir, "daily_responses"), days)
 
 
-def flatten_unknown_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every property of the downloaded sites, including those that no schema foresees."""
+def _site_features(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_responses(spark, data_dir, "site_responses")
     parsed = geojson.parse_responses(responses, geojson.ANY_PROPERTIES)
-    features = geojson.explode_features(parsed, "response_id")
-    return downloads.property_leaves(features, *downloads.DELIVERY)
+    return geojson.explode_features(parsed, "response_id")
+
+
+def flatten_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded sites as a wide table, with a column for whichever properties they have."""
+    return properties.property_columns(_site_features(spark, data_dir), *downloads.DELIVERY)
+
+
+def flatten_unknown_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property of every downloaded site with its type, whether a schema foresees it or not."""
+    return properties.property_leaves(_site_features(spark, data_dir), *downloads.DELIVERY)
 
 
 def property_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and types that each run delivered, to notice when the service changes."""
-    return downloads.property_drift(read_responses(spark, data_dir, "daily_responses"))
+    return properties.property_drift(read_responses(spark, data_dir, "daily_responses"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.documents import object_list, whole_object
+from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.schemas import OBSERVATION_COLUMNS, SITE_PROPERTIES, TABLE_SCHEMAS, ddl
 from gaugeflow.sources.folders import Folder
 
@@ -17,6 +18,9 @@ SITE = f"struct<{ddl(SITE_PROPERTIES)}>"
 CODE = f"struct<{ddl(['id', 'parameter_name', 'statistic_description'])}>"
 ANY_PROPERTIES = "map<string,variant>"
 
+# The member that a stored body gains, with the other columns of its row in the log.
+LOG_MEMBER = "download"
+
 _LINK = "rel string, href string"
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -71,17 +75,22 @@ def unusable_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT usable").drop("usable", "features", "links")
 
 
-def read_collection_files(
-    spark: SparkSession, paths: str | list[str], properties: str = ANY_PROPERTIES
-) -> DataFrame:
-    """The `features` of each `file`, where a file holds one collection, compact or indented.
+def read_collection_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files of one collection each, compact or indented, as a response log in file name order.
 
-    A file that is no valid JSON object fails the read. Each file must fit into one task.
+    The path may be a file, a folder or a pattern. A file that is no valid JSON object fails the
+    read. Such a file cannot be split, so each must fit into one task.
     """
-    files = spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path file", "value")
-    failure = F.raise_error(F.concat(F.lit("Not a JSON object: "), "file"))
-    parsed = _once(F.coalesce(_collection(F.col("value"), properties), failure))
-    return files.withColumn("parsed", parsed).select("file", "parsed.features")
+    files = spark.read.format("binaryFile").load(path)
+    numbers = GroupOrder([], ["path"]).apply(files.select("path"))
+    text = F.col("content").cast("string")
+    failure = F.raise_error(F.concat(F.lit("Not a JSON object: "), "path"))
+    return files.join(numbers, "path").select(
+        F.expr("position AS response_id"),
+        F.expr("position AS batch_no"),
+        F.expr("200 AS http_status"),
+        F.when(_is_object(text), text).otherwise(failure).alias("body"),
+    )
 
 
 def explode_features(parsed: DataFrame, *origin: str) -> DataFrame:
@@ -121,9 +130,9 @@ def write_responses(responses: DataFrame, path: str) -> bool:
 
     Under `kind=collection` each line is a usable body as it was delivered, so that any GeoJSON
     tool can read it and Spark can split the files. Under `kind=rejected` lie the other responses.
-    Every line starts with a member `download` that holds the log's remaining columns.
+    Every line starts with the `LOG_MEMBER`.
     """
-    details = F.to_json(F.struct(*responses.drop("body").columns), _INSTANTS)
+    details = F.to_json(F.struct(*responses.drop("body").columns, "usable"), _INSTANTS)
     # In valid JSON a raw line break can only be white space.
     members = F.expr(r"replace(replace(substring(body, instr(body, '{') + 1), '\n'), '\r')")
     collection = F.concat(F.when(F.col("body").rlike(r"^\s*\{\s*\}"), "").otherwise(","), members)
@@ -132,7 +141,7 @@ def write_responses(responses: DataFrame, path: str) -> bool:
     rest = F.when(F.col("usable"), collection).otherwise(rejected)
     lines = mark_usable(responses).select(
         F.expr("if(usable, 'collection', 'rejected') AS kind"),
-        F.concat(F.lit('{"download":'), details, rest).alias("line"),
+        F.concat(F.lit(f'{{"{LOG_MEMBER}":'), details, rest).alias("line"),
     )
     lines.write.mode("append").partitionBy("kind").text(path)
     return Folder(responses.sparkSession, path).exists("kind=collection")
@@ -140,14 +149,15 @@ def write_responses(responses: DataFrame, path: str) -> bool:
 
 def read_stored_responses(spark: SparkSession, path: str) -> DataFrame:
     """What `write_responses` kept, as a response log again. Columns that it lacked are null."""
-    lines = spark.read.schema("value string, kind string").text(path)
     details = F.from_json(
         F.expr("concat(substring_index(value, '}', 1), '}}')"),
-        f"download struct<{TABLE_SCHEMAS['daily_responses']}>",
+        f"{LOG_MEMBER} struct<{TABLE_SCHEMAS['daily_responses']}, usable boolean>",
     )
-    body = F.expr("if(kind = 'collection', value, get_json_object(value, '$.body'))")
-    return lines.select(
-        F.inline(F.array(details["download"].dropFields("body"))), body.alias("body")
+    return (
+        spark.read.text(path, recursiveFileLookup=True)
+        .select("value", F.inline(F.array(details[LOG_MEMBER])))
+        .withColumn("body", F.expr("if(usable, value, get_json_object(value, '$.body'))"))
+        .drop("value", "usable")
     )
 
 

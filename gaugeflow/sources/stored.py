@@ -9,6 +9,7 @@ lists those that housekeeping may clear.
 """
 
 import json
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from gaugeflow.sources.folders import Folder
 
 _NOTES = "_versions"
+_SUBFOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 _WHOLE = "all"
 
 
@@ -41,8 +43,8 @@ class Versioned:
 
     def superseded(self) -> list[str]:
         """Paths of the subfolders that were replaced or never finished."""
-        needed = self._in_force() | {_NOTES}
-        return [self._folder / name for name in self._folder.names() if name not in needed]
+        written = {name for name in self._folder.names() if _SUBFOLDER.fullmatch(name)}
+        return [self._folder / name for name in sorted(written - self._in_force())]
 
     def _in_force(self) -> set[str]:
         return {path.split("/")[0] for paths in self._note["parts"].values() for path in paths}

@@ -105,7 +105,8 @@ class Client:
 
 def _next_link(body: str, url: str) -> str | None:
     try:
-        links = json.loads(body).get("links")
+        # Python's reader would let NaN and Infinity pass, which `int` refuses as JSON does.
+        links = json.loads(body, parse_constant=int).get("links")
     except (ValueError, AttributeError):
         raise ServiceError(f"The answer from {_shown(url)} is no JSON object") from None
     for link in links if isinstance(links, list) else []:
