@@ -14,7 +14,6 @@ from gaugeflow.operators.summary import with_headings
 from gaugeflow.plans.catalogue import AREAS, JOBS, Job
 from gaugeflow.session import build_session
 from gaugeflow.settings import RunSettings, SettingsError, require
-from gaugeflow.sources.folders import write_table
 from gaugeflow.sources.services import ArchiveService, FileService, RecordedService, Service
 from gaugeflow.sources.tables import stored_lookups
 from gaugeflow.sources.web import Client, WebService
@@ -49,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir", help="the folder with the input tables")
     job.add_argument("settings", nargs="*", metavar="setting=value", help="such as output_dir=out")
-    job.add_argument("--save", metavar="PATH", help="also write the result there as Parquet")
+    job.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
     job.set_defaults(command=_run_job)
 
     for command in (run, job):
@@ -103,7 +102,7 @@ def _run_job(options: argparse.Namespace) -> None:
     settings = dict(_read_setting(job, text) for text in options.settings)
     result = job(build_session(), options.data_dir, **settings)
     if options.save:
-        result = write_table(result, options.save)
+        result.write.parquet(options.save)
     result.show(options.show, truncate=False)
 
 

@@ -26,8 +26,11 @@ _COEFFICIENT_DIGITS = 8
 _HIGHEST_LEVEL = 709.0
 
 
-def forecast_cases(days: DataFrame) -> DataFrame:
-    """One row per site day that follows a day with discharge. Features use earlier days only."""
+def forecast_cases(days: DataFrame, *kept: str) -> DataFrame:
+    """One row per site day that follows a day with discharge, with any columns to be `kept`.
+
+    The features are taken from earlier days only.
+    """
 
     def past(first: int, last: int = 1):
         return by_day(SITE_ID).rangeBetween(-first, -last)
@@ -36,6 +39,7 @@ def forecast_cases(days: DataFrame) -> DataFrame:
     history = levels.select(
         SITE_ID,
         "day",
+        *kept,
         F.max("discharge").over(past(1)).alias("previous"),
         F.col("discharge").alias("actual"),
         F.max("level").over(past(2, 2)).alias("earlier"),
@@ -46,6 +50,7 @@ def forecast_cases(days: DataFrame) -> DataFrame:
     return history.where("previous IS NOT NULL").selectExpr(
         SITE_ID,
         "day",
+        *kept,
         "previous",
         "actual",
         "greatest(log1p(previous) - earlier, 0) AS rise",
@@ -74,3 +79,17 @@ def forecast(cases: DataFrame, model: DataFrame) -> DataFrame:
     scored = cases.withColumns({name: F.lit(coefficients[name]) for name in _COEFFICIENTS})
     level = clamp(F.log1p("previous") + prediction(FEATURES), 0.0, _HIGHEST_LEVEL)
     return scored.select(SITE_ID, "day", "previous", "actual", F.expm1(level).alias("predicted"))
+
+
+def forecast_ahead(days: DataFrame, model: DataFrame) -> DataFrame:
+    """The forecast for the day after each site's last day with discharge."""
+    is_last = F.lead("day").over(by_day(SITE_ID)).isNull()
+    # A copy of the last day stands in for the next one; no feature looks at a day's own value.
+    extended = (
+        days.where("discharge IS NOT NULL")
+        .withColumn("is_last", is_last)
+        .selectExpr("*", "explode(if(is_last, array(0, 1), array(0))) AS days_ahead")
+        .withColumn("day", F.date_add("day", "days_ahead"))
+    )
+    cases = forecast_cases(extended, "days_ahead").where("days_ahead = 1")
+    return forecast(cases, model).drop("actual")

@@ -33,6 +33,9 @@ _LEVEL_LIMIT = 2.0
 _MIN_SPREAD = 0.1
 _MIN_ERROR = 0.03
 
+# Cutting values off here keeps the arithmetic finite, and leaves them as suspicious as can be.
+_ABSURD = 1e100
+
 _IS_DISCHARGE = f"parameter_code <=> '{codes.DISCHARGE}'"
 
 
@@ -70,8 +73,9 @@ def _levels(points: DataFrame) -> DataFrame:
     """
     around = by_day(SERIES_ID)
     whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    additive = F.expr(f"if({_IS_DISCHARGE}, sign(value) * asinh(abs(value)), value)")
     scaled = (
-        points.withColumn("x", F.expr(f"if({_IS_DISCHARGE}, sign(value) * asinh(abs(value)), value)"))
+        points.withColumn("x", clamp(additive, -_ABSURD, _ABSURD))
         .withColumn("deciles", F.percentile("x", [0.1, 0.5, 0.9]).over(whole))
         .withColumns(
             {

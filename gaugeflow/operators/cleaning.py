@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.evaluation import once
 from gaugeflow.functions.parsing import parse_clock_time, parse_instant, parse_number
 from gaugeflow.operators.joins import join_on
 from gaugeflow.schemas import CLEANED_COLUMNS, SITE_DETAILS, SITE_ID
@@ -33,9 +34,16 @@ def type_observations(raw: DataFrame) -> DataFrame:
     return raw.withColumns(typed).drop("qualifier")
 
 
+def having(typed: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which these typed columns could be read. No text is read twice for it."""
+    for name in columns:
+        typed = typed.withColumn(name, once(F.col(name))).where(f"{name} IS NOT NULL")
+    return typed
+
+
 def measurements(raw: DataFrame) -> DataFrame:
     """The typed observations that have a value. Zero is one: dry streams report it."""
-    return type_observations(raw).where("value IS NOT NULL")
+    return having(type_observations(raw), "value")
 
 
 def site_details(sites: DataFrame, *extra: str) -> DataFrame:
@@ -77,5 +85,8 @@ def add_labels(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def clean_observations(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """The cleaned data set. Repeats, older versions, null times and unknown sites all stay."""
-    return add_labels(measurements(raw), lookups).select(*CLEANED_COLUMNS)
+    """The cleaned data set. Repeats, older versions, null times and unknown sites all stay.
+
+    Labels come first, so that rows which a later filter on them rejects are never typed.
+    """
+    return measurements(add_labels(raw, lookups)).select(*CLEANED_COLUMNS)

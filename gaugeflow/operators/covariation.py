@@ -40,7 +40,8 @@ def covarying_groups(
         .agg(F.expr("collect_list(struct(unix_date(day) AS day, discharge)) AS record"))
         .select(SITE_ID, "record.day", "record.discharge")
     )
-    candidates = records.where(f"size(day) >= {min_shared_days}").join(site_counties(sites), SITE_ID)
+    long_enough = records.where(f"size(day) >= {min_shared_days}")
+    candidates = long_enough.join(site_counties(sites), SITE_ID)
     blocks = candidates.groupBy(*_COUNTY).agg(F.expr(f"ceil(count(*) / {SITES_PER_BLOCK}) blocks"))
     tiles = (
         join_on(candidates, blocks, _COUNTY)

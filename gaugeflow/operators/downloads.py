@@ -143,11 +143,11 @@ def pending_requests(progress: DataFrame, days: int = TRAILING_DAYS) -> DataFram
 
 
 def fully_downloaded(parsed: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """The typed observations of complete batches that name a series and lie in their run's range."""
+    """The typed observations of complete batches that name a series and a time asked for."""
     complete = batch_progress(page_log(parsed)).where("state = 'complete'")
     rows = join_on(geojson.observation_rows(parsed, *_BATCH), complete, _BATCH, "left_semi")
     asked_for = in_trailing_days(F.col("time"), F.col("run_at"), days)
-    return type_observations(rows).where(asked_for & F.isnotnull(SERIES_ID))
+    return reading_versions(type_observations(rows)).where(asked_for)
 
 
 def replace_window(stored: DataFrame, fresh: DataFrame, in_window: Column) -> DataFrame:

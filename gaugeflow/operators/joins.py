@@ -9,7 +9,7 @@ from gaugeflow.session import shuffle_partitions
 from gaugeflow.sources.folders import materialize
 
 # The most pairs of one key that `pair_rows` leaves to a single task.
-PAIRS_PER_TASK = 1_000_000
+PAIRS_PER_TASK = 200_000
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:

@@ -14,6 +14,7 @@ from gaugeflow.sources.folders import materialize
 SMALL_GROUP_ROWS = 200_000
 
 _BUCKETS_PER_TASK = 16
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,16 +70,18 @@ class GroupOrder:
         If the rows are costly to compute, `sizes` can stand in for the count: any cheap table
         of the keys and a `count` that adds up to at least each group's size.
         """
+        # Copies of a row are told apart by something that a retried task would find again.
+        copy_no = F.spark_partition_id()
         if sizes is not None:
             if not self._hot_buckets(sizes):
                 return self._whole_groups(rows)
-            rows = materialize(rows)
+            rows, copy_no = materialize(rows), F.monotonically_increasing_id()
         hot = self._hot_buckets(rows.withColumn("count", F.lit(1)))
         if not hot:
             return self._whole_groups(rows)
         is_hot = F.expr(f"{self._bucket(rows)} IN ({', '.join(map(str, hot))})")
         return self._whole_groups(rows.where(~is_hot)).unionByName(
-            self._sliced_groups(rows.where(is_hot))
+            self._sliced_groups(rows.where(is_hot), copy_no)
         )
 
     def _bucket(self, rows: DataFrame) -> str:
@@ -117,48 +120,48 @@ class GroupOrder:
             ),
         )
 
-    def _sliced_groups(self, rows: DataFrame) -> DataFrame:
+    def _sliced_groups(self, rows: DataFrame, copy_no: Column) -> DataFrame:
         """Cut the sort order into even slices, window each, and mend the seams between them."""
+        tasks = shuffle_partitions(rows.sparkSession)
         rows = rows.distinct() if self.distinct else rows
-        # The input split breaks ties, so that even copies of a single row get spread.
-        ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-            shuffle_partitions(rows.sparkSession), *self.keys, *map(F.expr, self.order), "_slice"
+        ranged = rows.withColumn("_slice", copy_no).repartitionByRange(
+            tasks, *self.keys, *map(F.expr, self.order), "_slice"
         )
         # The cuts come from a sample, so they are fixed in storage before they are used twice.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
-        local = join_on(self._windowed(sliced, slice_keys), self._seams(sliced), slice_keys)
+        local = self._windowed(sliced.repartitionById(tasks, "_slice"), slice_keys)
+        # Each cut parts one group at most, so there are fewer than two seam rows per task.
+        mended = join_on(local, F.broadcast(self._seams(sliced)), slice_keys, "left")
         opens, closes = "position = 1", f"position + ({self.weight}) > group_size"
-        return local.selectExpr(
+        return mended.selectExpr(
             *rows.columns,
-            "position + _rows_before AS position",
-            "_all_rows AS group_size",
+            "position + coalesce(_rows_before, 0) AS position",
+            "coalesce(_all_rows, group_size) AS group_size",
             *(f"if({opens}, _before.{c}, previous_{c}) AS previous_{c}" for c in self.carry),
             *(f"if({closes}, _after.{c}, next_{c}) AS next_{c}" for c in self.carry),
-            *(f"_first.{c} AS first_{c}" for c in self.carry),
+            *(f"nvl2(_first, _first.{c}, first_{c}) AS first_{c}" for c in self.carry),
         )
 
     def _seams(self, sliced: DataFrame) -> DataFrame:
-        """One row per group and slice, with what lies before and after that slice."""
+        """One row per slice of a group that was cut, with what lies before and after the slice."""
         carried, order = f"struct({', '.join(self.carry)})", f"struct({', '.join(self.order)})"
         ends = sliced.groupBy(*self.keys, "_slice").agg(
             F.expr(f"sum({self.weight}) AS _rows"),
-            F.expr(f"min_by({carried}, {order}) AS _head"),
-            F.expr(f"max_by({carried}, {order}) AS _tail"),
+            F.expr(f"min_by({carried}, {order})" if self.carry else carried).alias("_head"),
+            F.expr(f"max_by({carried}, {order})" if self.carry else carried).alias("_tail"),
         )
         slices = f"{_partition_by(self.keys)} ORDER BY _slice"
         return ends.selectExpr(
             *self.keys,
             "_slice",
+            "_rows",
             f"sum(_rows) OVER ({slices}) - _rows AS _rows_before",
             f"sum(_rows) OVER ({slices} {_ALL_ROWS}) AS _all_rows",
             f"lag(_tail) OVER ({slices}) AS _before",
             f"lead(_head) OVER ({slices}) AS _after",
             f"first(_head) OVER ({slices}) AS _first",
-        )
-
-
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        ).where("_rows < _all_rows")
 
 
 def _partition_by(keys: Sequence[str]) -> str:

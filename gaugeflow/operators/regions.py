@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.codes import TRAILING_DAYS
 from gaugeflow.functions.dates import days_before, month_number, utc_clock
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.operators.cleaning import Lookups, add_labels
+from gaugeflow.operators.cleaning import Lookups, add_labels, having
 from gaugeflow.operators.joins import join_on
 from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.schemas import LOOKUP_KEYS, SITE_ID
@@ -88,7 +88,7 @@ def answer_selections(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.expr("max(until) AS latest"),
         F.expr(f"ceil(count(*) / {REQUESTS_PER_TASK}) AS portions"),
     )
-    wanted = join_on(cleaned.where(is_finite("value")), demand, _TOPIC)
+    wanted = join_on(having(cleaned.where(is_finite("value")), "time"), demand, _TOPIC)
     timeline = _timeline(wanted.where("time BETWEEN earliest AND latest"))
 
     extents = timeline.groupBy(*_TOPIC, "portions").agg(

@@ -4,24 +4,26 @@ A later `last_modified` wins, an unreadable one counts as earliest, and the id s
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import month_start
 from gaugeflow.functions.numbers import is_finite
+from gaugeflow.operators.cleaning import having
 from gaugeflow.operators.ordering import GroupOrder, greatest_per_group
 from gaugeflow.schemas import READING_COLUMNS, READING_KEY, SERIES_ID, SITE_ID
 
 VERSION_ORDER = ("last_modified", "id")
-IDENTIFIES_READING = f"{SERIES_ID} IS NOT NULL AND time IS NOT NULL"
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def reading_versions(typed: DataFrame) -> DataFrame:
     """The observations that name a series and a time, with the `day` of that time."""
-    return typed.where(IDENTIFIES_READING).withColumn("day", F.to_date("time"))
+    identified = having(typed.where(f"{SERIES_ID} IS NOT NULL"), "time")
+    return identified.withColumn("day", F.to_date("time"))
 
 
 def current_readings(typed: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
@@ -34,6 +36,11 @@ def current_readings(typed: DataFrame, columns: Sequence[str] = READING_COLUMNS)
     return greatest_per_group(versions, READING_KEY, VERSION_ORDER).select(*columns)
 
 
+def known_at(typed: DataFrame, instant: datetime) -> DataFrame:
+    """The versions that existed at an instant. One without a readable date has always existed."""
+    return typed.where(F.coalesce(F.col("last_modified") <= instant, F.lit(True)))
+
+
 def series_points(typed: DataFrame, *columns: str) -> DataFrame:
     """Series, day, value and further `columns` of the current readings with a finite value.
 

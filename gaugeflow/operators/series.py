@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import DISCHARGE
+from gaugeflow.functions.evaluation import once
 from gaugeflow.functions.numbers import clamp, is_finite, sorted_median
 from gaugeflow.schemas import READING_KEY, SERIES_ID, SITE_ID
 
@@ -181,8 +182,7 @@ def outliers(
     return (
         points.withColumn("nearby", F.sort_array(F.collect_list("value").over(around)))
         .withColumns({"neighbours": F.size("nearby"), "local_median": sorted_median("nearby")})
-        # Through a generator, so that the filter below is not fed copies of both sorts.
-        .withColumn("distances", F.explode(F.array(F.sort_array(distances))))
+        .withColumn("distances", once(F.sort_array(distances)))
         .withColumn("local_mad", sorted_median("distances"))
         .withColumn("score", F.expr(f"if(size(distances) >= {min_neighbours}, {score}, NULL)"))
         .where(f"abs(score) > {threshold}")

@@ -114,6 +114,29 @@ def temperature_fits(days: DataFrame, min_days: int = 120) -> DataFrame:
     )
 
 
+def water_years(days: DataFrame, low_flow_days: int = 7) -> DataFrame:
+    """Each site's discharge by water year: October to September, named for the year it ends in.
+
+    `peak_day` is the first day of the peak. `low_flow` is the least mean of `low_flow_days`
+    consecutive days that end in the year, and null if there are none.
+    """
+    trailing = by_day(SITE_ID).rangeBetween(1 - low_flow_days, 0)
+    unbroken = F.count("discharge").over(trailing) == low_flow_days
+    return (
+        days.where("discharge IS NOT NULL")
+        .withColumn("sustained", F.when(unbroken, F.avg("discharge").over(trailing)))
+        .groupBy(SITE_ID, F.expr("year(add_months(day, 3)) AS water_year"))
+        .agg(
+            F.expr("count(*) AS flow_days"),
+            F.expr("count_if(discharge = 0) AS dry_days"),
+            F.expr("avg(discharge) AS mean_flow"),
+            F.expr("max(discharge) AS peak_flow"),
+            F.expr("min_by(day, struct(-discharge, day)) AS peak_day"),
+            F.expr("min(sustained) AS low_flow"),
+        )
+    )
+
+
 def separate_baseflow(days: DataFrame, recession: float = BASEFLOW_RECESSION) -> DataFrame:
     """The slow part of each day's discharge, by the Lyne-Hollick filter.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import month_start
 from gaugeflow.functions.numbers import is_finite
+from gaugeflow.operators.cleaning import having
 from gaugeflow.schemas import SERIES_ID, SITE_ID
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -17,6 +18,10 @@ _QUANTILE_ACCURACY = 2_000
 _TRACKED_VALUES = 4_000
 
 
+def _dated_values(typed: DataFrame) -> DataFrame:
+    return having(typed.where("parameter_code IS NOT NULL"), "value", "time")
+
+
 def active_counts(typed: DataFrame) -> DataFrame:
     """Estimated distinct sites, series and records per parameter and month.
 
@@ -24,7 +29,7 @@ def active_counts(typed: DataFrame) -> DataFrame:
     """
     counted = {"approx_sites": SITE_ID, "approx_series": SERIES_ID, "approx_records": "id"}
     months = (
-        typed.where("parameter_code IS NOT NULL AND time IS NOT NULL AND value IS NOT NULL")
+        _dated_values(typed)
         .select(
             "parameter_code",
             month_start("time").alias("month"),
@@ -50,7 +55,7 @@ def seasonal_quantiles(
     """Estimated percentiles of each parameter by calendar month, all years together."""
     estimates = F.percentile_approx("value", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     groups = (
-        typed.where("parameter_code IS NOT NULL AND time IS NOT NULL")
+        _dated_values(typed)
         .where(is_finite("value"))
         .groupBy("parameter_code", F.month("time").alias("month_of_year"))
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.codes import CHART_PARAMETERS
 from gaugeflow.operators import charts
 from gaugeflow.plans.cleaning import cleaned_rows
-from gaugeflow.sources.folders import output_folder, write_table
+from gaugeflow.sources.folders import materialize, output_folder, write_table
 
 Parameters = tuple[str, str]
 
@@ -46,7 +46,7 @@ def single_site_series(
     if site is None:
         first = charts.first_comparable_site(rows).first()
         site = first[0] if first else None
-    return charts.dual_series(charts.at_site(rows, site))
+    return charts.dual_series(materialize(charts.at_site(rows, site)))
 
 
 def chart_series_downsample(

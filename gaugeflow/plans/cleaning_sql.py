@@ -73,7 +73,7 @@ MEASURED_OBSERVATIONS = f"FROM ({TYPED_OBSERVATIONS}) WHERE value IS NOT NULL"
 
 JOIN_OBSERVATIONS_SITES = joined("FROM daily_values")
 
-CLEAN_OBSERVATIONS = cleaned("FROM daily_values")
+CLEAN_OBSERVATIONS = CLEANED_ROWS = cleaned("FROM daily_values")
 
 EXPORT_SITES_CSV = """
 SELECT nullif(id, '') AS id, nullif(agency_name, '') AS agency_name,

@@ -37,6 +37,11 @@ def temperature_discharge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_days.temperature_fits(site_day_rows(spark, data_dir))
 
 
+def water_year_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's mean, peak and seven-day low flow by water year, as yearbooks print them."""
+    return site_days.water_years(site_day_rows(spark, data_dir))
+
+
 def baseflow_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each day's discharge that is slow baseflow rather than storm runoff."""
     return site_days.separate_baseflow(site_day_rows(spark, data_dir))

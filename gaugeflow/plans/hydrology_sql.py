@@ -2,7 +2,7 @@
 
 from gaugeflow.plans.revisions_sql import DAILY_MEANS
 
-SITE_DAILY_TABLE = f"""
+SITE_DAILY_TABLE = SITE_DAY_ROWS = f"""
 SELECT monitoring_location_id, day, avg(flow) AS discharge, avg(celsius) AS temperature_c,
     count(flow) AS discharge_sensors, count(celsius) AS temperature_sensors
 FROM (
@@ -40,6 +40,19 @@ FROM flows JOIN temperatures
     ON monitoring_location_id = site AND temperature_day BETWEEN day AND day + 7
 GROUP BY monitoring_location_id, lag_days HAVING count(*) >= 30"""
 
+WATER_YEAR_FLOWS = f"""
+WITH {_FLOWS_AND_TEMPERATURES},
+weeks AS (
+    SELECT monitoring_location_id, a.day, a.discharge,
+        CASE WHEN count(*) = 7 THEN avg(b.discharge) END AS week_mean
+    FROM flows a JOIN flows b USING (monitoring_location_id)
+    WHERE b.day BETWEEN a.day - 6 AND a.day GROUP BY monitoring_location_id, a.day, a.discharge)
+SELECT monitoring_location_id, (year(day) + (month(day) >= 10)::INT)::INT AS water_year,
+    count(*) AS flow_days, count(*) FILTER (discharge = 0) AS dry_days, avg(discharge) mean_flow,
+    max(discharge) AS peak_flow, first(day ORDER BY discharge DESC, day) AS peak_day,
+    min(week_mean) AS low_flow
+FROM weeks GROUP BY ALL"""
+
 COVARYING_SITE_GROUPS = f"""
 WITH RECURSIVE {_FLOWS_AND_TEMPERATURES},
 places AS (

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow import codes
 from gaugeflow.operators import downloads, properties, requests, sites
@@ -16,7 +15,7 @@ from gaugeflow.sources.folders import materialize, output_folder, write_table
 from gaugeflow.sources.raw_store import RawStore
 from gaugeflow.sources.services import ArchiveService, RecordedService
 from gaugeflow.sources.stored import StoredTable
-from gaugeflow.sources.tables import LOOKUP_TABLES, has_table, read_responses, read_table
+from gaugeflow.sources.tables import LOOKUP_TABLES, has_table, read_table
 
 
 def site_collection(
@@ -114,7 +113,8 @@ def fetch_daily_values(
     batch_size: int = codes.BATCH_SIZE,
 ) -> DataFrame:
     """Download the listed sites' trailing days from the archive, into GeoJSON under `raw`."""
-    store = RawStore(spark, output_folder(spark, output_dir) / "raw", ArchiveService(spark, data_dir))
+    path = output_folder(spark, output_dir) / "raw"
+    store = RawStore(spark, path, ArchiveService(spark, data_dir))
     listings = read_table(spark, data_dir, "monitoring_locations")
     return store.download(listings, Download(as_of, days, batch_size)).drop(*downloads.DELIVERY)
 
@@ -122,7 +122,7 @@ def fetch_daily_values(
 def store_latest_download(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the latest logged run as GeoJSON under `raw`, and return its observations from there."""
+    """Store the latest logged run as GeoJSON under `raw`, and return it as read back."""
     path = output_folder(spark, output_dir) / "raw"
     listings = read_table(spark, data_dir, "monitoring_locations")
     return RawStore(spark, path, RecordedService(spark, data_dir)).download(listings, Download())
@@ -136,7 +136,7 @@ def load_daily_responses(
     They are saved as the CSV `observations`, and what could not be read as `unusable_responses`.
     """
     output = output_folder(spark, output_dir)
-    responses = read_responses(spark, data_dir, "daily_responses")
+    responses = read_table(spark, data_dir, "daily_responses")
     parsed = materialize(geojson.parse_responses(responses, geojson.OBSERVATION))
     rows = geojson.observation_rows(parsed, "response_id", "run_at")
     observations = rows.select(*downloads.DELIVERY, *rows.drop(*downloads.DELIVERY).columns)
@@ -155,7 +155,7 @@ def ingest_manifest(
     days: int = codes.TRAILING_DAYS,
 ) -> DataFrame:
     """Describe each download run, and save the descriptions as JSON under `manifests`."""
-    manifests = downloads.run_manifests(read_responses(spark, data_dir, "daily_responses"), days)
+    manifests = downloads.run_manifests(read_table(spark, data_dir, "daily_responses"), days)
     path = output_folder(spark, output_dir) / "manifests"
     return geojson.write_manifests(manifests, path).drop("envelope")
 
@@ -167,7 +167,7 @@ def resume_stopped_download(
     days: int = codes.TRAILING_DAYS,
 ) -> DataFrame:
     """Find where each batch of each run stopped, and save what is left as `pending_requests`."""
-    parsed = geojson.parse_responses(read_responses(spark, data_dir, "daily_responses"))
+    parsed = geojson.parse_responses(read_table(spark, data_dir, "daily_responses"))
     progress = materialize(downloads.batch_progress(materialize(downloads.page_log(parsed))))
     path = output_folder(spark, output_dir) / "pending_requests"
     write_table(downloads.pending_requests(progress, days), path)
@@ -178,11 +178,11 @@ def compare_download_runs(
     spark: SparkSession, data_dir: str, days: int = codes.TRAILING_DAYS
 ) -> DataFrame:
     """The readings that were added, removed or revised between the first and the latest run."""
-    return downloads.compare_runs(read_responses(spark, data_dir, "daily_responses"), days)
+    return downloads.compare_runs(read_table(spark, data_dir, "daily_responses"), days)
 
 
 def _site_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_responses(spark, data_dir, "site_responses")
+    responses = read_table(spark, data_dir, "site_responses")
     parsed = geojson.parse_responses(responses, geojson.ANY_PROPERTIES)
     return geojson.explode_features(parsed, "response_id")
 
@@ -193,10 +193,10 @@ def flatten_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_unknown_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every property of every downloaded site with its type, whether a schema foresees it or not."""
+    """Every property of every downloaded site with its type, even those that no schema names."""
     return properties.property_leaves(_site_features(spark, data_dir), *downloads.DELIVERY)
 
 
 def property_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and types that each run delivered, to notice when the service changes."""
-    return properties.property_drift(read_responses(spark, data_dir, "daily_responses"))
+    return properties.property_drift(read_table(spark, data_dir, "daily_responses"))

@@ -11,6 +11,7 @@ from gaugeflow.plans.cleaning import typed_observations
 from gaugeflow.plans.hydrology import site_day_rows
 from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize, output_folder, write_table
+from gaugeflow.sources.stored import StoredTable
 from gaugeflow.sources.tables import read_table
 
 # Forecasts are learned from the days before this one, and tested on the rest.
@@ -28,13 +29,31 @@ def next_day_discharge_forecast(
 ) -> DataFrame:
     """Learn to forecast tomorrow's discharge, and return the forecasts for the latest months.
 
-    The model is saved as `forecast_model`, from which `models.forecast.forecast` scores any
-    later days.
+    The model is saved as `forecast_model`, where `discharge_outlook` finds it.
     """
     cases = materialize(forecast.forecast_cases(site_day_rows(spark, data_dir)))
-    path = output_folder(spark, output_dir) / "forecast_model"
-    model = write_table(forecast.train_forecast(cases, first_test_day), path)
-    return forecast.forecast(cases.where(F.col("day") >= first_test_day), model)
+    model = _saved_model(spark, output_dir)
+    model.replace(forecast.train_forecast(cases, first_test_day))
+    return forecast.forecast(cases.where(F.col("day") >= first_test_day), model.read())
+
+
+def discharge_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the day after each site's last discharge, with the saved `forecast_model`.
+
+    Only if there is none yet is one learned, from all days, and saved.
+    """
+    days = site_day_rows(spark, data_dir)
+    model = _saved_model(spark, output_dir)
+    if not model.exists():
+        days = materialize(days)
+        model.replace(forecast.train_forecast(forecast.forecast_cases(days), date.max))
+    return forecast.forecast_ahead(days, model.read())
+
+
+def _saved_model(spark: SparkSession, output_dir: str | None) -> StoredTable:
+    return StoredTable(spark, output_folder(spark, output_dir) / "forecast_model")
 
 
 def estimate_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

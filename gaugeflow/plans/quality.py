@@ -10,7 +10,7 @@ from gaugeflow.plans.cleaning import clean_observations, measured_observations,
 from gaugeflow.schemas import CLEANED_SCHEMA, LOOKUP_KEYS
 from gaugeflow.sources.csv_files import read_csv
 from gaugeflow.sources.folders import output_folder, write_table
-from gaugeflow.sources.tables import read_lookups, read_responses, read_table
+from gaugeflow.sources.tables import read_lookups, read_table
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first downloaded observations, with their site names."""
-    downloaded = downloaded_observations(read_responses(spark, data_dir, "daily_responses"))
+    downloaded = downloaded_observations(read_table(spark, data_dir, "daily_responses"))
     return profiling.preview(downloaded, read_table(spark, data_dir, "monitoring_locations"), count)
 
 

@@ -30,7 +30,7 @@ SELECT monitoring_location_name AS site_name, replace(site_name, ', NM', '') AS
 FROM ({unrounded}) s"""
 
 
-SITE_SUMMARY_REPORT = report(statistics(CLEAN_OBSERVATIONS))
+SITE_SUMMARY_REPORT = REPORT_ROWS = report(statistics(CLEAN_OBSERVATIONS))
 
 REPORT_TOTALS = f"""
 SELECT count(DISTINCT site) AS total_sites, count(DISTINCT parameter) AS total_parameters,

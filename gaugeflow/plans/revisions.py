@@ -4,6 +4,8 @@ A merge starts its table from the stored observations only if `output_dir` has n
 that it builds on what it finds, and rewrites only the months that a download touches.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from gaugeflow.operators.requests import in_trailing_days
 from gaugeflow.plans.cleaning import typed_observations
 from gaugeflow.schemas import READING_COLUMNS, SERIES_ID, SITE_ID
 from gaugeflow.session import run_together
+from gaugeflow.settings import DEFAULT_AS_OF
 from gaugeflow.sources import geojson
 from gaugeflow.sources.folders import Folder, materialize, output_folder, write_table
 from gaugeflow.sources.readings_table import ReadingsTable
 from gaugeflow.sources.stored import StoredTable
-from gaugeflow.sources.tables import read_responses
+from gaugeflow.sources.tables import read_table
 
 
 def current_readings(
@@ -36,6 +39,14 @@ def reading_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(history, output_folder(spark, output_dir) / "reading_history")
 
 
+def readings_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The readings as they stood at a past instant, to reproduce what was published then."""
+    known = revisions.known_at(typed_observations(spark, data_dir), as_of)
+    return revisions.current_readings(known)
+
+
 def approval_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's provisional values can be trusted, and how long approval takes."""
     return revisions.approval_revisions(typed_observations(spark, data_dir))
@@ -51,7 +62,7 @@ def _readings_and_downloads(
         if not table.exists():
             table.upsert(revisions.reading_versions(typed_observations(spark, data_dir)))
 
-    raw = downloads.downloaded_observations(read_responses(spark, data_dir, "daily_responses"))
+    raw = downloads.downloaded_observations(read_table(spark, data_dir, "daily_responses"))
     versions = revisions.reading_versions(type_observations(raw))
     needed = versions.select(*READING_COLUMNS, *downloads.DELIVERY)
     _, incoming = run_together(spark, start_table, lambda: materialize(needed))
@@ -114,11 +125,13 @@ def overwrite_trailing_window(
     path = output_folder(spark, output_dir) / "observations"
     table = StoredTable(spark, path, month_label("time"))
     history = typed_observations(spark, data_dir).withColumn("origin", F.lit("stored"))
-    responses = read_responses(spark, data_dir, "daily_responses")
+    responses = read_table(spark, data_dir, "daily_responses")
     run_at = downloads.latest_run(responses)
-    latest = geojson.parse_responses(responses.where(F.col("run_at") == run_at), geojson.OBSERVATION)
+    latest = responses.where(F.col("run_at") == run_at)
     _, parsed = run_together(
-        spark, lambda: table.create_if_absent(history), lambda: materialize(latest)
+        spark,
+        lambda: table.create_if_absent(history),
+        lambda: materialize(geojson.parse_responses(latest, geojson.OBSERVATION)),
     )
 
     until = utc_clock("run_at")

@@ -31,6 +31,12 @@ SELECT id, time_series_id, day, (row_number() OVER age)::INT AS version_no, valu
 FROM (SELECT DISTINCT * FROM ({_versions(TYPED_OBSERVATIONS)}))
 WINDOW age AS (PARTITION BY time_series_id, day ORDER BY last_modified NULLS FIRST, id)"""
 
+READINGS_AS_OF = f"""
+SELECT DISTINCT {_READING} FROM ({_versions(TYPED_OBSERVATIONS)})
+WHERE id IN (
+    SELECT id FROM ({READING_HISTORY}), (SELECT TIMESTAMPTZ '2024-09-30 00:00:00Z' AS instant)
+    WHERE (valid_from IS NULL OR valid_from <= instant) AND (is_current OR valid_to > instant))"""
+
 APPROVAL_REVISIONS = f"""
 WITH drafts AS (
     FROM ({READING_HISTORY})

@@ -59,7 +59,8 @@ SELECT time_series_id, min(day) AS start_day, max(day) AS end_day, count(*)::INT
 FROM (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY time_series_id ORDER BY day) AS run_no
     FROM (
-        SELECT *, (lag(day) OVER along = day - 1 AND lag(value) OVER along = value) IS NOT TRUE opens
+        SELECT *,
+            (lag(day) OVER along = day - 1 AND lag(value) OVER along = value) IS NOT TRUE AS opens
         FROM ({points}) WINDOW along AS (PARTITION BY time_series_id ORDER BY day)))
 GROUP BY time_series_id, run_no, value"""
 

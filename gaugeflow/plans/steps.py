@@ -18,7 +18,7 @@ from gaugeflow.plans.reports import report_rows
 from gaugeflow.schemas import SITE_DETAILS, SITE_ID, SITE_NAME
 from gaugeflow.settings import DEFAULT_AS_OF
 from gaugeflow.sources import geojson
-from gaugeflow.sources.tables import read_lookups, read_responses, read_table
+from gaugeflow.sources.tables import read_lookups, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def observations_at_listed_sites(spark: SparkSession, data_dir: str) -> DataFram
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of all logged pages in one table, repeats included."""
-    return downloads.downloaded_observations(read_responses(spark, data_dir, "daily_responses"))
+    return downloads.downloaded_observations(read_table(spark, data_dir, "daily_responses"))
 
 
 def load_observations_and_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,33 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only help speed.
+# Defaults for the session that the jobs run in.
 TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Gauge data compresses about twentyfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Split a hot key's join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Gauge data compresses very well, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # JSON allows a member to be named twice. The last one counts, as it does in `from_json`.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without `master`, the one given to spark-submit holds."""
-    builder = SparkSession.builder.appName("gaugeflow").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session for these jobs. Without `master`, the one given to spark-submit holds."""
+    builder = SparkSession.builder.appName("gaugeflow").config(map=_AT_START | dict(settings or {}))
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with each setting of `TUNING` that its owner has not chosen otherwise."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.documents import object_list, whole_object
+from gaugeflow.functions.evaluation import once
 from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.schemas import OBSERVATION_COLUMNS, SITE_PROPERTIES, TABLE_SCHEMAS, ddl
 from gaugeflow.sources.folders import Folder
@@ -45,14 +46,11 @@ def _successful_body() -> Column:
     return F.expr("if(http_status = 200, body, NULL)")
 
 
-def _once(expensive: Column) -> Column:
-    """The value, from a generator, which keeps later filters from working it out again."""
-    return F.explode(F.array(expensive))
-
-
 def mark_usable(responses: DataFrame) -> DataFrame:
-    """Add `usable` to a response log."""
-    return responses.withColumn("usable", _once(_is_object(_successful_body())))
+    """Add `usable` to a response log, unless its source has already said so."""
+    if "usable" in responses.columns:
+        return responses
+    return responses.withColumn("usable", once(_is_object(_successful_body())))
 
 
 def parse_responses(responses: DataFrame, properties: str | None = None) -> DataFrame:
@@ -60,9 +58,9 @@ def parse_responses(responses: DataFrame, properties: str | None = None) -> Data
 
     Without a type for the `properties`, they are skipped, which is enough for counting.
     """
-    parsed = responses.withColumn("parsed", _once(_collection(_successful_body(), properties)))
+    parsed = responses.withColumn("parsed", once(_collection(_successful_body(), properties)))
     return parsed.selectExpr(
-        *(name for name in responses.columns if name != "body"),
+        *responses.drop("body", "usable").columns,
         "if(parsed IS NULL, body, NULL) AS body",
         "parsed IS NOT NULL AS usable",
         "parsed.features",
@@ -132,7 +130,7 @@ def write_responses(responses: DataFrame, path: str) -> bool:
     tool can read it and Spark can split the files. Under `kind=rejected` lie the other responses.
     Every line starts with the `LOG_MEMBER`.
     """
-    details = F.to_json(F.struct(*responses.drop("body").columns, "usable"), _INSTANTS)
+    details = F.to_json(F.struct(*responses.drop("body", "usable").columns, "usable"), _INSTANTS)
     # In valid JSON a raw line break can only be white space.
     members = F.expr(r"replace(replace(substring(body, instr(body, '{') + 1), '\n'), '\r')")
     collection = F.concat(F.when(F.col("body").rlike(r"^\s*\{\s*\}"), "").otherwise(","), members)

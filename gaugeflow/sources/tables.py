@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow import codes
 from gaugeflow.operators.cleaning import Lookups
 from gaugeflow.schemas import TABLE_SCHEMAS
+from gaugeflow.session import tuned
 from gaugeflow.sources.folders import Folder
 
 # The table that holds the stored copy of each lookup collection.
@@ -16,9 +17,6 @@ LOOKUP_TABLES = {
     codes.STATISTIC_CODES: "statistic_codes",
 }
 
-# By default Spark cuts files into pieces no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, data_dir).exists(f"{name}.parquet")
@@ -26,20 +24,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. A column that the files lack reads as null."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_responses(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A log of HTTP responses, spread over all cores.
-
-    JSON compresses about twentyfold, so a log too small for Spark to split still holds enough
-    text to keep every core parsing. A larger log is left as it is.
-    """
-    responses = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size(f"{name}.parquet") < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return responses.repartition(cores, "response_id")
-    return responses
+    return tuned(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
@@ -67,7 +52,8 @@ def stream_table(
     # A pattern, unlike a plain path, lets the stream read a single file as well as a folder.
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
+        tuned(spark)
+        .readStream.schema(TABLE_SCHEMAS[name])
         .option("maxBytesPerTrigger", max_batch_bytes)
         # A file that is copied in with an old modification time is still new data.
         .option("maxFileAge", "36500d")

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from gaugeflow import codes
 from gaugeflow.functions.dates import month_label, utc_clock, week_start
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.operators.cleaning import Lookups, add_labels, measurements, type_observations
+from gaugeflow.operators.cleaning import (
+    Lookups,
+    add_labels,
+    having,
+    measurements,
+    type_observations,
+)
 from gaugeflow.operators.joins import pair_rows
 from gaugeflow.operators.revisions import reading_versions
 from gaugeflow.operators.series import dry_status
@@ -102,8 +108,8 @@ def weekly_quality_feed(raw: DataFrame, folder: str) -> Feed:
     table = StoredTable(raw.sparkSession, f"{folder}/weekly_quality", month_label("week_start"))
     deadline = F.expr(f"time + INTERVAL {LATE_AFTER_HOURS} HOURS")
     counts = (
-        type_observations(raw)
-        .where(f"{SITE_ID} IS NOT NULL AND time IS NOT NULL")
+        having(type_observations(raw), "time")
+        .where(f"{SITE_ID} IS NOT NULL")
         .groupBy(SITE_ID, week_start("time").alias("week_start"))
         .agg(
             F.expr("count(*) AS total_rows"),
@@ -143,10 +149,9 @@ def pairs_feed(raw: DataFrame, folder: str) -> Feed:
         pairs.append(_pairs_completed_by(nearby, batch_no), batch_no)
 
     wanted = F.col("parameter_code").isin(codes.DISCHARGE, *codes.TEMPERATURES)
-    candidates = (
-        measurements(raw.where(wanted).where(f"statistic_id = '{codes.DAILY_MEAN}'"))
-        .where(f"{SITE_ID} IS NOT NULL AND time IS NOT NULL")
-        .select("id", SITE_ID, "time", "parameter_code", "value")
+    means = raw.where(wanted).where(f"statistic_id = '{codes.DAILY_MEAN}'").dropna(subset=SITE_ID)
+    candidates = having(measurements(means), "time").select(
+        "id", SITE_ID, "time", "parameter_code", "value"
     )
     return Feed(candidates, add, pairs, f"{folder}/checkpoint")
 

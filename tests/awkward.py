@@ -138,7 +138,8 @@ def _daily_responses(rows: list[dict], rng: random.Random) -> list[dict]:
             for page_no in (0, 1, 2, 2, 3, 4):
                 place = {"run_at": run_at, "batch_no": batch_no, "page_no": page_no}
                 page = [delivered(row) for row in rng.sample(asked, 20)]
-                body = collection(page, "more" * (page_no != 3), rng.choice([None, 2]), timeStamp="t")
+                next_url = None if page_no == 3 else "more"
+                body = collection(page, next_url, rng.choice([None, 2]), timeStamp="t")
                 status = rng.choice([500, None]) if (batch_no, page_no) == (2, 2) else 200
                 log.append(response(body, http_status=status, **place))
     bodies = _odd_bodies(log[1]["body"], {"properties": asked[0]})

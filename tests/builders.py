@@ -31,6 +31,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
 }
+_NO_PROPERTIES = ("feature_id", "list_position")
 _serial = itertools.count(1)
 
 
@@ -84,12 +85,14 @@ def collection(rows, next_url: str | None = None, indent: int | None = None, **m
         {
             "type": "Feature",
             "id": row.get("feature_id", row.get("id")),
-            "properties": {k: v for k, v in row.items() if k not in ("feature_id", "list_position")},
+            "properties": {k: v for k, v in row.items() if k not in _NO_PROPERTIES},
             "geometry": {"type": "Point", "coordinates": [1.5, 2.5]},
         }
         for row in rows
     ]
-    links = [{"rel": "self", "href": "."}, *([{"rel": "next", "href": next_url}] if next_url else [])]
+    links = [{"rel": "self", "href": "."}]
+    if next_url:
+        links.append({"rel": "next", "href": next_url})
     document = {"type": "FeatureCollection", "features": features, "links": links} | members
     return json.dumps(document, indent=indent)
 

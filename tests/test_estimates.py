@@ -179,6 +179,23 @@ def test_the_wide_table_matches_pandas(spark, tmp_path):
     folder = data_folder(tmp_path, site_responses=[response(collection(features))])
     wide = ingest.flatten_properties(spark, folder).orderBy("feature_index")
     flat = pd.json_normalize(features).sort_index(axis=1).replace({np.nan: None})
-    expected = flat.map(lambda v: v if v is None or isinstance(v, str) else json.dumps(v, separators=",:"))
+    expected = flat.map(
+        lambda v: v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+    )
     assert wide.columns[2:] == list(flat.columns)
     assert [row[2:] for row in rows_of(wide)] == list(expected.itertuples(index=False, name=None))
+
+
+def test_leaves_are_found_at_any_depth_and_despite_repeated_names(spark, tmp_path):
+    deep = '{"n": ' * 60 + '"bottom"' + "}" * 60
+    members = f'"deep": {deep}, "twice": {{"a": 1, "a": 2}}, "huge": {10**45}, "": false'
+    body = f'{{"features": [{{"properties": {{{members}}}}}]}}'
+    folder = data_folder(tmp_path, site_responses=[response(body)])
+    leaves = ingest.flatten_unknown_properties(spark, folder)
+    expected = [
+        ("deep" + ".n" * 60, "string", "bottom", None),
+        ("twice.a", "number", None, 2.0),
+        ("huge", "number", None, 1e45),
+        ("", "boolean", "false", None),
+    ]
+    assert_rows(leaves.select("property", "json_type", "text_value", "number_value"), expected)

@@ -112,6 +112,7 @@ def test_the_state_tag_goes_wherever_it_stands(spark):
 def test_only_one_whole_json_object_is_accepted(spark):
     valid = ['{"a": 1}', " {\n} ", '{"a": 1, "a": 2}']
     # Made-up corruption of JSON text.
-    broken = [None, "", "[]", "[{}]", "null", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}", "{'a': 1}"]
-    cases = dict.fromkeys(valid, True) | dict.fromkeys([*broken, '{"a": NaN}', '{"a": 01}'], False)
+    broken = [None, "", "[]", "[{}]", "null", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}"]
+    broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    cases = dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
     check(spark, lambda body: whole_object(body, "a string").isNotNull(), cases)

@@ -65,7 +65,8 @@ def test_order_is_right_across_slices(spark, crowded):
         for i, row in enumerate(members):
             expected.append((*row, starts[i], starts[-1] - 1, labels[i], labels[i + 2], labels[1]))
 
-    twice = spark.createDataFrame(rng.sample(rows * 2, 1800), "g string, n int, w int, label string")
+    shuffled = rng.sample(rows * 2, 1800)
+    twice = spark.createDataFrame(shuffled, "g string, n int, w int, label string")
     assert_rows(GroupOrder(["g"], ["n"], ["label"], "w", distinct=True).apply(twice), expected)
 
 

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from gaugeflow.operators.requests import NoSitesError
@@ -14,6 +17,7 @@ NOT_STATED = {
     "approx_frequent_values",
     "approx_value_quantiles",
     "baseflow_separation",
+    "discharge_outlook",
     "estimate_missing_temperature",
     "flatten_properties",
     "flow_regime_clusters",
@@ -22,7 +26,12 @@ NOT_STATED = {
     "sample_scatter_points",
     "temperature_discharge_fit",
 }
-NEED_SITES = {"assign_batches", "fetch_daily_values", "full_run_cached_lookups", "plan_daily_requests"}
+NEED_SITES = {
+    "assign_batches",
+    "fetch_daily_values",
+    "full_run_cached_lookups",
+    "plan_daily_requests",
+}
 
 
 def test_no_job_goes_unchecked():
@@ -37,20 +46,37 @@ def test_the_comparison_notices_a_wrong_result(spark, small_dir):
             assert_matches_sql(wrong, sql_for(job), small_dir)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_for(JOBS[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
+def check(spark, name: str, data_dir: str, is_empty: bool) -> None:
     job = JOBS[name]
-    if name in NEED_SITES:
+    if is_empty and name in NEED_SITES:
         with pytest.raises(NoSitesError):
-            job(spark, empty_dir)
+            job(spark, data_dir)
     elif name in NOT_STATED:
-        assert job(spark, empty_dir).isEmpty()
+        assert job(spark, data_dir).isEmpty()
     else:
-        assert_matches_sql(job(spark, empty_dir), sql_for(job), empty_dir)
+        assert_matches_sql(job(spark, data_dir), sql_for(job), data_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, run several at a time: on tables this small a job mostly waits."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.module is request.module and "outcomes" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, folder): pool.submit(
+                check, spark, name, request.getfixturevalue(folder), folder == "empty_dir"
+            )
+            for name, folder in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name, folder", [*product(STATED, ["small_dir", "awkward_dir"]), *product(JOBS, ["empty_dir"])]
+)
+def test_job_matches_its_sql(outcomes, name, folder):
+    outcomes[name, folder].result()

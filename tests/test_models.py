@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.models import forecast, regimes, temperature
 from gaugeflow.plans import hydrology, learning
 from gaugeflow.plans.hydrology_sql import SITE_DAILY_TABLE
+from gaugeflow.sources.stored import StoredTable
 from tests.builders import data_folder, day, listing, observation, series
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -32,14 +33,16 @@ def test_forecasts_beat_repeating_yesterday(spark, request, folder):
 
     logs = np.log1p(result.select("previous", "actual", "predicted").toPandas())
     assert np.isfinite(logs.predicted).all() and (logs.predicted >= 0).all()
-    assert ((logs.predicted - logs.actual) ** 2).mean() < ((logs.previous - logs.actual) ** 2).mean()
+    errors = (logs.sub(logs.actual, axis=0) ** 2).mean()
+    assert errors.predicted < errors.previous
 
 
 def test_a_saved_model_scores_alike_and_never_looks_ahead(spark, medium_dir, site_days, tmp_path):
     target = F.col("day") == date(2024, 8, 1)
     first = learning.next_day_discharge_forecast(spark, medium_dir, str(tmp_path)).where(target)
-    flooded = site_days.withColumn("discharge", F.expr("discharge + if(day >= '2024-08-01', 99, 0)"))
-    saved = spark.read.parquet(str(tmp_path / "forecast_model"))
+    flood = F.expr("discharge + if(day >= '2024-08-01', 99, 0)")
+    flooded = site_days.withColumn("discharge", flood)
+    saved = StoredTable(spark, str(tmp_path / "forecast_model")).read()
     again = forecast.forecast(forecast.forecast_cases(flooded), saved).where(target)
     assert_rows(again.drop("actual"), rows_of(first.drop("actual")))
 
@@ -47,6 +50,18 @@ def test_a_saved_model_scores_alike_and_never_looks_ahead(spark, medium_dir, sit
     assert retrained.collect() == saved.collect()
 
 
+def test_the_outlook_uses_the_saved_model_for_the_day_after_the_last(spark, tmp_path):
+    flows = [20 + 15 * math.sin(number / 3) for number in range(200)]
+    output = str(tmp_path / "out")
+    whole = data_folder(tmp_path, daily_values=series(flows))
+    tested = learning.next_day_discharge_forecast(spark, whole, output)
+
+    shorter = series([*flows[:-1], "Ice"]) + series([-4], "L2") + series([5], None)
+    outlook = learning.discharge_outlook(spark, data_folder(tmp_path, daily_values=shorter), output)
+    assert_rows(outlook, rows_of(tested.where(F.col("day") == day(199)).drop("actual")))
+    assert StoredTable(spark, f"{output}/forecast_model").version == 1
+
+
 def test_without_training_days_the_forecast_is_no_change(spark, tmp_path):
     folder = data_folder(tmp_path, daily_values=series([3, 1e308, 0, 2], start=date(2024, 8, 1)))
     result = learning.next_day_discharge_forecast(spark, folder).orderBy("day").collect()
@@ -107,8 +122,9 @@ def test_a_rare_regime_is_found_beyond_the_sample_whatever_the_order(spark, monk
     profiles = np.array([rng.dirichlet(100 * shapes[k]) for k in truth])
     table = profile_table(spark, profiles)
     found = regimes.cluster_profiles(table).orderBy("monitoring_location_id").drop("profile")
-    assert [row.cluster for row in found.collect()] == truth.tolist()
-    assert sum(row.distance**2 for row in found.collect()) == pytest.approx(scatter(profiles, truth))
+    sites = found.collect()
+    assert [site.cluster for site in sites] == truth.tolist()
+    assert sum(site.distance**2 for site in sites) == pytest.approx(scatter(profiles, truth))
     assert_rows(regimes.cluster_profiles(table.repartition(3)).drop("profile"), rows_of(found))
 
 
@@ -118,10 +134,12 @@ def test_size_does_not_change_a_regime(spark, tmp_path):
 
     rows = year("small", [0.1] * 11 + [0.9]) + year("large", [700] * 11 + [6300])
     rows += year("even", [2] * 12) + year("dry", [0] * 12) + year("short", [1] * 11)
-    found = learning.flow_regime_clusters(spark, data_folder(tmp_path, daily_values=rows), str(tmp_path))
+    folder = data_folder(tmp_path, daily_values=rows)
+    found = learning.flow_regime_clusters(spark, folder, str(tmp_path))
     assert_rows(found, [("even", 1 / 12, 0, 0.0), ("large", 0.45, 1, 0.0), ("small", 0.45, 1, 0.0)])
     centres = spark.read.parquet(str(tmp_path / "regime_centres"))
-    assert_rows(centres.selectExpr("cluster", "sites", "centre[11]"), [(0, 1, 1 / 12), (1, 2, 0.45)])
+    december = centres.selectExpr("cluster", "sites", "centre[11]")
+    assert_rows(december, [(0, 1, 1 / 12), (1, 2, 0.45)])
 
 
 def test_planted_faults_rank_first_and_a_shared_flood_does_not(spark, tmp_path):

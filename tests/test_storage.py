@@ -14,7 +14,7 @@ from gaugeflow.sources.csv_files import read_csv, write_csv
 from gaugeflow.sources.stored import Snapshot, StoredTable
 from tests.compare import assert_rows
 
-TRICKY_TEXT = st.none() | st.text(' \t\r\n,;"\'\\#0é\u2028\U0001f30a', max_size=6)
+TRICKY_TEXT = st.none() | st.text(' \x00\ufeff\t\r\n,;"\'\\#0é\u2028\U0001f30a', max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None)

@@ -79,7 +79,8 @@ def test_bad_responses_and_nameless_features_are_set_aside(spark, tmp_path):
 
     unusable = StoredTable(spark, str(tmp_path / "live_records/unusable_responses")).read()
     assert_rows(unusable.select("http_status", "body"), [(200, body[:-3]), (500, body)])
-    assert StoredTable(spark, str(tmp_path / "live_records/features_without_id")).read().count() == 1
+    nameless = StoredTable(spark, str(tmp_path / "live_records/features_without_id")).read()
+    assert nameless.count() == 1
 
 
 def test_a_running_feed_takes_in_files_as_they_land(spark, tmp_path):

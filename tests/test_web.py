@@ -118,7 +118,7 @@ def test_an_http_error_fails_the_run_and_keeps_the_earlier_copies(spark, tmp_pat
 
 
 def test_nothing_is_requested_without_a_site_id(spark, tmp_path):
-    nameless = spark.createDataFrame([(1, "", None)], "list_position int, id string, feature_id string")
+    nameless = spark.sql("SELECT 1 AS list_position, '' AS id, string(NULL) AS feature_id")
     with pytest.raises(NoSitesError):
         store(spark, tmp_path).download(nameless, Download())
     assert not list(tmp_path.iterdir())

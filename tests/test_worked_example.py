@@ -56,7 +56,7 @@ def test_report_is_returned_and_saved_in_order(spark, example, tmp_path):
     assert rows_of(report.drop("site_name")) == REPORT
     (saved,) = (tmp_path / "report").glob("*.csv")
     header, *lines = csv.reader(saved.read_text().splitlines())
-    assert header == ["Site", "Parameter", "Unit", "Obs", "Min", "Max", "Avg", "Recent", "Recent Date"]
+    assert ",".join(header) == "Site,Parameter,Unit,Obs,Min,Max,Avg,Recent,Recent Date"
     assert lines == [list(map(str, row)) for row in REPORT]
 
 
