@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.numbers import is_finite
 from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize
 
@@ -33,7 +34,7 @@ def flow_profiles(days: DataFrame) -> DataFrame:
         .groupBy(SITE_ID)
         .agg(F.expr(f"array({means}) AS means"))
         .withColumn("total", F.expr("aggregate(means, 0D, (total, mean) -> total + mean)"))
-        .where("total > 0")
+        .where(is_finite("total") & (F.col("total") > 0))
         .selectExpr(SITE_ID, "transform(means, mean -> mean / total) AS profile")
     )
 

@@ -42,7 +42,9 @@ def covarying_groups(
     )
     long_enough = records.where(f"size(day) >= {min_shared_days}")
     candidates = long_enough.join(site_counties(sites), SITE_ID)
-    blocks = candidates.groupBy(*_COUNTY).agg(F.expr(f"ceil(count(*) / {SITES_PER_BLOCK}) blocks"))
+    blocks = candidates.groupBy(*_COUNTY).agg(
+        F.expr(f"ceil(count(*) / {SITES_PER_BLOCK}) AS blocks")
+    )
     tiles = (
         join_on(candidates, blocks, _COUNTY)
         .withColumn("block", F.expr(f"pmod(xxhash64({SITE_ID}), blocks)"))

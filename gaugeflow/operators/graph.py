@@ -40,7 +40,7 @@ def smallest_reachable(count: int, starts: np.ndarray, ends: np.ndarray) -> np.n
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn each batch of links into stars, which leaves fewer passes for the shuffles."""
     for batch in batches:
-        numbers, keys = pd.factorize(pd.concat([batch["child"], batch["parent"]]), sort=True)
+        keys, numbers = np.unique(pd.concat([batch["child"], batch["parent"]]), return_inverse=True)
         roots = smallest_reachable(len(keys), *np.split(numbers, 2))
         moved = roots != np.arange(len(keys))
         yield pd.DataFrame({"child": keys[moved], "parent": keys[roots[moved]]})
@@ -58,7 +58,8 @@ def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
 def _share_least_parent(edges: DataFrame) -> DataFrame:
     """Each child keeps its least parent, and hands that one to its other parents too."""
     joined = join_on(edges, _least_parents(edges, "child"), ["child"])
-    return joined.selectExpr("if(parent = least, child, parent) child", "least parent").distinct()
+    rewired = joined.selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
+    return rewired.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

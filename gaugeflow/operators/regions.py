@@ -47,9 +47,10 @@ def regional_rollup(measured: DataFrame, lookups: Lookups) -> DataFrame:
         .agg(*_totals(), F.expr("count_if(value = 0) AS zero_obs"))
     )
     levels = add_labels(per_site, lookups).groupingSets([_TOPIC, _TOPIC[:2], _TOPIC[:1]], *_TOPIC)
+    level = "CASE grouping_id() WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END"
     return levels.agg(
         *_merged_totals(),
-        F.expr("CASE grouping_id() WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END level"),
+        F.expr(f"{level} AS level"),
         F.expr(f"count(DISTINCT {SITE_ID}) AS sites"),
         F.expr("sum(zero_obs) AS zero_obs"),
     ).selectExpr(

@@ -82,8 +82,8 @@ def lagged_correlations(days: DataFrame, max_lag_days: int = 7, min_pairs: int =
     pairs = (
         days.withColumn("ahead", F.collect_list(_dated_temperature()).over(ahead))
         .where("discharge IS NOT NULL")
-        .selectExpr(SITE_ID, "day", "discharge AS x", "explode(ahead) AS later")
-        .selectExpr(SITE_ID, "datediff(later.day, day) AS lag_days", "x", "later.temperature_c y")
+        .selectExpr(SITE_ID, "day", "discharge AS x", "inline(ahead) AS (later_day, y)")
+        .withColumn("lag_days", F.datediff("later_day", "day"))
     )
     varies = F.expr(f"least(max(x) - min(x), max(y) - min(y)) > {codes.CONSTANT_RANGE}")
     pearson = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")

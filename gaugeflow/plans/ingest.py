@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import codes
 from gaugeflow.operators import downloads, properties, requests, sites
+from gaugeflow.operators.cleaning import distinct_labels
 from gaugeflow.schemas import SITE_DETAILS
 from gaugeflow.session import run_together
 from gaugeflow.settings import DEFAULT_AS_OF, Download
@@ -15,7 +16,7 @@ from gaugeflow.sources.folders import materialize, output_folder, write_table
 from gaugeflow.sources.raw_store import RawStore
 from gaugeflow.sources.services import ArchiveService, RecordedService
 from gaugeflow.sources.stored import StoredTable
-from gaugeflow.sources.tables import LOOKUP_TABLES, has_table, read_table
+from gaugeflow.sources.tables import read_table, stored_lookups
 
 
 def site_collection(
@@ -61,33 +62,24 @@ def refresh_code_lookups(
     refresh_parameter_codes: bool = True,
     refresh_statistic_codes: bool = False,
 ) -> DataFrame:
-    """Refresh or reuse the stored copy of each code collection, and return the labels in force."""
-    output = output_folder(spark, output_dir)
+    """Refresh or reuse the stored copy of each code collection, and return the labels in force.
+
+    A copy is the data folder's table until a refresh has put a newer one under `raw`, where the
+    whole job finds it too.
+    """
+    path = output_folder(spark, output_dir) / "raw"
+    store = RawStore(spark, path, RecordedService(spark, data_dir), stored_lookups(spark, data_dir))
 
     def in_force(name: str, refresh: bool) -> DataFrame:
         label = codes.CODE_LABELS[name]
-
-        def pairs(rows: DataFrame, origin: str) -> DataFrame:
-            return rows.selectExpr(
-                f"'{name}' AS collection_name", "id", f"{label} AS label", f"'{origin}' AS origin"
-            ).distinct()
-
-        copy = StoredTable(spark, output / name)
-        if has_table(spark, data_dir, LOOKUP_TABLES[name]):
-            copy.create_if_absent(pairs(read_table(spark, data_dir, LOOKUP_TABLES[name]), "stored"))
-        if refresh or not copy.exists():
-            responses = RecordedService(spark, data_dir).collection(name)
-            answer = geojson.parse_responses(responses, geojson.CODE).where("usable")
-            if not (copy.exists() and answer.isEmpty()):
-                copy.replace(pairs(geojson.code_rows(answer, label), "downloaded"))
-        return copy.read()
-
-    parameters, statistics = run_together(
-        spark,
-        lambda: in_force(codes.PARAMETER_CODES, refresh_parameter_codes),
-        lambda: in_force(codes.STATISTIC_CODES, refresh_statistic_codes),
-    )
-    return parameters.union(statistics)
+        pairs = distinct_labels(store.lookup(name, refresh), label)
+        origin = "downloaded" if store.has_downloaded(name) else "stored"
+        return pairs.selectExpr(
+            f"'{name}' AS collection_name", "id", f"{label} AS label", f"'{origin}' AS origin"
+        )
+
+    parameters = in_force(codes.PARAMETER_CODES, refresh_parameter_codes)
+    return parameters.union(in_force(codes.STATISTIC_CODES, refresh_statistic_codes))
 
 
 def plan_daily_requests(

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Gauge data compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A row of a response log can be over a megabyte, so fewer are read at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Split a hot key's join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a member to be named twice. The last one counts, as it does in `from_json`.
@@ -29,13 +31,24 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with each setting of `TUNING` that its owner has not chosen otherwise."""
-    for key, value in TUNING.items():
+    """The session, with the defaults of `TUNING` wherever its owner has made no choice.
+
+    On a single machine, shuffles also default to one task per core instead of 200.
+    """
+    defaults = dict(TUNING)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,10 +29,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        """Bytes stored under the name."""
-        return self._files.getContentSummary(self._at(name)).getLength()
-
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is absent."""
         if not self.exists(name):
@@ -81,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
     return context.getCheckpointDir()

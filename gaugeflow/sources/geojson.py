@@ -107,13 +107,13 @@ def observation_rows(parsed: DataFrame, *origin: str) -> DataFrame:
     return rows.withColumn("qualifier", flags)
 
 
-def site_rows(parsed: DataFrame, origin: str = "response_id") -> DataFrame:
+def site_rows(parsed: DataFrame) -> DataFrame:
     """Features read as `SITE`, in the columns of the stored site list.
 
-    Their `list_position` is a struct of origin and feature index, which sorts in list order.
+    Their `list_position` is a struct of response and feature index, which sorts in list order.
     """
-    rows = explode_features(parsed, origin).selectExpr(
-        f"struct({origin}, feature_index) AS list_position", "feature_id", "properties.*"
+    rows = explode_features(parsed, "response_id").selectExpr(
+        "struct(response_id, feature_index) AS list_position", "feature_id", "properties.*"
     )
     return rows.withColumn("drainage_area", F.expr("try_cast(drainage_area AS double)"))
 
@@ -162,4 +162,5 @@ def read_stored_responses(spark: SparkSession, path: str) -> DataFrame:
 def write_manifests(manifests: DataFrame, path: str) -> DataFrame:
     """Replace the folder with one JSON line per download run, and return them as stored."""
     manifests.write.mode("overwrite").options(**_INSTANTS).json(path)
-    return manifests.sparkSession.read.schema(manifests.schema).json(path, mode="FAILFAST")
+    reader = manifests.sparkSession.read.options(**_INSTANTS, mode="FAILFAST")
+    return reader.json(path, manifests.schema)

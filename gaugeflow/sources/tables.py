@@ -18,10 +18,6 @@ LOOKUP_TABLES = {
 }
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Folder(spark, data_dir).exists(f"{name}.parquet")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. A column that the files lack reads as null."""
     return tuned(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -41,7 +37,7 @@ def stored_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         name: read_table(spark, data_dir, table)
         for name, table in LOOKUP_TABLES.items()
-        if has_table(spark, data_dir, table)
+        if Folder(spark, data_dir).exists(f"{table}.parquet")
     }
 
 

@@ -166,7 +166,9 @@ def _pairs_completed_by(records: DataFrame, batch_no: int) -> DataFrame:
         F.expr(f"count_if({is_discharge}) AS left_rows"),
         F.expr(f"count_if(NOT {is_discharge}) AS right_rows"),
     )
-    discharges = keyed.where(is_discharge).selectExpr(*keys, "id discharge_id", "value discharge")
+    discharges = keyed.where(is_discharge).selectExpr(
+        *keys, "id AS discharge_id", "value AS discharge"
+    )
     temperatures = keyed.where(f"NOT {is_discharge}").selectExpr(
         *keys, "id AS temperature_id", "value AS temperature", "parameter_code AS temperature_code"
     )

@@ -37,7 +37,10 @@ def records_feed(responses: DataFrame, folder: str) -> Feed:
                 lambda: set_aside(nameless, features.where("id IS NULL")),
             )
             deliveries = type_observations(features.where("id IS NOT NULL")).selectExpr(
-                *RECORD_COLUMNS, "response_id first_response_id", "feature_index", "1L deliveries"
+                *RECORD_COLUMNS,
+                "response_id AS first_response_id",
+                "feature_index",
+                "1L AS deliveries",
             )
             _merge(records, deliveries, batch_no)
 

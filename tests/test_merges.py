@@ -81,6 +81,7 @@ def test_the_stored_site_list_is_reused_until_a_refresh_succeeds(spark, tmp_path
         return [row.id for row in loaded.collect()]
 
     newer = collection([listing("B")], indent=2)
+    assert sites_after(newer[:-1], refresh=False) == []
     assert sites_after(collection([listing("A")]), refresh=False) == ["A"]
     assert sites_after(newer, refresh=False) == ["A"]
     assert sites_after(newer[:-1], refresh=True) == ["A"]
@@ -95,6 +96,8 @@ def test_each_code_collection_follows_its_own_refresh_setting(spark, tmp_path):
         pairs = ingest.refresh_code_lookups(spark, folder, str(tmp_path / "out"), True, refresh)
         return set(rows_of(pairs.select("label", "origin")))
 
-    assert statistics_after("Average", 200, False) == {("Mean", "stored"), ("Maximum", "stored")}
+    stored = {("Mean", "stored"), ("Maximum", "stored")}
+    assert statistics_after("Average", 200, False) == stored
+    assert statistics_after("Average", 503, True) == stored
     assert statistics_after("Average", 200, True) == {("Average", "downloaded")}
     assert statistics_after("Other", 503, True) == {("Average", "downloaded")}
