@@ -59,15 +59,16 @@ def json_string(value: Column) -> Column:
     return F.when(json_type(value) == "string", value.cast("string"))
 
 
-def json_leaves(members: Column) -> Column:
-    """Open a map of variants to any depth, into an array of (path, json_type, value).
+def json_leaves(value: Column) -> Column:
+    """Open a variant object to any depth, into an array of (path, json_type, value).
 
-    Paths are member names joined by dots. Arrays stay closed, and empty objects vanish.
+    Paths are member names joined by dots. Arrays stay closed, and empty objects vanish. The result
+    is null if the variant is no object.
     """
 
-    def nodes(entries: Column, prefix: Column) -> Column:
+    def members(parent: Column, prefix: Column) -> Column:
         return F.transform(
-            F.map_entries(entries),
+            F.map_entries(F.try_variant_get(parent, "$", "map<string,variant>")),
             lambda entry: F.struct(
                 F.concat(prefix, entry["key"]).alias("path"),
                 json_type(entry["value"]).alias("json_type"),
@@ -79,8 +80,7 @@ def json_leaves(members: Column) -> Column:
         return node["json_type"] == "object"
 
     def open_once(node: Column) -> Column:
-        inner = node["value"].cast("map<string,variant>")
-        children = nodes(inner, F.concat(node["path"], F.lit(".")))
+        children = members(node["value"], F.concat(node["path"], F.lit(".")))
         return F.when(is_object(node), children).otherwise(F.array(node))
 
     def open_fully(node: Column) -> Column:
@@ -91,4 +91,4 @@ def json_leaves(members: Column) -> Column:
         )
         return F.when(is_object(node), opened).otherwise(F.array(node))
 
-    return F.flatten(F.transform(nodes(members, F.lit("")), open_fully))
+    return F.flatten(F.transform(members(value, F.lit("")), open_fully))

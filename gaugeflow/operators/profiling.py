@@ -36,7 +36,7 @@ def table_overview(raw: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def missing_profile(overview: DataFrame) -> DataFrame:
-    """Rank the columns of a `table_overview` by their nulls."""
+    """Rank the columns by their nulls. A `table_overview` has just one row for each."""
     missing = overview.withColumn("missing_count", F.expr("row_count - non_null_count"))
     return missing.select(
         "column_name",

@@ -4,9 +4,11 @@ The input has one row per series and day (`series_points`, or `current_readings`
 a window over a series is bounded by the calendar.
 """
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import DISCHARGE
@@ -26,7 +28,7 @@ def by_day(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("day"))
 
 
-def _value_on(days_later: int):
+def _value_on(days_later: int) -> Column:
     """The series' value on the next (1) or the previous (-1) calendar day."""
     along = by_day(SERIES_ID)
     adjacent = F.datediff(F.lead("day", days_later).over(along), "day") == days_later
@@ -69,7 +71,7 @@ def gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def coverage(readings: DataFrame, today) -> DataFrame:
+def coverage(readings: DataFrame, today: date) -> DataFrame:
     """Each series' period of record in `current_readings`, its completeness and its silence."""
     value_day = F.when(is_finite("value"), F.col("day"))
     spans = readings.groupBy(SERIES_ID).agg(
@@ -177,19 +179,38 @@ def outliers(
 ) -> DataFrame:
     """The points far from the median of the days around them, in robust standard deviations."""
     around = by_day(SERIES_ID).rangeBetween(-reach_days, reach_days)
-    distances = F.transform("nearby", lambda other: F.abs(other - F.col("local_median")))
     score = f"try_divide(value - local_median, {MAD_TO_SIGMA}D * local_mad)"
     return (
-        points.withColumn("nearby", F.sort_array(F.collect_list("value").over(around)))
-        .withColumns({"neighbours": F.size("nearby"), "local_median": sorted_median("nearby")})
-        .withColumn("distances", once(F.sort_array(distances)))
-        .withColumn("local_mad", sorted_median("distances"))
-        .withColumn("score", F.expr(f"if(size(distances) >= {min_neighbours}, {score}, NULL)"))
+        points.withColumn("nearby", F.collect_list("value").over(around))
+        .withColumn("neighbours", F.size("nearby"))
+        .where(f"neighbours >= {min_neighbours}")
+        .withColumn("nearby", F.sort_array("nearby"))
+        .withColumn("local_median", sorted_median("nearby"))
+        .withColumn("local_mad", once(_median_distance(reach_days)))
+        .withColumn("score", F.expr(score))
         .where(f"abs(score) > {threshold}")
         .select(*READING_KEY, "value", "neighbours", "local_median", "local_mad", "score")
     )
 
 
+def _median_distance(reach_days: int) -> Column:
+    """The median distance of the sorted values `nearby` from their `local_median`.
+
+    This needs no second sort. The k values nearest to the median lie side by side, so the k-th
+    smallest distance is the least that any k adjacent values stay within.
+    """
+
+    def ranked(rank: str) -> str:
+        spans = (
+            f"if({i} + {rank} < neighbours,"
+            f" greatest(local_median - nearby[{i}], nearby[{i} + {rank}] - local_median), NULL)"
+            for i in range(reach_days + 1)
+        )
+        return f"least({', '.join(spans)})"
+
+    return F.expr(f"({ranked('((neighbours - 1) >> 1)')} + {ranked('(neighbours >> 1)')}) / 2")
+
+
 def clipped_statistics(points: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Statistics of each series after extreme values were removed until none was left.
 

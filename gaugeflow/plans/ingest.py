@@ -40,8 +40,8 @@ def load_site_responses(
 
 
 def merge_site_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the downloaded site list into the table `sites`, and say what changed."""
-    table = StoredTable(spark, output_folder(spark, output_dir) / "sites")
+    """Merge the downloaded site list into the table `site_list`, and say what changed."""
+    table = StoredTable(spark, output_folder(spark, output_dir) / "site_list")
     stored = read_table(spark, data_dir, "monitoring_locations")
     table.create_if_absent(sites.first_listings(stored))
     parsed = geojson.parse_responses(read_table(spark, data_dir, "site_responses"), geojson.SITE)

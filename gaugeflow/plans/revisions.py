@@ -117,12 +117,12 @@ def refresh_changed_summaries(
 def overwrite_trailing_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = TRAILING_DAYS
 ) -> DataFrame:
-    """Put the latest download in place of the same days of the table `observations`.
+    """Put the latest download in place of the same days of the table `observation_archive`.
 
     Only series from completely downloaded batches are replaced, so a broken download costs no
     stored rows.
     """
-    path = output_folder(spark, output_dir) / "observations"
+    path = output_folder(spark, output_dir) / "observation_archive"
     table = StoredTable(spark, path, month_label("time"))
     history = typed_observations(spark, data_dir).withColumn("origin", F.lit("stored"))
     responses = read_table(spark, data_dir, "daily_responses")

@@ -17,7 +17,7 @@ from gaugeflow.sources.folders import Folder
 OBSERVATION = f"struct<{ddl(OBSERVATION_COLUMNS, qualifier='variant')}>"
 SITE = f"struct<{ddl(SITE_PROPERTIES)}>"
 CODE = f"struct<{ddl(['id', 'parameter_name', 'statistic_description'])}>"
-ANY_PROPERTIES = "map<string,variant>"
+ANY_PROPERTIES = "variant"
 
 # The member that a stored body gains, with the other columns of its row in the log.
 LOG_MEMBER = "download"

@@ -128,6 +128,7 @@ def _daily_responses(rows: list[dict], rng: random.Random) -> list[dict]:
             {"id": None, "value": "2.5"},
             {"time": "2024-09-25", "value": "9"},
             {"time_series_id": "NEW", "qualifier": rng.choice(["ICE", [1], {"a": 1}])},
+            rng.choice([{"a: STRING, b": "x"}, {"a": "x", "b": "x"}]),
             {"method": {"code": "m", "probe": {"depth": 1.5}, "none": {}}, "method.code": "n"},
         ]
         return row | (rng.choice(changes) if rng.random() < 0.3 else {})

@@ -188,7 +188,7 @@ def test_the_wide_table_matches_pandas(spark, tmp_path):
 
 def test_leaves_are_found_at_any_depth_and_despite_repeated_names(spark, tmp_path):
     deep = '{"n": ' * 60 + '"bottom"' + "}" * 60
-    members = f'"deep": {deep}, "twice": {{"a": 1, "a": 2}}, "huge": {10**45}, "": false'
+    members = f'"deep": {deep}, "twice": {{"a": 1, "a": 2}}, "huge": {10**45}, "": 1, "": false'
     body = f'{{"features": [{{"properties": {{{members}}}}}]}}'
     folder = data_folder(tmp_path, site_responses=[response(body)])
     leaves = ingest.flatten_unknown_properties(spark, folder)

@@ -3,7 +3,7 @@
 import pytest
 
 from gaugeflow.operators.revisions import monthly_summaries
-from gaugeflow.plans import ingest, revisions
+from gaugeflow.plans import cleaning, ingest, revisions
 from gaugeflow.plans.catalogue import sql_for
 from gaugeflow.sources.readings_table import ReadingsTable
 from gaugeflow.sources.stored import StoredTable, Versioned
@@ -28,9 +28,9 @@ def stop_before_changing(patch, table_name: str) -> None:
     "job, table_name",
     [
         (revisions.upsert_downloaded_readings, "readings"),
-        (revisions.overwrite_trailing_window, "observations"),
+        (revisions.overwrite_trailing_window, "observation_archive"),
         (revisions.refresh_changed_summaries, "monthly_summaries"),
-        (ingest.merge_site_list, "sites"),
+        (ingest.merge_site_list, "site_list"),
     ],
 )
 def test_a_stopped_merge_is_made_good(spark, awkward_dir, tmp_path, monkeypatch, job, table_name):
@@ -62,7 +62,7 @@ def test_replacing_the_window_twice_changes_nothing_more(spark, awkward_dir, tmp
     job = revisions.overwrite_trailing_window
     job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql_for(job), awkward_dir)
-    rewritten = StoredTable(spark, str(tmp_path / "observations")).parts_changed_since(1)
+    rewritten = StoredTable(spark, str(tmp_path / "observation_archive")).parts_changed_since(1)
     assert sorted(rewritten) == ["2024-07", "2024-08", "2024-09", f"{RUNS[-1]:%Y-%m}"]
 
 
@@ -74,6 +74,17 @@ def test_renewed_summaries_equal_a_full_recomputation(spark, awkward_dir, tmp_pa
     assert revisions.refresh_changed_summaries(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
+def test_exports_into_the_same_folder_leave_stored_tables_alone(spark, small_dir, tmp_path):
+    tables = [
+        job(spark, small_dir, str(tmp_path))
+        for job in (ingest.merge_site_list, revisions.overwrite_trailing_window)
+    ]
+    sizes = [table.count() for table in tables]
+    cleaning.export_sites_csv(spark, small_dir, str(tmp_path))
+    ingest.load_daily_responses(spark, small_dir, str(tmp_path))
+    assert [table.count() for table in tables] == sizes
+
+
 def test_the_stored_site_list_is_reused_until_a_refresh_succeeds(spark, tmp_path):
     def sites_after(body: str, refresh: bool) -> list[str]:
         folder = data_folder(tmp_path, site_responses=[response(body)])
