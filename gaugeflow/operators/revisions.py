@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import month_start
 from gaugeflow.functions.numbers import is_finite
+from gaugeflow.functions.parsing import parse_clock_time
 from gaugeflow.operators.cleaning import having
 from gaugeflow.operators.ordering import GroupOrder, greatest_per_group
 from gaugeflow.schemas import READING_COLUMNS, READING_KEY, SERIES_ID, SITE_ID
@@ -26,6 +27,11 @@ def reading_versions(typed: DataFrame) -> DataFrame:
     return identified.withColumn("day", F.to_date("time"))
 
 
+def unplaceable(raw: DataFrame) -> DataFrame:
+    """The raw observations that `reading_versions` leaves out, with their text as it came."""
+    return raw.where(F.isnull(SERIES_ID) | parse_clock_time(F.col("time")).isNull())
+
+
 def current_readings(typed: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """The version in force of each reading, even if its value was withdrawn.
 

@@ -55,17 +55,23 @@ def approval_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _readings_and_downloads(
     spark: SparkSession, data_dir: str, output: Folder
 ) -> tuple[ReadingsTable, DataFrame]:
-    """The table `readings`, and the downloaded versions that are to be merged into it."""
+    """The table `readings`, and the downloaded versions that are to be merged into it.
+
+    Downloaded rows that belong to no reading are set aside as `unplaceable_observations`.
+    """
     table = ReadingsTable(spark, output / "readings")
 
     def start_table() -> None:
         if not table.exists():
             table.upsert(revisions.reading_versions(typed_observations(spark, data_dir)))
 
-    raw = downloads.downloaded_observations(read_table(spark, data_dir, "daily_responses"))
-    versions = revisions.reading_versions(type_observations(raw))
-    needed = versions.select(*READING_COLUMNS, *downloads.DELIVERY)
-    _, incoming = run_together(spark, start_table, lambda: materialize(needed))
+    def take_in_downloads() -> DataFrame:
+        responses = read_table(spark, data_dir, "daily_responses")
+        raw = materialize(downloads.downloaded_observations(responses))
+        write_table(revisions.unplaceable(raw), output / "unplaceable_observations")
+        return revisions.reading_versions(type_observations(raw))
+
+    _, incoming = run_together(spark, start_table, take_in_downloads)
     return table, incoming
 
 

@@ -19,7 +19,13 @@ TUNING = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+# Settings that cannot be changed once a session runs.
+_AT_START = {
+    # The whole job compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(

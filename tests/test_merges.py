@@ -8,7 +8,7 @@ from gaugeflow.plans.catalogue import sql_for
 from gaugeflow.sources.readings_table import ReadingsTable
 from gaugeflow.sources.stored import StoredTable, Versioned
 from tests.awkward import RUNS
-from tests.builders import collection, data_folder, listing, response, table_rows
+from tests.builders import collection, data_folder, listing, observation, response, table_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -48,6 +48,27 @@ def test_merging_the_same_downloads_again_keeps_everything(spark, awkward_dir, t
     assert_rows(second, [(*row[:-1], "kept") for row in first])
 
 
+def test_a_merge_applies_what_is_newer_and_sets_aside_what_has_no_place(spark, tmp_path):
+    stored = [observation(time=f"2024-01-0{day}") for day in (1, 2, 3)]
+    downloaded = [
+        stored[0] | {"value": "7"},
+        observation(time="2024-01-02", value="8", last_modified="2020-01-01"),
+        observation(time="2024-01-03", value=None, last_modified="2024-06-01"),
+        observation(time="2024-02-04", value="9"),
+        observation(time="soon"),
+        observation(time="2024-01-05", time_series_id=None),
+    ]
+    log = [response(collection(downloaded))]
+    folder = data_folder(tmp_path, daily_values=stored, daily_responses=log)
+    merged = revisions.upsert_downloaded_readings(spark, folder, str(tmp_path))
+    assert_rows(
+        merged.selectExpr("day(day)", "value", "action"),
+        [(1, 1.0, "kept"), (2, 1.0, "kept"), (3, None, "updated"), (4, 9.0, "inserted")],
+    )
+    aside = spark.read.parquet(str(tmp_path / "unplaceable_observations"))
+    assert_rows(aside.select("time"), [("soon",), ("2024-01-05",)])
+
+
 def test_runs_may_be_merged_in_any_order(spark, small_dir, tmp_path):
     log, stored = table_rows(small_dir, "daily_responses"), table_rows(small_dir, "daily_values")
     for run_at in sorted({row["run_at"] for row in log}, reverse=True):
