@@ -6,7 +6,7 @@ and recede alike, and predicts the change from one day to the next.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import clamp
@@ -32,7 +32,7 @@ def forecast_cases(days: DataFrame, *kept: str) -> DataFrame:
     The features are taken from earlier days only.
     """
 
-    def past(first: int, last: int = 1):
+    def past(first: int, last: int = 1) -> WindowSpec:
         return by_day(SITE_ID).rangeBetween(-first, -last)
 
     levels = days.where("discharge IS NOT NULL").withColumn("level", F.log1p("discharge"))

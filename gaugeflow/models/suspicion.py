@@ -105,7 +105,7 @@ def _with_context(levels: DataFrame, sites: DataFrame) -> DataFrame:
         f"CASE WHEN {_IS_DISCHARGE} THEN 'discharge'"
         f" WHEN parameter_code IN {codes.TEMPERATURES} THEN 'temperature' ELSE 'other' END"
     )
-    shares = (
+    shares = materialize(
         levels.dropna(subset=own)
         .groupBy(*own)
         .agg(F.expr("avg(tamed) AS share"), F.expr(f"{kind} AS kind"))

@@ -19,7 +19,7 @@ from gaugeflow.sources.folders import materialize
 def connected_groups(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add `group_id`, the smallest key reachable from a node. `links` has two columns of keys."""
     pairs = links.toDF("child", "parent").where("child <> parent").distinct()
-    edges = materialize(pairs.mapInPandas(_contract, pairs.schema))
+    edges = materialize(pairs.mapInPandas(_collapse, pairs.schema))
     while not _are_stars(edges):
         edges = materialize(_share_least_parent(_skip_to_grandparent(edges)))
     rooted = join_on(nodes, edges.toDF(key, "group_id"), [key], "left")
@@ -37,7 +37,7 @@ def smallest_reachable(count: int, starts: np.ndarray, ends: np.ndarray) -> np.n
     return roots
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn each batch of links into stars, which leaves fewer passes for the shuffles."""
     for batch in batches:
         keys, numbers = np.unique(pd.concat([batch["child"], batch["parent"]]), return_inverse=True)

@@ -1,6 +1,6 @@
 """Summaries by place: the standing roll-up, and answers to users' own selections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import TRAILING_DAYS
@@ -21,7 +21,7 @@ _LONGEST_PERIOD_DAYS = 4_000_000
 REQUESTS_PER_TASK = 5_000
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [
         F.expr("count(*) AS obs"),
         F.expr("min(value) AS min_value"),
@@ -30,7 +30,7 @@ def _totals() -> list:
     ]
 
 
-def _merged_totals() -> list:
+def _merged_totals() -> list[Column]:
     return [
         F.expr("sum(obs) AS obs"),
         F.expr("min(min_value) AS min_value"),

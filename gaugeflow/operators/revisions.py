@@ -6,7 +6,7 @@ A later `last_modified` wins, an unreadable one counts as earliest, and the id s
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import month_start
@@ -78,7 +78,7 @@ def reading_history(typed: DataFrame) -> DataFrame:
 def approval_revisions(typed: DataFrame) -> DataFrame:
     """Per site and parameter, how far and how late approval moves the first provisional value."""
 
-    def stands_as(status: str):
+    def stands_as(status: str) -> Column:
         return F.col("approval_status").rlike(rf"(?i)^ *{status} *\z") & is_finite("value")
 
     approved = stands_as("approved").alias("approved")

@@ -6,7 +6,7 @@ and list over a site.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import codes
@@ -42,7 +42,7 @@ def site_days(typed: DataFrame) -> DataFrame:
     )
 
 
-def _dated_temperature():
+def _dated_temperature() -> Column:
     return F.expr("if(temperature_c IS NULL, NULL, struct(day, temperature_c))")
 
 

@@ -3,7 +3,7 @@
 One site may have a large share of all sensors, so no step gathers a site's points in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import DAILY_MEAN
@@ -82,7 +82,7 @@ def value_percentiles(
         daily_means(typed).select(*_GROUP, "value"), sizes=typed.selectExpr(*_GROUP, "1 AS count")
     )
 
-    def interpolated(percent: int):
+    def interpolated(percent: int) -> Column:
         hundredths = f"(group_size - 1) * {percent}"
         low = f"max(value) FILTER (WHERE position = {hundredths} div 100 + 1)"
         high = f"max(value) FILTER (WHERE position = ({hundredths} + 99) div 100 + 1)"

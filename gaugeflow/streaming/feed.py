@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.session import session_settings
+from gaugeflow.sources.folders import Folder
 from gaugeflow.sources.stored import StoredTable
 
 # State that never expires has to live on disk and be saved change by change.
@@ -25,8 +26,7 @@ class Feed:
     """Structured Streaming delivers a batch again if it stopped before noting it as done.
 
     So `apply` must commit to `table` last, with the batch number as the table's progress. A batch
-    that the table already has is then skipped. Checkpoint and table belong together: keep both or
-    neither.
+    that the table already has is then skipped.
     """
 
     rows: DataFrame
@@ -37,6 +37,7 @@ class Feed:
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the stream, with a trigger such as `processingTime="10 minutes"`."""
+        self._require_matching_checkpoint()
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -51,6 +52,19 @@ class Feed:
             self.apply(nothing, self.table.progress)
         return self.table.read()
 
+    def _require_matching_checkpoint(self) -> None:
+        """With only one of table and checkpoint left, batches would be skipped in silence."""
+        checkpoint = Folder(self.rows.sparkSession, self.checkpoint)
+        if self.table.has_reached(0):
+            matches = checkpoint.names("offsets")
+        else:
+            matches = not any(name.isdigit() for name in checkpoint.names("commits"))
+        if not matches:
+            raise ValueError(
+                f"The checkpoint {self.checkpoint} and its table don't belong together."
+                " Restore the missing one, or start again in a new folder."
+            )
+
     def _apply_once(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_reached(batch_no):
             # Stateful operators save their state only when the batch is read to its end.

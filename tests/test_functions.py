@@ -65,7 +65,7 @@ ZONES = st.integers(-48, 56).map(lambda quarters: timezone(timedelta(minutes=15
 MOMENTS = st.datetimes(datetime(1800, 1, 1), datetime(2200, 1, 1), timezones=ZONES)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(MOMENTS, min_size=30, max_size=30))
 def test_any_iso_text_reads_back(spark, moments):
     texts = [moment.isoformat() for moment in moments]

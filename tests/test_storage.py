@@ -17,7 +17,7 @@ from tests.compare import assert_rows
 TRICKY_TEXT = st.none() | st.text(' \x00\ufeff\t\r\n,;"\'\\#0é\u2028\U0001f30a', max_size=6)
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=40, max_size=60))
 def test_any_text_survives_csv(spark, tmp_path_factory, rows):
     path = tmp_path_factory.mktemp("csv") / "out"

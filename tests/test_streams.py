@@ -1,6 +1,7 @@
 """Streams fed in several portions, and stopped at awkward moments."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -97,3 +98,13 @@ def test_a_running_feed_takes_in_files_as_they_land(spark, tmp_path):
         query.stop()
     assert_rows(feed.table.read().select("value"), [(1.0,), (2.0,), (3.0,)])
     assert feed.table.read(["2024-01"]).inputFiles() == january
+
+
+def test_a_table_and_a_checkpoint_from_different_runs_are_refused(spark, tmp_path):
+    arrivals = stream_table(spark, data_folder(tmp_path, daily_values=series([1])), "daily_values")
+    used = observations.readings_feed(arrivals, str(tmp_path / "used"))
+    fresh = observations.readings_feed(arrivals, str(tmp_path / "fresh"))
+    used.catch_up()
+    for mixed in (replace(used, table=fresh.table), replace(used, checkpoint=fresh.checkpoint)):
+        with pytest.raises(ValueError, match="don't belong together"):
+            mixed.catch_up()
