@@ -1,6 +1,6 @@
 """What a run of the whole job can be told."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 
 from gaugeflow import codes
@@ -49,6 +49,8 @@ class RunSettings(Download):
         refresh_statistic_codes: The same for the statistic codes.
         chart_parameters: The parameter names on the charts' primary and secondary axis.
         state_tag: The text that the report leaves out of site names.
+        all_properties: Give the CSVs of downloaded observations and sites a column for every
+            property delivered, not just the known ones. This costs a shuffle of all their cells.
     """
 
     output_dir: str | None = None
@@ -57,11 +59,12 @@ class RunSettings(Download):
     refresh_statistic_codes: bool = False
     chart_parameters: tuple[str, str] = codes.CHART_PARAMETERS
     state_tag: str = codes.STATE_TAG
+    all_properties: bool = False
 
     def __post_init__(self):
         super().__post_init__()
         require(bool(self.output_dir), "output_dir", "a folder", self.output_dir)
-        for name in ("refresh_sites", "refresh_parameter_codes", "refresh_statistic_codes"):
+        for name in (field.name for field in fields(self) if field.type is bool):
             found = getattr(self, name)
             require(isinstance(found, bool), name, "true or false", found)
         names = self.chart_parameters
