@@ -6,6 +6,7 @@ MapReduce and Beyond", 2014).
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -13,15 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.joins import join_on
-from gaugeflow.sources.folders import materialize
+from gaugeflow.sources.folders import Passes
 
+# The most links that one task turns into stars before the passes begin.
+LINKS_PER_TASK = 500_000
 
-def connected_groups(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
+
+def connected_groups(
+    nodes: DataFrame, key: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add `group_id`, the smallest key reachable from a node. `links` has two columns of keys."""
-    pairs = links.toDF("child", "parent").where("child <> parent").distinct()
-    edges = materialize(pairs.mapInPandas(_collapse, pairs.schema))
+    passes = Passes(nodes.sparkSession)
+    edges = passes.store(links.toDF("child", "parent").where("child <> parent"))
+    tasks = max(1, ceil(edges.count() / links_per_task))
+    edges = passes.store(edges.repartition(tasks).mapInPandas(_collapse, edges.schema))
     while not _are_stars(edges):
-        edges = materialize(_share_least_parent(_skip_to_grandparent(edges)))
+        edges = passes.store(_share_least_parent(_skip_to_grandparent(edges)))
     rooted = join_on(nodes, edges.toDF(key, "group_id"), [key], "left")
     return rooted.withColumn("group_id", F.coalesce("group_id", key))
 
@@ -38,9 +46,10 @@ def smallest_reachable(count: int, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each batch of links into stars, which leaves fewer passes for the shuffles."""
-    for batch in batches:
-        keys, numbers = np.unique(pd.concat([batch["child"], batch["parent"]]), return_inverse=True)
+    """Turn a task's links into stars, which leaves fewer passes for the shuffles."""
+    if held := list(batches):
+        ends = pd.concat([batch[end] for end in ("child", "parent") for batch in held])
+        keys, numbers = np.unique(ends, return_inverse=True)
         roots = smallest_reachable(len(keys), *np.split(numbers, 2))
         moved = roots != np.arange(len(keys))
         yield pd.DataFrame({"child": keys[moved], "parent": keys[roots[moved]]})

@@ -110,3 +110,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     that it broadcasts them only if they are small.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Passes:
+    """Scratch space for a loop, in which each table takes the place of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then frees the table that this object stored last."""
+        name = self._folder.new_subfolder("pass")
+        stored = write_table(rows, self._folder / name)
+        self._folder.remove_own_subfolders(keep={name})
+        return stored
