@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.joins import join_on
-from gaugeflow.sources.folders import Passes
+from gaugeflow.sources.folders import Scratch
 
 # The most links that one task turns into stars before the passes begin.
 LINKS_PER_TASK = 500_000
@@ -24,12 +24,12 @@ def connected_groups(
     nodes: DataFrame, key: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Add `group_id`, the smallest key reachable from a node. `links` has two columns of keys."""
-    passes = Passes(nodes.sparkSession)
-    edges = passes.store(links.toDF("child", "parent").where("child <> parent"))
+    scratch = Scratch(nodes.sparkSession)
+    edges = scratch.replace(links.toDF("child", "parent").where("child <> parent"))
     tasks = max(1, ceil(edges.count() / links_per_task))
-    edges = passes.store(edges.repartition(tasks).mapInPandas(_collapse, edges.schema))
+    edges = scratch.replace(edges.repartition(tasks).mapInPandas(_collapse, edges.schema))
     while not _are_stars(edges):
-        edges = passes.store(_share_least_parent(_skip_to_grandparent(edges)))
+        edges = scratch.replace(_share_least_parent(_skip_to_grandparent(edges)))
     rooted = join_on(nodes, edges.toDF(key, "group_id"), [key], "left")
     return rooted.withColumn("group_id", F.coalesce("group_id", key))
 

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -81,7 +83,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
+    own_folder = tempfile.mkdtemp(prefix="gaugeflow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -112,15 +116,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-class Passes:
-    """Scratch space for a loop, in which each table takes the place of the one before."""
+class Scratch:
+    """Scratch space that can be freed before the application ends, for loops and streams."""
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, scratch_folder(spark))
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Like `materialize`, and then frees the table that this object stored last."""
-        name = self._folder.new_subfolder("pass")
+        """Like `materialize`, until the next `replace` or `clear`."""
+        return write_table(rows, self._folder / self._folder.new_subfolder("rows"))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may derive from those stored so far, and then free all of those."""
+        name = self._folder.new_subfolder("rows")
         stored = write_table(rows, self._folder / name)
         self._folder.remove_own_subfolders(keep={name})
         return stored
+
+    def clear(self) -> None:
+        self._folder.remove_own_subfolders(keep=set())
