@@ -1,29 +1,34 @@
 """Flow regimes: k-means clusters of the way a site's discharge is spread over the year.
 
 Spark's own KMeans starts from points that depend on how the rows are partitioned, and from one
-start only. Here many starts are tried on a small sample chosen by hash, and the best is refined
-over all sites.
+start only. Here many starts are seeded, refined and scored side by side over all sites, with one
+aggregation for each pass. Only their centres ever leave the cluster.
 """
 
+import json
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.evaluation import once
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize
 
-SEED_SAMPLE_SIZE = 1_000
-
 _MONTHS = range(12)
 _STARTS = 30
-_MAX_PASSES = 30
 
-# Centres that move less than this in every month have settled.
+# A start has settled once a pass lowers its sum of squares by less than this share.
 _SETTLED = 1e-4
 
-# Profiles that agree to this many decimals are one and the same.
-_PROFILE_DIGITS = 10
+# Profiles whose squared distance is below this are one and the same.
+_SAME = 1e-20
+
+# The centres of each start, by its number.
+Starts = dict[int, list[list[float]]]
 
 
 def flow_profiles(days: DataFrame) -> DataFrame:
@@ -45,20 +50,27 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     No cluster is empty; there are fewer only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    sample, weights = _weighted_sample(profiles)
-    if not len(sample):
+    running = _seeded(profiles, {start: [] for start in range(_STARTS)}, clusters)
+    settled: dict[int, _Split] = {}
+    while any(running.values()):
+        splits = _split_by_nearest(profiles, running)
+        settled |= {start: split for start, split in splits.items() if split.is_settled}
+        moved = {start: split.means.tolist() for start, split in splits.items()}
+        unsettled = {start: centres for start, centres in moved.items() if start not in settled}
+        running = _seeded(profiles, unsettled, max(map(len, running.values())))
+    if not settled:
         return profiles.selectExpr("*", "0 AS cluster", "0D AS distance")
-    anchors = _best_start(sample, weights, min(clusters, len(sample)))
-    centres = _member_means(profiles, anchors)
-    for _ in range(_MAX_PASSES):
-        if np.abs(centres - anchors).max() < _SETTLED:
-            break
-        moved = _member_means(profiles, centres)
-        if len(moved) < len(centres):
-            break
-        anchors, centres = centres, moved
-    distance = F.sqrt(F.get(_squared_distances(centres), F.col("cluster")))
-    return _assign(profiles, anchors).withColumn("distance", distance)
+
+    # Rounding keeps the order of summation from deciding between equally good starts.
+    best = settled[min(settled, key=lambda start: (float(f"{settled[start].scatter:.9e}"), start))]
+    by_peak_month = np.lexsort([best.means.max(axis=1), best.means.round(12).argmax(axis=1)])
+    assigned = _with_nearest(profiles.withColumn("centres", _literal(best.anchors)))
+    own_mean = assigned.withColumn("centre", _literal(best.means.tolist())[F.col("nearest")])
+    return own_mean.select(
+        *profiles.columns,
+        F.lit(np.argsort(by_peak_month).tolist())[F.col("nearest")].alias("cluster"),
+        F.expr(f"sqrt({_squared_distance()}) AS distance"),
+    )
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:
@@ -69,73 +81,70 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    def to(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(profile[{m}] - {centre[m]:.17e}D, 2)" for m in _MONTHS)
-
-    return F.expr(f"array({', '.join(map(to, centres))})")
+@dataclass(frozen=True)
+class _Split:
+    """The sites split by their nearest anchor: the parts' means, and the scatter around these."""
 
+    anchors: list[list[float]]
+    means: np.ndarray
+    scatter: float
+    is_settled: bool
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster"
-    measured = profiles.withColumn("distances", _squared_distances(centres))
-    return measured.selectExpr(*profiles.columns, nearest)
 
-
-def _member_means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    rows = cluster_centres(_assign(profiles, centres)).collect()
-    return np.array([row.centre for row in sorted(rows)])
+def _split_by_nearest(profiles: DataFrame, starts: Starts) -> dict[int, _Split]:
+    """One pass of Lloyd's algorithm for every start."""
+    parts = _for_each_start(profiles, starts).groupBy("start", "nearest").agg(
+        F.expr("count(*) AS sites"),
+        F.expr("sum(squared) AS squares"),
+        F.expr(f"array({', '.join(f'avg(profile[{m}])' for m in _MONTHS)}) AS mean"),
+    )
+    splits = {}
+    for start, rows in groupby(sorted(parts.collect()), lambda row: row.start):
+        _, nearest, sites, squares, means = map(np.array, zip(*rows))
+        gain = sites @ ((means - np.array(starts[start])[nearest]) ** 2).sum(axis=1)
+        is_settled = len(means) == len(starts[start]) and gain <= _SETTLED * squares.sum() + _SAME
+        splits[start] = _Split(starts[start], means, squares.sum() - gain, is_settled)
+    return splits
 
 
-def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most `SEED_SAMPLE_SIZE` distinct profiles, and how many sites each stands for.
+def _seeded(profiles: DataFrame, starts: Starts, clusters: int) -> Starts:
+    """Give each start the centres that it lacks, at the outset or after a cluster has emptied.
 
-    Unusual profiles are likelier to be drawn, so that a rare regime is not overlooked (Bachem and
-    others, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
+    As in k-means++, a site's chance follows its squared distance from the centres so far. The
+    draw is a race of exponential clocks, whose randomness is a hash of the site's id.
     """
-    overall = profiles.selectExpr(
-        f"array({', '.join(f'coalesce(avg(profile[{m}]), 0)' for m in _MONTHS)}) AS mean",
-        f"{' + '.join(f'var_pop(profile[{m}])' for m in _MONTHS)} AS variance",
-    ).first()
-    oddness = _squared_distances(np.array([overall.mean]))[0] + (overall.variance or 1.0)
-    drawn = (
-        profiles.groupBy(F.expr(f"transform(profile, x -> round(x, {_PROFILE_DIGITS})) profile"))
-        .agg(F.expr("count(*) AS sites"), F.expr(f"min({SITE_ID}) AS site"))
-        .withColumn("importance", F.col("sites") * oddness)
-        .withColumn("priority", F.expr("importance / (pmod(xxhash64(site), 1L << 40) + 1)"))
-        .orderBy(F.desc("priority"), "site")
-        .take(SEED_SAMPLE_SIZE + 1)
+    starts = dict(starts)
+    lacking = {start: centres for start, centres in starts.items() if len(centres) < clusters}
+    uniform = f"(pmod(xxhash64({SITE_ID}, start, size(centres)), 1L << 40) + 0.5D) / (1L << 40)"
+    winner = F.expr(f"min_by(profile, -ln({uniform}) / coalesce(squared, 1))")
+    while lacking:
+        apart = _for_each_start(profiles, lacking).where(f"coalesce(squared, 1) > {_SAME}")
+        drawn = dict(apart.groupBy("start").agg(winner).collect())
+        starts |= {start: [*starts[start], profile] for start, profile in drawn.items()}
+        lacking = {start: starts[start] for start in drawn if len(starts[start]) < clusters}
+    return starts
+
+
+def _for_each_start(profiles: DataFrame, starts: Starts) -> DataFrame:
+    listed = [{"start": start, "centres": centres} for start, centres in starts.items()]
+    each = F.inline(_literal(listed, "array<struct<start int, centres array<array<double>>>>"))
+    return _with_nearest(profiles.select("*", each))
+
+
+def _with_nearest(rows: DataFrame) -> DataFrame:
+    """Add which of a row's `centres` is `nearest` to its profile, and the `squared` distance."""
+    distances = once(F.expr(f"transform(centres, centre -> {_squared_distance()})"))
+    return rows.withColumn("distances", distances).selectExpr(
+        "*",
+        "array_min(distances) AS squared",
+        "int(array_position(distances, array_min(distances)) - 1) AS nearest",
     )
-    bar = drawn.pop().priority * 2**40 if len(drawn) > SEED_SAMPLE_SIZE else 0.0
-    drawn.sort(key=lambda row: row.site)
-    weights = [row.sites * max(1.0, bar / row.importance) for row in drawn]
-    return np.array([row.profile for row in drawn]), np.array(weights)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on the sample, by their peak month."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        chosen, odds = [], weights
-        for _ in range(clusters):
-            chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-            odds = weights * distances(sample[chosen]).min(axis=1)
-        centres = sample[chosen]
-        labels = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_PASSES):
-            shares = (labels == np.arange(clusters)[:, None]) * weights
-            moved = shares @ sample / shares.sum(axis=1, keepdims=True)
-            earlier, labels = labels, distances(moved).argmin(axis=1)
-            if len(set(labels)) < clusters:
-                break
-            centres = moved
-            if (labels == earlier).all():
-                break
-        return centres
-
-    best = min((run() for _ in range(_STARTS)), key=lambda c: weights @ distances(c).min(axis=1))
-    return best[np.lexsort([best.max(axis=1), best.argmax(axis=1)])]
+
+
+def _squared_distance() -> str:
+    return " + ".join(f"pow(profile[{m}] - centre[{m}], 2)" for m in _MONTHS)
+
+
+def _literal(value: list, kind: str = "array<array<double>>") -> Column:
+    """A nested constant as one value, so that every pass can reuse the same compiled code."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

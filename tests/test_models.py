@@ -114,10 +114,9 @@ def test_clusters_are_as_tight_as_the_best_of_all_splits(spark):
     assert (found.distance**2).sum() == pytest.approx(best)
 
 
-def test_a_rare_regime_is_found_beyond_the_sample_whatever_the_order(spark, monkeypatch):
-    monkeypatch.setattr(regimes, "SEED_SAMPLE_SIZE", 150)
+def test_a_rare_regime_is_found_among_thousands_of_sites_whatever_the_order(spark):
     rng = np.random.default_rng(5)
-    truth = np.repeat(range(4), [1000, 600, 390, 10])
+    truth = np.repeat(range(4), [3000, 1800, 1190, 10])
     shapes = np.ones((4, 12)) + np.eye(12)[[0, 3, 6, 9]] * [[3], [3], [3], [200]]
     profiles = np.array([rng.dirichlet(100 * shapes[k]) for k in truth])
     table = profile_table(spark, profiles)
@@ -128,6 +127,28 @@ def test_a_rare_regime_is_found_beyond_the_sample_whatever_the_order(spark, monk
     assert_rows(regimes.cluster_profiles(table.repartition(3)).drop("profile"), rows_of(found))
 
 
+def test_clusters_without_clear_borders_are_refined_until_they_settle(spark):
+    profiles = np.random.default_rng(7).dirichlet(np.arange(1, 13) / 20, 3000)
+    found = regimes.cluster_profiles(profile_table(spark, profiles)).toPandas()
+    placed = np.stack(found.profile)
+    means = np.array([placed[found.cluster == cluster].mean(axis=0) for cluster in range(4)])
+    regrouped = ((placed[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert scatter(placed, regrouped) == pytest.approx((found.distance**2).sum(), rel=1e-3)
+
+
+def test_a_cluster_that_empties_is_seeded_again(spark, monkeypatch):
+    seeded = regimes._seeded
+
+    def with_a_stray_centre(profiles, starts, clusters):
+        if starts and not any(starts.values()):
+            return {0: [[1 / 12] * 12, [9.0] * 12]}
+        return seeded(profiles, starts, clusters)
+
+    monkeypatch.setattr(regimes, "_seeded", with_a_stray_centre)
+    found = regimes.cluster_profiles(profile_table(spark, np.eye(12)[[0, 0, 5]]), 2)
+    assert_rows(found.select("cluster", "distance"), [(0, 0.0), (0, 0.0), (1, 0.0)])
+
+
 def test_size_does_not_change_a_regime(spark, tmp_path):
     def year(site: str, flows) -> list[dict]:
         return [observation(site, date(2023, m, 5), flow) for m, flow in enumerate(flows, start=1)]
