@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from gaugeflow.sources.folders import materialize
 # The most pairs of one key that `pair_rows` leaves to a single task.
 PAIRS_PER_TASK = 200_000
 
+_LISTED_VALUES = 1_000
+
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The keys appear once.
@@ -25,45 +27,61 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how="inner")
 
 
 def pair_rows(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """A many-to-many inner join whose output, not just its input, is spread evenly.
 
     `sizes` has the keys with their `left_rows` and `right_rows`. The pairs of a key with too many
     are laid out as a grid of tiles. A left row goes to one row of the grid and a right row to one
-    column, so each pair meets in exactly one tile.
+    column, so each pair meets in exactly one tile. Any other key is a single tile.
     """
+    tasks = shuffle_partitions(left.sparkSession)
+    columns = [*left.columns, *right.drop(*keys).columns]
     pairs = F.col("left_rows").cast("double") * F.col("right_rows")
     heavy = sizes.where(pairs > PAIRS_PER_TASK)
-    if heavy.isEmpty():
-        return join_on(left, right.hint("merge"), keys)
+    if not heavy.isEmpty():
+        tiles = F.least(F.ceil(pairs / PAIRS_PER_TASK), F.lit(4 * tasks))
+        height = F.least(tiles, F.ceil(F.sqrt(tiles * F.expr("left_rows / right_rows"))))
+        grids = store(
+            heavy.select(*keys, height.alias("_rows"), F.ceil(tiles / height).alias("_columns"))
+        )
+        # Even equal rows differ in this number. It is stored, so a repeated task finds the same.
+        number = F.monotonically_increasing_id()
+        left = _on_grid(store(left.withColumn("_row", number)), grids, keys, "_row", "_column")
+        right = _on_grid(store(right.withColumn("_column", number)), grids, keys, "_column", "_row")
+        keys = [*keys, "_row", "_column"]
 
-    tasks = shuffle_partitions(left.sparkSession)
-    tiles = F.least(F.ceil(pairs / PAIRS_PER_TASK), F.lit(4 * tasks))
-    height = F.least(tiles, F.ceil(F.sqrt(tiles * F.expr("left_rows / right_rows"))))
-    grids = materialize(
-        heavy.select(*keys, height.alias("_height"), F.ceil(tiles / height).alias("_width"))
-    )
     # Of the very same type on both sides, or the join would cast it and shuffle a second time.
-    tile_type = left.selectExpr(*keys, "0L AS _row", "0L AS _column").schema.simpleString()
-    tile = F.struct(*keys, "_row", "_column").cast(tile_type).alias("_tile")
-
-    def lay_out(rows: DataFrame, own: str, own_size: str, every: str, every_size: str) -> DataFrame:
-        placed = (
-            join_on(rows.withColumn(own, _row_hash(rows)), grids, keys, "left")
-            .fillna(1, ["_height", "_width"])
-            .withColumn(own, F.pmod(own, own_size))
-            .withColumn(every, F.expr(f"explode(sequence(0L, {every_size} - 1))"))
-        )
-        # A fixed task count, or tiles with little input and much output would be merged again.
-        return placed.select(tile, *rows.drop(*keys).columns).repartition(tasks, "_tile")
+    tile = F.struct(*keys).cast(left.select(*keys).schema.simpleString()).alias("_tile")
+    # A fixed task count, or tiles with little input and much output would be merged again.
+    across, down = (
+        side.select(tile, *side.drop(*keys).columns).repartition(tasks, "_tile")
+        for side in (left, right)
+    )
+    return across.join(down.hint("merge"), "_tile").select("_tile.*", "*").select(*columns)
+
 
-    across = lay_out(left, "_row", "_height", "_column", "_width")
-    down = lay_out(right, "_column", "_width", "_row", "_height")
-    tiled = across.join(down.hint("merge"), "_tile").select("_tile.*", "*")
-    return tiled.select(*left.columns, *right.drop(*keys).columns)
+def among(name: str, values: DataFrame) -> Column:
+    """A filter that a scan can use, to put before a join with the one column of `values`.
 
+    It passes every row that can match, null matching null. If the values are too many to list, it
+    passes all rows.
+    """
+    listed = [row[0] for row in values.take(_LISTED_VALUES + 1)]
+    if len(listed) > _LISTED_VALUES:
+        return F.lit(True)
+    known = F.col(name).isin(sorted(set(listed) - {None}))
+    return known | F.isnull(name) if None in listed else known
 
-def _row_hash(rows: DataFrame) -> Column:
-    """Differs even between copies in different input splits, yet is the same in a retried task."""
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+def _on_grid(rows: DataFrame, grids: DataFrame, keys, own: str, every: str) -> DataFrame:
+    """Each row in the line of its key's grid that its `own` number picks, in `every` tile there."""
+    return join_on(rows, grids, keys, "left").selectExpr(
+        *rows.drop(own).columns,
+        f"pmod(xxhash64({own}), coalesce({own}s, 1)) AS {own}",
+        f"explode(sequence(0L, coalesce({every}s, 1) - 1)) AS {every}",
+    )

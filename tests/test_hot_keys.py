@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import covariation, joins, ordering, regions
+from gaugeflow.operators import charts, covariation, joins, ordering, regions
 from gaugeflow.operators.graph import connected_groups
 from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.plans.catalogue import JOBS, sql_for
 from gaugeflow.session import session_settings
 from gaugeflow.sources import services
+from gaugeflow.sources.folders import materialize
 from tests.compare import assert_matches_sql, assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,6 +89,23 @@ def test_the_pairs_of_one_key_are_made_in_many_tasks(spark, crowded):
     assert largest_task_share(pairs) < 0.15
 
 
+@pytest.mark.parametrize("moments, rows_each", [(1, 3000), (100, 400)])
+def test_equal_readings_in_one_file_are_paired_in_many_tasks(spark, moments, rows_each):
+    rows = spark.range(0, 2 * moments * rows_each, 1, 1).selectExpr(
+        "'DRY CREEK' AS monitoring_location_name",
+        "if(id % 2 = 0, 'primary', 'secondary') AS axis",
+        f"timestamp_ntz'2024-01-01' + make_dt_interval(id DIV {2 * rows_each}) AS time",
+        "string(id) AS id",
+        "0D AS value",
+        "'unit' AS unit_of_measure",
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = charts.scatter_pairs(materialize(rows))
+        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == moments * rows_each**2
+    assert max(sizes) <= 0.15 * sum(sizes)
+
+
 def test_adaptive_execution_can_split_a_join_with_a_summary(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     tiny_partitions = {
@@ -103,8 +121,8 @@ def test_adaptive_execution_can_split_a_join_with_a_summary(spark):
         assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("links_per_batch", [2, 10_000])
-def test_connected_groups_match_brute_force(spark, links_per_batch):
+@pytest.mark.parametrize("links_per_task", [20, 10_000])
+def test_connected_groups_match_brute_force(spark, links_per_task):
     rng = random.Random(2)
     names = [f"n{number}" for number in rng.sample(range(1000), 400)]
     chain, hub = list(zip(names[:120], names[1:120])), [(names[130], n) for n in names[130:200]]
@@ -115,9 +133,8 @@ def test_connected_groups_match_brute_force(spark, links_per_batch):
         groups |= dict.fromkeys(merged, merged)
 
     nodes = spark.createDataFrame([(name,) for name in names], "name string")
-    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)}
-    with session_settings(spark, batches):
-        found = connected_groups(nodes, "name", spark.createDataFrame(links, "a string, b string"))
+    edges = spark.createDataFrame(links, "a string, b string")
+    found = connected_groups(nodes, "name", edges, links_per_task)
     assert_rows(found, [(name, min(groups[name])) for name in names])
 
 
