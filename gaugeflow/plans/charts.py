@@ -1,29 +1,61 @@
 """Jobs that prepare the data for charts of one parameter against another."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.codes import CHART_PARAMETERS
 from gaugeflow.operators import charts
+from gaugeflow.operators.cleaning import clean_observations
+from gaugeflow.operators.joins import among
 from gaugeflow.plans.cleaning import cleaned_rows
+from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize, output_folder, write_table
+from gaugeflow.sources.tables import read_lookups, read_table
 
 Parameters = tuple[str, str]
 
 
 def chart_rows(
-    spark: SparkSession, data_dir: str, parameters: Parameters = CHART_PARAMETERS
+    spark: SparkSession,
+    data_dir: str,
+    parameters: Parameters = CHART_PARAMETERS,
+    site: str | None = None,
 ) -> DataFrame:
-    """The cleaned rows of the two chart parameters at named sites, each marked with its axis."""
-    return charts.on_axes(cleaned_rows(spark, data_dir), parameters)
+    """The cleaned rows of the two chart parameters at named sites, each marked with its axis.
+
+    Names are first turned into codes and ids, so that the scan skips all other rows.
+    """
+    lookups = read_lookups(spark, data_dir)
+    named = lookups.parameters.where(F.col("parameter_name").isin(*parameters))
+    wanted = among("parameter_code", named.select("id"))
+    if site is not None:
+        wanted &= among(SITE_ID, charts.at_site(lookups.sites, site).select("id"))
+    raw = read_table(spark, data_dir, "daily_values").where(wanted)
+    rows = charts.on_axes(clean_observations(raw, lookups), parameters)
+    return rows if site is None else charts.at_site(rows, site)
 
 
-def sites_with_both_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites where discharge and water temperature can be compared, and on how many days."""
-    return charts.comparable_sites(chart_rows(spark, data_dir)).withColumnsRenamed(
+def sites_with_both_parameters(
+    spark: SparkSession, data_dir: str, parameters: Parameters = CHART_PARAMETERS
+) -> DataFrame:
+    """The sites where two parameters can be compared, and on how many days.
+
+    Their rows are counted as `primary_rows` and `secondary_rows`, or for the usual pair as
+    `discharge_rows` and `temperature_rows`.
+    """
+    sites = charts.comparable_sites(chart_rows(spark, data_dir, parameters))
+    if tuple(parameters) != CHART_PARAMETERS:
+        return sites
+    return sites.withColumnsRenamed(
         {"primary_rows": "discharge_rows", "secondary_rows": "temperature_rows"}
     )
 
 
+def chartable_parameter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two parameters that a site has, with the days they share and their scatter's size."""
+    return charts.parameter_pairs(cleaned_rows(spark, data_dir))
+
+
 def dual_series_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -31,8 +63,9 @@ def dual_series_dataset(
     parameters: Parameters = CHART_PARAMETERS,
 ) -> DataFrame:
     """Both parameters over time at every site that has both, saved as `dual_series`."""
-    series = charts.in_drawing_order(charts.dual_series(chart_rows(spark, data_dir, parameters)))
-    return write_table(series, output_folder(spark, output_dir) / "dual_series")
+    series = charts.dual_series(materialize(chart_rows(spark, data_dir, parameters)))
+    path = output_folder(spark, output_dir) / "dual_series"
+    return write_table(charts.in_drawing_order(series), path)
 
 
 def single_site_series(
@@ -42,18 +75,19 @@ def single_site_series(
     parameters: Parameters = CHART_PARAMETERS,
 ) -> DataFrame:
     """The two series for one chart: of the site named, or else of the first that has both."""
-    rows = chart_rows(spark, data_dir, parameters)
+    rows = materialize(chart_rows(spark, data_dir, parameters, site))
     if site is None:
         first = charts.first_comparable_site(rows).first()
-        site = first[0] if first else None
-    return charts.dual_series(materialize(charts.at_site(rows, site)))
+        rows = charts.at_site(rows, first[0] if first else None)
+    return charts.dual_series(rows)
 
 
 def chart_series_downsample(
     spark: SparkSession, data_dir: str, parameters: Parameters = CHART_PARAMETERS
 ) -> DataFrame:
     """The two-axis series thinned to four points a week, with all peaks and troughs kept."""
-    return charts.downsample_weekly(charts.dual_series(chart_rows(spark, data_dir, parameters)))
+    rows = materialize(chart_rows(spark, data_dir, parameters))
+    return charts.downsample_weekly(charts.dual_series(rows))
 
 
 def scatter_dataset(
@@ -61,9 +95,10 @@ def scatter_dataset(
     data_dir: str,
     output_dir: str | None = None,
     parameters: Parameters = CHART_PARAMETERS,
+    site: str | None = None,
 ) -> DataFrame:
-    """One parameter against the other at equal sites and times, saved as `scatter`."""
-    pairs = charts.scatter_pairs(chart_rows(spark, data_dir, parameters))
+    """One parameter against the other at equal times, at one site or all, saved as `scatter`."""
+    pairs = charts.scatter_pairs(materialize(chart_rows(spark, data_dir, parameters, site)))
     return write_table(pairs, output_folder(spark, output_dir) / "scatter")
 
 
@@ -75,4 +110,4 @@ def sample_scatter_points(
     parameters: Parameters = CHART_PARAMETERS,
 ) -> DataFrame:
     """A fair and repeatable sample of each site's scatter points, few enough to draw."""
-    return charts.sample_pairs(chart_rows(spark, data_dir, parameters), count, seed)
+    return charts.sample_pairs(materialize(chart_rows(spark, data_dir, parameters)), count, seed)

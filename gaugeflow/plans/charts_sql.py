@@ -48,3 +48,21 @@ FROM chart_rows a JOIN chart_rows b
     AND a.time IS NOT DISTINCT FROM b.time
 WHERE a.axis = 'primary' AND b.axis = 'secondary'
 WINDOW site AS (PARTITION BY a.monitoring_location_name ORDER BY a.time NULLS LAST, a.id, b.id)"""
+
+CHARTABLE_PARAMETER_PAIRS = f"""
+WITH moments AS (
+    SELECT monitoring_location_name AS site, parameter_name AS name, time, count(*) AS n
+    FROM ({CLEAN_OBSERVATIONS}) GROUP BY ALL),
+totals AS (SELECT site, name, sum(n)::BIGINT AS n FROM moments GROUP BY ALL),
+shared AS (
+    SELECT a.site, a.name AS one, b.name AS other, count(DISTINCT a.time::DATE) AS days,
+        min(a.time)::DATE AS first_shared_day, max(a.time)::DATE AS last_shared_day,
+        sum(a.n * b.n) FILTER (a.time IS NOT DISTINCT FROM b.time) AS points
+    FROM moments a JOIN moments b
+        ON a.site = b.site AND a.name < b.name AND a.time::DATE IS NOT DISTINCT FROM b.time::DATE
+    GROUP BY ALL)
+SELECT a.site AS monitoring_location_name, a.name AS parameter_1, b.name AS parameter_2,
+    a.n AS rows_1, b.n AS rows_2, coalesce(days, 0) AS shared_days, first_shared_day,
+    last_shared_day, coalesce(points, 0)::BIGINT AS scatter_points
+FROM totals a JOIN totals b ON a.site = b.site AND a.name < b.name
+LEFT JOIN shared s ON s.site = a.site AND one = a.name AND other = b.name"""

@@ -197,9 +197,11 @@ def sites_for_parameter(
     return chart_rows(spark, data_dir, (parameter, parameter)).select(SITE_NAME).distinct()
 
 
-def pick_first_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_first_site(
+    spark: SparkSession, data_dir: str, parameters: tuple[str, str] = codes.CHART_PARAMETERS
+) -> DataFrame:
     """The site that a single chart shows unless another is named."""
-    return charts.first_comparable_site(chart_rows(spark, data_dir))
+    return charts.first_comparable_site(chart_rows(spark, data_dir, parameters))
 
 
 def sort_series_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,5 +211,4 @@ def sort_series_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_unit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit on each axis of each site's two-axis chart."""
-    series = charts.dual_series(chart_rows(spark, data_dir))
-    return series.where("point_no = 1").select(SITE_NAME, "axis", "series_unit")
+    return charts.series_units(chart_rows(spark, data_dir))

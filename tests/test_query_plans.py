@@ -6,7 +6,9 @@ import pytest
 
 from gaugeflow.operators import charts as chart_operators
 from gaugeflow.plans import charts, cleaning, quality, reports, series
-from gaugeflow.session import session_settings
+from gaugeflow.plans.catalogue import JOBS
+from gaugeflow.session import TUNING, session_settings
+from gaugeflow.sources.tables import read_table, stream_table
 
 
 def final_plan(rows) -> str:
@@ -65,3 +67,48 @@ def test_versions_are_thinned_before_the_shuffle(spark, small_dir):
 
 def test_two_uses_of_the_current_readings_share_one_scan(spark, small_dir):
     assert len(observation_scans(final_plan(reports.latest_site_readings(spark, small_dir)))) == 1
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every table that is written or brought back, as it happens."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("chart_series_downsample", "In(parameter_code"),
+        ("dual_series_dataset", "In(parameter_code"),
+        ("first_unit_per_series", "In(parameter_code"),
+        ("sample_scatter_points", "In(parameter_code"),
+        ("scatter_dataset", "In(parameter_code"),
+        ("single_site_series", "In(parameter_code"),
+        ("fetch_daily_values", "GreaterThanOrEqual(time,2024-07-02)"),
+        ("filter_trailing_window", "GreaterThanOrEqual(time,2024-07-02)"),
+        ("full_run_cached_lookups", "GreaterThanOrEqual(time,2024-07-02)"),
+    ],
+)
+def test_observations_are_scanned_once_with_a_filter(spark, small_dir, plans_run, name, pushed):
+    JOBS[name](spark, small_dir).collect()
+    (scan,) = observation_scans("\n".join(plans_run))
+    assert pushed in scan.partition("PushedFilters")[2]
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, small_dir):
+    own = spark.newSession()
+    read_table(own, small_dir, "daily_values")
+    stream_table(own, small_dir, "daily_values")
+    assert {own.conf.get(key, None) for key in TUNING} == {None}
