@@ -1,32 +1,59 @@
 """Expressions over JSON text whose shape cannot be trusted."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A word that no input can hold, since it is drawn anew in every process.
+_MARK = f"m{secrets.token_hex(8)}"
+
+# A member whose value is a number that a parser would spell differently. In valid JSON, a quote
+# that follows a letter always closes a string, so this never matches inside one.
+_LOOSE_NUMBER = (
+    r'"(?<=\w")([ \t\r\n]*+:[ \t\r\n]*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=[ \t\r\n,}])"
+)
+
 
 def whole_object(text: Column, schema: str) -> Column:
     """The text as a struct if all of it is one valid JSON object that fits the schema, else null.
 
     `from_json` stops after the first value and so overlooks trailing rubbish. The text is
-    therefore parsed inside a wrapper whose last member is reached only if nothing trails.
+    therefore parsed as the first element of a list, whose second must be a mark that no text can
+    forge, and which is reached only if nothing trails.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
     parsed = F.from_json(
         wrapped,
-        f"values array<struct<{schema}>>, ended boolean, misfit string",
+        f"{_MARK} array<struct<{schema}, {_MARK} boolean>>, misfit string",
         {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
     )
 
     def unwrap(wrapper: Column) -> Column:
-        intact = wrapper["ended"] & wrapper["misfit"].isNull() & (F.size(wrapper["values"]) == 1)
-        return F.when(intact, F.get(wrapper["values"], 0))
+        intact = F.get(wrapper[_MARK], 1)[_MARK] & wrapper["misfit"].isNull()
+        return F.when(intact, F.get(wrapper[_MARK], 0).dropFields(_MARK))
 
     # Passing through a one-element array has the text parsed once, not once per use.
     return F.get(F.transform(F.array(parsed), unwrap), 0)
 
 
+def protect_numbers(text: Column) -> Column:
+    """JSON text in which members such as 1.50 have become marked strings.
+
+    Read as text, a number would come back as 1.5. The text is valid exactly if it was before.
+    """
+    return F.regexp_replace(text, _LOOSE_NUMBER, f'"$1"{_MARK}$2"')
+
+
+def as_spelt(name: str) -> str:
+    """SQL for a text column read after `protect_numbers`, with its numbers as they were sent."""
+    unmarked = f"""regexp_replace({name}, '"{_MARK}([^"]*)"|^{_MARK}', '$1')"""
+    return f"if(contains({name}, '{_MARK}'), {unmarked}, {name})"
+
+
 def object_list(text: Column, member: str, schema: str) -> Column:
     """An array member of a valid JSON object, with each element read on its own.
 
@@ -62,8 +89,8 @@ def json_string(value: Column) -> Column:
 def json_leaves(value: Column) -> Column:
     """Open a variant object to any depth, into an array of (path, json_type, value).
 
-    Paths are member names joined by dots. Arrays stay closed, and empty objects vanish. The result
-    is null if the variant is no object.
+    Paths are member names joined by dots. Arrays stay closed, and empty objects vanish. A variant
+    that is no object has no leaves.
     """
 
     def members(parent: Column, prefix: Column) -> Column:
@@ -79,16 +106,27 @@ def json_leaves(value: Column) -> Column:
     def is_object(node: Column) -> Column:
         return node["json_type"] == "object"
 
-    def open_once(node: Column) -> Column:
-        children = members(node["value"], F.concat(node["path"], F.lit(".")))
-        return F.when(is_object(node), children).otherwise(F.array(node))
+    def open_level(found: Column, _: Column) -> Column:
+        """Open the objects of one level. Leaves are set aside, and never looked at again."""
+        objects = F.filter(found["level"], is_object)
+        below = F.transform(objects, lambda o: members(o["value"], F.concat(o["path"], F.lit("."))))
+        leaves = F.concat(found["leaves"], F.filter(found["level"], lambda node: ~is_object(node)))
+        opened = F.struct(leaves.alias("leaves"), F.flatten(below).alias("level"))
+        return F.when(F.size(found["level"]) > 0, opened).otherwise(found)
 
-    def open_fully(node: Column) -> Column:
-        # An object is nested no deeper than the number of its opening braces.
-        levels = F.sequence(F.lit(1), F.regexp_count(F.to_json(node["value"]), F.lit(r"\{")))
-        opened = F.aggregate(
-            levels, F.array(node), lambda found, _: F.flatten(F.transform(found, open_once))
-        )
-        return F.when(is_object(node), opened).otherwise(F.array(node))
+    levels = F.array_repeat(F.lit(0), _object_depth(value))
+    none = F.array().cast("array<struct<path string, json_type string, value variant>>")
+    start = F.struct(none.alias("leaves"), members(value, F.lit("")).alias("level"))
+    return F.aggregate(levels, start, open_level)["leaves"]
+
+
+def _object_depth(value: Column) -> Column:
+    """The most objects that lie within one another in a variant."""
+
+    def step(depth: Column, brace: Column) -> Column:
+        now = depth["now"] + F.when(brace == "{", 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(depth["most"], now).alias("most"))
 
-    return F.flatten(F.transform(members(value, F.lit("")), open_fully))
+    braces = F.regexp_replace(F.to_json(value), r'"(?:[^"\\]++|\\.)*+"|[^{}"]++', "")
+    outside = F.expr("named_struct('now', 0, 'most', 0)")
+    return F.aggregate(F.split(braces, ""), outside, step)["most"]

@@ -7,7 +7,7 @@ inside a body is taken on trust: a member of the wrong type is null and spoils n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.documents import object_list, whole_object
+from gaugeflow.functions.documents import as_spelt, object_list, protect_numbers, whole_object
 from gaugeflow.functions.evaluation import once
 from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.schemas import OBSERVATION_COLUMNS, SITE_PROPERTIES, TABLE_SCHEMAS, ddl
@@ -29,6 +29,8 @@ _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS
 def _collection(text: Column, properties: str | None) -> Column:
     """The `features` and `links` of a JSON object; null for any other text."""
     feature = "id string" + (f", properties {properties}" if properties else "")
+    if properties not in (None, ANY_PROPERTIES):
+        text = protect_numbers(text)
     regular = whole_object(text, f"features array<struct<{feature}>>, links array<struct<{_LINK}>>")
     # Only a body that doesn't fit the schema pays for being read element by element.
     irregular = F.struct(
@@ -68,6 +70,16 @@ def parse_responses(responses: DataFrame, properties: str | None = None) -> Data
     )
 
 
+def parse_with_all_properties(responses: DataFrame, properties: str) -> DataFrame:
+    """Like `parse_responses`, with all that was sent as one more property, the variant `sent`."""
+    untyped = _collection(_successful_body(), ANY_PROPERTIES)["features"]
+    parsed = parse_responses(responses.withColumn("untyped", untyped), properties)
+    both = F.zip_with(
+        "features", "untyped", lambda one, other: one.withField("properties.sent", other.properties)
+    )
+    return parsed.withColumn("features", both).drop("untyped")
+
+
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The rows of the log that `parse_responses` could not use, as they came."""
     return parsed.where("NOT usable").drop("usable", "features", "links")
@@ -102,9 +114,11 @@ def explode_features(parsed: DataFrame, *origin: str) -> DataFrame:
 def observation_rows(parsed: DataFrame, *origin: str) -> DataFrame:
     """Features read as `OBSERVATION`, in the columns of the stored raw observations."""
     is_text_list = "schema_of_variant(qualifier) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-    flags = F.expr(f"if({is_text_list}, cast(qualifier AS array<string>), NULL)")
-    rows = explode_features(parsed, *origin).select(*origin, "feature_index", "properties.*")
-    return rows.withColumn("qualifier", flags)
+    columns = {name: as_spelt(f"properties.{name}") for name in OBSERVATION_COLUMNS}
+    columns["qualifier"] = f"if({is_text_list}, cast(qualifier AS array<string>), NULL)"
+    rows = explode_features(parsed, *origin).select("*", "properties.*")
+    kept = rows.drop("feature_id", "properties").columns
+    return rows.selectExpr(*(f"{columns.get(name, name)} AS {name}" for name in kept))
 
 
 def site_rows(parsed: DataFrame) -> DataFrame:
@@ -113,14 +127,20 @@ def site_rows(parsed: DataFrame) -> DataFrame:
     Their `list_position` is a struct of response and feature index, which sorts in list order.
     """
     rows = explode_features(parsed, "response_id").selectExpr(
-        "struct(response_id, feature_index) AS list_position", "feature_id", "properties.*"
+        "struct(response_id, feature_index) AS list_position",
+        f"{as_spelt('feature_id')} AS feature_id",
+        *_text_properties(*SITE_PROPERTIES),
     )
     return rows.withColumn("drainage_area", F.expr("try_cast(drainage_area AS double)"))
 
 
 def code_rows(parsed: DataFrame, label: str) -> DataFrame:
     """Features read as `CODE`, as `id` and label."""
-    return explode_features(parsed).select("properties.id", f"properties.{label}")
+    return explode_features(parsed).selectExpr(*_text_properties("id", label))
+
+
+def _text_properties(*names: str) -> list[str]:
+    return [f"{as_spelt(f'properties.{name}')} AS {name}" for name in names]
 
 
 def write_responses(responses: DataFrame, path: str) -> bool:

@@ -114,5 +114,6 @@ def test_only_one_whole_json_object_is_accepted(spark):
     # Made-up corruption of JSON text.
     broken = [None, "", "[]", "[{}]", "null", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}"]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    broken += ['{}],"x":[1', '{}],"ended":true} junk', '{},null],"x":[1']
     cases = dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
     check(spark, lambda body: whole_object(body, "a string").isNotNull(), cases)
