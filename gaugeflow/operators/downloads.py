@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.codes import TRAILING_DAYS
 from gaugeflow.functions.dates import time_range_text
 from gaugeflow.functions.documents import json_string
+from gaugeflow.functions.urls import request_key
 from gaugeflow.operators.cleaning import type_observations
 from gaugeflow.operators.joins import join_on
 from gaugeflow.operators.requests import in_trailing_days
@@ -23,6 +24,9 @@ DELIVERY = ("response_id", "feature_index")
 _BATCH = ("run_at", "batch_no")
 _FEATURE_COUNT = "coalesce(array_size(features), 0)"
 
+# The query of a page that is not a collection's first.
+_LATER_PAGE = r"(?i)[?&](cursor=[^&]|(offset|startindex)=0*[1-9])"
+
 
 def downloaded_observations(responses: DataFrame) -> DataFrame:
     """The raw observations in the usable responses, with their run and place of delivery."""
@@ -42,15 +46,15 @@ def without_outdated_attempts(attempts: DataFrame) -> DataFrame:
     return marked.where(~F.col("usable") | (F.col("response_id") == last_usable)).drop("usable")
 
 
-def run_manifests(responses: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+def run_manifests(responses: DataFrame, parsed: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """One row per run: what it received, and the `envelope` of its first usable response.
 
-    Features are counted, since a body's own `numberReturned` may be wrong.
+    Features are counted in the `parsed` log, since a body's own `numberReturned` may be wrong.
+    Only the one body per run that gives the envelope is read again.
     """
     first_usable = "min(struct(batch_no, page_no, response_id)) FILTER (WHERE usable).response_id"
     runs = materialize(
-        geojson.parse_responses(responses)
-        .withColumn("features", F.expr(_FEATURE_COUNT))
+        parsed.withColumn("features", F.expr(_FEATURE_COUNT))
         .groupBy("run_at")
         .agg(
             F.expr("count(DISTINCT batch_no) AS batches"),
@@ -90,8 +94,50 @@ def page_log(parsed: DataFrame) -> DataFrame:
         "response_id",
         "usable",
         f"{_FEATURE_COUNT} AS feature_count",
-        "get(filter(links, link -> link.rel = 'next'), 0) AS next_link",
+        f"{link('next')} AS next_link",
+    )
+
+
+def link(relation: str) -> str:
+    """SQL for a parsed response's first link of a kind, or null."""
+    return f"get(filter(links, link -> link.rel = '{relation}'), 0)"
+
+
+def has_all_numbered_pages(parsed: DataFrame) -> bool:
+    """Whether a run has batches, and in each a list of features on every page up to the last."""
+    page = "if(features IS NOT NULL AND page_no >= 1, page_no, NULL)"
+    last = f"max(struct({page} AS page, response_id, {link('next')} IS NULL AS ends))"
+    whole = f"coalesce({last}.ends AND {last}.page = size(collect_set({page})), false)"
+    batches = parsed.groupBy("batch_no").agg(F.expr(f"{whole} AS whole"))
+    return bool(batches.selectExpr("bool_and(whole)").first()[0])
+
+
+def has_all_linked_pages(parsed: DataFrame) -> bool:
+    """The same for a log without page numbers: it has a first page, and every `next` one.
+
+    Pages are known by their `self` links. If those don't tell pages apart, all that can be asked
+    is that the last page received has no next one.
+    """
+    pages = materialize(
+        parsed.where("features IS NOT NULL").select(
+            "response_id",
+            request_key(F.expr(f"{link('self')}.href")).alias("own"),
+            request_key(F.expr(f"{link('next')}.href")).alias("following"),
+            F.expr(f"{link('prev')} IS NULL AS opens"),
+            F.expr(f"{link('next')} IS NULL AS ends"),
+        )
     )
+    is_first = F.col("opens") & ~F.coalesce(F.col("own").rlike(_LATER_PAGE), F.lit(False))
+    has_first, has_last, ends_last, are_named = pages.select(
+        F.bool_or(is_first),
+        F.bool_or("ends"),
+        F.max_by("ends", "response_id"),
+        F.min("own") != F.max("own"),
+    ).first()
+    if not (has_first and has_last and are_named):
+        return bool(has_first and ends_last)
+    wanted = pages.where("NOT ends").selectExpr("following AS own")
+    return wanted.join(pages, "own", "left_anti").isEmpty()
 
 
 def batch_progress(pages: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import codes
 from gaugeflow.operators import downloads, properties, requests, sites
-from gaugeflow.operators.cleaning import distinct_labels
-from gaugeflow.schemas import SITE_DETAILS
+from gaugeflow.operators.cleaning import distinct_labels, join_sites
+from gaugeflow.schemas import SITE_DETAILS, SITE_ID, SITE_NAME
 from gaugeflow.session import run_together
 from gaugeflow.settings import DEFAULT_AS_OF, Download
 from gaugeflow.sources import geojson
@@ -73,7 +73,7 @@ def refresh_code_lookups(
     def in_force(name: str, refresh: bool) -> DataFrame:
         label = codes.CODE_LABELS[name]
         pairs = distinct_labels(store.lookup(name, refresh), label)
-        origin = "downloaded" if store.has_downloaded(name) else "stored"
+        origin = "downloaded" if name in store.in_use else "stored"
         return pairs.selectExpr(
             f"'{name}' AS collection_name", "id", f"{label} AS label", f"'{origin}' AS origin"
         )
@@ -114,7 +114,10 @@ def fetch_daily_values(
 def store_latest_download(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the latest logged run as GeoJSON under `raw`, and return it as read back."""
+    """Store the latest logged run as GeoJSON under `raw`, and return it as read back.
+
+    A run with missing pages never takes the place of a whole one: the job then fails.
+    """
     path = output_folder(spark, output_dir) / "raw"
     listings = read_table(spark, data_dir, "monitoring_locations")
     return RawStore(spark, path, RecordedService(spark, data_dir)).download(listings, Download())
@@ -147,7 +150,8 @@ def ingest_manifest(
     days: int = codes.TRAILING_DAYS,
 ) -> DataFrame:
     """Describe each download run, and save the descriptions as JSON under `manifests`."""
-    manifests = downloads.run_manifests(read_table(spark, data_dir, "daily_responses"), days)
+    responses = read_table(spark, data_dir, "daily_responses")
+    manifests = downloads.run_manifests(responses, geojson.parse_responses(responses), days)
     path = output_folder(spark, output_dir) / "manifests"
     return geojson.write_manifests(manifests, path).drop("envelope")
 
@@ -173,20 +177,50 @@ def compare_download_runs(
     return downloads.compare_runs(read_table(spark, data_dir, "daily_responses"), days)
 
 
-def _site_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _site_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "site_responses")
     parsed = geojson.parse_responses(responses, geojson.ANY_PROPERTIES)
-    return geojson.explode_features(parsed, "response_id")
+    features = geojson.explode_features(parsed, "response_id")
+    return properties.with_leaves(features, *downloads.DELIVERY)
 
 
-def flatten_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloaded sites as a wide table, with a column for whichever properties they have."""
-    return properties.property_columns(_site_features(spark, data_dir), *downloads.DELIVERY)
+def flatten_properties(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    paths: list[str] | None = None,
+) -> DataFrame:
+    """The downloaded sites as a wide table, with a column for each path, or for those given.
+
+    All their properties are also saved one to a row, as `site_properties`.
+    """
+    leaves = materialize(_site_leaves(spark, data_dir))
+    path = output_folder(spark, output_dir) / "site_properties"
+    write_table(properties.property_leaves(leaves), path)
+    return properties.property_columns(leaves, paths)
 
 
 def flatten_unknown_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property of every downloaded site with its type, even those that no schema names."""
-    return properties.property_leaves(_site_features(spark, data_dir), *downloads.DELIVERY)
+    return properties.property_leaves(_site_leaves(spark, data_dir))
+
+
+def join_delivered_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join all downloads to their sites, and save every property in the CSV `joined_properties`.
+
+    The result lists the properties that no schema names, one to a row. An observation that has
+    none appears once, without a property.
+    """
+    responses = read_table(spark, data_dir, "daily_responses")
+    delivered = materialize(properties.delivered_observations(responses))
+    listings = read_table(spark, data_dir, "monitoring_locations")
+    path = output_folder(spark, output_dir) / "joined_properties"
+    joined = join_sites(delivered, listings, "list_position")
+    write_csv(properties.property_columns(joined.drop(*downloads.DELIVERY, "list_position")), path)
+    shown = (*downloads.DELIVERY, "id", SITE_ID, "time", "value", "list_position", SITE_NAME)
+    return properties.property_leaves(joined.select(*shown, "leaves"), keep_leafless=True)
 
 
 def property_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

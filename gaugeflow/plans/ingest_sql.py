@@ -1,7 +1,7 @@
 """The results of the ingest jobs, stated in DuckDB's SQL."""
 
 from gaugeflow.plans.cleaning_sql import clock_time, typed, utc
-from gaugeflow.schemas import SITE_DETAILS
+from gaugeflow.schemas import OBSERVATION_COLUMNS, SITE_DETAILS
 
 _DETAILS = ", ".join(SITE_DETAILS)
 SITE_ID = "coalesce(nullif(id, ''), nullif(feature_id, ''))"
@@ -194,12 +194,25 @@ FULL JOIN (FROM readings WHERE run_at = new_run) n USING (time_series_id, day)
 WHERE change <> 'revised' OR old_value IS DISTINCT FROM new_value
     OR old_status IS DISTINCT FROM new_status"""
 
-FLATTEN_UNKNOWN_PROPERTIES = f"""
+
+def _typed_leaves(log: str) -> str:
+    return f"""
 SELECT response_id, feature_index, property, json_type,
     CASE WHEN json_type IN ('string', 'boolean') THEN node ->> '$' END AS text_value,
     CASE WHEN json_type = 'number' THEN try_cast(node AS DOUBLE) END AS number_value,
     CASE WHEN json_type = 'array' THEN json_array_length(node)::INT END AS item_count
-FROM ({_leaves("site_responses")})"""
+FROM ({_leaves(log)})"""
+
+
+FLATTEN_UNKNOWN_PROPERTIES = _typed_leaves("site_responses")
+
+JOIN_DELIVERED_PROPERTIES = f"""
+SELECT response_id, feature_index, o.id, monitoring_location_id, time, value, list_position,
+    monitoring_location_name, property, json_type, text_value, number_value, item_count
+FROM ({LOAD_DAILY_RESPONSES}) o
+LEFT JOIN (FROM ({_typed_leaves("daily_responses")}) WHERE property NOT IN {OBSERVATION_COLUMNS})
+    USING (response_id, feature_index)
+LEFT JOIN monitoring_locations s ON o.monitoring_location_id IS NOT DISTINCT FROM s.id"""
 
 PROPERTY_DRIFT_BY_RUN = f"""
 WITH totals AS (
