@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.codes import DISCHARGE
+from gaugeflow.functions.dates import month_start
 from gaugeflow.functions.evaluation import once
 from gaugeflow.functions.numbers import clamp, is_finite, sorted_median
 from gaugeflow.schemas import READING_KEY, SERIES_ID, SITE_ID
@@ -156,21 +157,34 @@ def dry_spells(points: DataFrame) -> DataFrame:
     )
 
 
-def dry_status(points: DataFrame) -> DataFrame:
-    """Each discharge series' last point, and the dry spell that ends with it, if any."""
-    backwards = f"OVER (PARTITION BY {SERIES_ID} ORDER BY day DESC)"
-    # A day belongs to the closing spell if there are as many zeros as days from it to the end.
-    in_spell = f"count_if(value = 0) {backwards} = datediff(max(day) {backwards}, day) + 1"
+def monthly_dry_status(points: DataFrame) -> DataFrame:
+    """The `dry_status` that each discharge series would have in each `month` taken alone."""
+    days = _discharge(points).select(
+        SERIES_ID,
+        month_start("day").alias("month"),
+        F.expr("day AS last_day"),
+        F.expr("value AS last_value"),
+        F.expr("int(value = 0) AS dry_days"),
+    )
+    return dry_status(days, "month")
+
+
+def dry_status(periods: DataFrame, *keys: str) -> DataFrame:
+    """Each series' last point and the dry spell that ends with it, from those of its periods."""
+    backwards = f"OVER (PARTITION BY {', '.join((SERIES_ID, *keys))} ORDER BY last_day DESC)"
+    # A period's own spell is part of the closing one if every day after the period is dry.
+    reaches_end = (
+        f"sum(dry_days) {backwards} - dry_days = datediff(max(last_day) {backwards}, last_day)"
+    )
     return (
-        _discharge(points)
-        .withColumn("in_spell", F.expr(in_spell))
-        .groupBy(SERIES_ID)
+        periods.withColumn("reaches_end", F.expr(reaches_end))
+        .groupBy(SERIES_ID, *keys)
         .agg(
-            F.expr("max(day) AS last_day"),
-            F.expr("max_by(value, day) AS last_value"),
-            F.expr("int(count_if(in_spell)) AS dry_days"),
-            F.expr("min(day) FILTER (WHERE in_spell) AS dry_since"),
+            F.expr("max(last_day) AS last_day"),
+            F.expr("max_by(last_value, last_day) AS last_value"),
+            F.expr("int(sum(dry_days) FILTER (WHERE reaches_end)) AS dry_days"),
         )
+        .withColumn("dry_since", F.expr("if(dry_days > 0, last_day - (dry_days - 1), NULL)"))
     )
 
 

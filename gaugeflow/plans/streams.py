@@ -21,8 +21,10 @@ def stream_ingest_responses(
 ) -> DataFrame:
     """Keep each downloaded record once, although overlapping downloads deliver it many times."""
     folder = output_folder(spark, output_dir) / "live_records"
-    feed = responses.records_feed(stream_table(spark, data_dir, "daily_responses"), folder)
-    return feed.catch_up().select(*responses.RECORD_COLUMNS, "first_response_id", "deliveries")
+    arrivals = stream_table(spark, data_dir, "daily_responses")
+    responses.rejects_feed(arrivals, folder).catch_up()
+    records = responses.records_feed(arrivals, folder).catch_up()
+    return records.select(*responses.RECORD_COLUMNS, "first_response_id", "deliveries")
 
 
 def stream_clean_observations(

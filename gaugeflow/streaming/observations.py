@@ -15,9 +15,10 @@ from gaugeflow.operators.cleaning import (
 )
 from gaugeflow.operators.joins import pair_rows
 from gaugeflow.operators.revisions import reading_versions
-from gaugeflow.operators.series import dry_status
+from gaugeflow.operators.series import dry_status, monthly_dry_status
 from gaugeflow.operators.summary import measurement_totals, merge_totals, report_from_totals
 from gaugeflow.schemas import CLEANED_COLUMNS, LOOKUP_KEYS, READING_COLUMNS, SERIES_ID, SITE_ID
+from gaugeflow.sources.folders import Scratch
 from gaugeflow.sources.readings_table import ReadingsTable
 from gaugeflow.sources.stored import StoredTable
 from gaugeflow.streaming.feed import Feed, cached
@@ -82,20 +83,24 @@ def readings_feed(raw: DataFrame, folder: str) -> Feed:
 def dry_status_feed(raw: DataFrame, folder: str) -> Feed:
     """Keep each discharge series' dry status.
 
-    A late reading can join two spells and a revision can split one, so the status of every series
-    in a batch is worked out anew from its current readings.
+    A late reading can join two spells and a revision can split one. So every series has a status
+    for each month. A batch renews those of the months that it touches, and the monthly ones are
+    folded into one, without reading any other month's readings.
     """
     readings = ReadingsTable(raw.sparkSession, f"{folder}/readings")
+    monthly = StoredTable(raw.sparkSession, f"{folder}/monthly_status", month_label("month"))
     status = StoredTable(raw.sparkSession, f"{folder}/status")
 
     def update(versions: DataFrame, batch_no: int) -> None:
         readings.upsert(versions)
-        points = readings.read().where(is_finite("value"))
+        months = readings.parts_changed_since(monthly.progress)
+        points = readings.read(months).where(is_finite("value"))
+        monthly.replace(monthly_dry_status(points), months, readings.version)
         if not status.exists():
-            status.replace(dry_status(points), progress=batch_no)
+            status.replace(dry_status(monthly.read()), progress=batch_no)
             return
         touched = versions.select(SERIES_ID).distinct()
-        renewed = dry_status(points.join(touched, SERIES_ID, "left_semi"))
+        renewed = dry_status(monthly.read().join(touched, SERIES_ID, "left_semi"))
         others = status.read().join(touched, SERIES_ID, "left_anti")
         status.replace(others.unionByName(renewed), progress=batch_no)
 
@@ -140,13 +145,15 @@ def pairs_feed(raw: DataFrame, folder: str) -> Feed:
     """
     records = StoredTable(raw.sparkSession, f"{folder}/records", month_label("time"))
     pairs = StoredTable(raw.sparkSession, f"{folder}/pairs")
+    scratch = Scratch(raw.sparkSession)
 
     def add(arrived: DataFrame, batch_no: int) -> None:
         if not records.has_reached(batch_no):
             fresh = _unseen(arrived, records)
             records.append(fresh.withColumn("batch_no", F.expr(f"{batch_no}L")), batch_no)
         nearby = records.read(records.parts_changed_since(records.version - 1))
-        pairs.append(_pairs_completed_by(nearby, batch_no), batch_no)
+        pairs.append(_pairs_completed_by(nearby, batch_no, scratch), batch_no)
+        scratch.clear()
 
     wanted = F.col("parameter_code").isin(codes.DISCHARGE, *codes.TEMPERATURES)
     means = raw.where(wanted).where(f"statistic_id = '{codes.DAILY_MEAN}'").dropna(subset=SITE_ID)
@@ -156,7 +163,7 @@ def pairs_feed(raw: DataFrame, folder: str) -> Feed:
     return Feed(candidates, add, pairs, f"{folder}/checkpoint")
 
 
-def _pairs_completed_by(records: DataFrame, batch_no: int) -> DataFrame:
+def _pairs_completed_by(records: DataFrame, batch_no: int, scratch: Scratch) -> DataFrame:
     """A new discharge pairs with every temperature, and an old one with the new temperatures."""
     is_discharge, is_new = f"parameter_code = '{codes.DISCHARGE}'", f"batch_no = {batch_no}"
     roles = f"if({is_discharge}, array({is_new}), if({is_new}, array(true, false), array(true)))"
@@ -172,7 +179,7 @@ def _pairs_completed_by(records: DataFrame, batch_no: int) -> DataFrame:
     temperatures = keyed.where(f"NOT {is_discharge}").selectExpr(
         *keys, "id AS temperature_id", "value AS temperature", "parameter_code AS temperature_code"
     )
-    return pair_rows(discharges, temperatures, keys, sizes).select(
+    return pair_rows(discharges, temperatures, keys, sizes, scratch.store).select(
         "discharge_id",
         "temperature_id",
         SITE_ID,

@@ -1,4 +1,4 @@
-"""A feed from a stream of raw HTTP responses."""
+"""Feeds from a stream of raw HTTP responses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.dates import month_label
 from gaugeflow.operators.cleaning import type_observations
 from gaugeflow.schemas import LOOKUP_KEYS, SERIES_ID
-from gaugeflow.session import run_together
 from gaugeflow.sources import geojson
 from gaugeflow.sources.stored import StoredTable
 from gaugeflow.streaming.feed import Feed, cached
@@ -17,45 +16,54 @@ RECORD_COLUMNS = ("id", SERIES_ID, *LOOKUP_KEYS, "time", "value", "last_modified
 def records_feed(responses: DataFrame, folder: str) -> Feed:
     """Keep each record once, as first delivered, and count its deliveries.
 
-    Unusable responses and features without an id go to tables of their own.
+    Both are held by id in the stream's state, so a batch looks up only its own ids. A record may
+    come again with another time, so the state also has the months that it was ever seen in, and
+    only those months of the table are rewritten.
     """
-    spark = responses.sparkSession
-    records = StoredTable(spark, f"{folder}/records", month_label("time"))
-    unusable = StoredTable(spark, f"{folder}/unusable_responses")
-    nameless = StoredTable(spark, f"{folder}/features_without_id")
+    records = StoredTable(responses.sparkSession, f"{folder}/records", month_label("time"))
+    parsed = geojson.parse_responses(responses, geojson.OBSERVATION)
+    features = geojson.observation_rows(parsed, "response_id").where("id IS NOT NULL")
+    delivery = F.struct("first_response_id", "feature_index", *RECORD_COLUMNS[1:])
+    tallies = (
+        type_observations(features)
+        .withColumnRenamed("response_id", "first_response_id")
+        .groupBy("id")
+        .agg(
+            F.min(delivery).alias("first"),
+            F.expr("count(*) AS deliveries"),
+            F.collect_set(month_label("time")).alias("months"),
+        )
+        .select("id", "first.*", "deliveries", "months")
+    )
 
-    def take_in(batch: DataFrame, batch_no: int) -> None:
-        def set_aside(table: StoredTable, rows: DataFrame) -> None:
-            if not table.has_reached(batch_no):
-                table.append(rows, batch_no)
+    def overwrite(changed: DataFrame, batch_no: int) -> None:
+        if not records.exists():
+            records.replace(changed.drop("months"), progress=batch_no)
+            return
+        with cached(changed):
+            months = [row[0] for row in changed.select(F.explode("months")).distinct().collect()]
+            unchanged = records.read(months).join(changed, "id", "left_anti")
+            records.replace(unchanged.unionByName(changed.drop("months")), months, batch_no)
 
-        with cached(geojson.parse_responses(batch, geojson.OBSERVATION)) as parsed:
-            features = geojson.observation_rows(parsed, "response_id")
-            run_together(
-                spark,
-                lambda: set_aside(unusable, geojson.unusable_responses(parsed)),
-                lambda: set_aside(nameless, features.where("id IS NULL")),
-            )
-            deliveries = type_observations(features.where("id IS NOT NULL")).selectExpr(
-                *RECORD_COLUMNS,
-                "response_id AS first_response_id",
-                "feature_index",
-                "1L AS deliveries",
-            )
-            _merge(records, deliveries, batch_no)
-
-    return Feed(responses, take_in, records, f"{folder}/checkpoint")
-
-
-def _merge(records: StoredTable, deliveries: DataFrame, batch_no: int) -> None:
-    months = None
-    if records.exists():
-        # A record may come again with another time, so its stored month is looked up by id.
-        known = records.read().join(deliveries.select("id").distinct(), "id", "left_semi")
-        months = records.parts_of(known)
-        deliveries = deliveries.unionByName(records.read(months))
-    first = F.min(F.struct("first_response_id", "feature_index", *RECORD_COLUMNS[1:]))
-    merged = deliveries.groupBy("id").agg(
-        first.alias("first"), F.expr("sum(deliveries) AS deliveries")
+    return Feed(tallies, overwrite, records, f"{folder}/records_checkpoint", "update")
+
+
+def rejects_feed(responses: DataFrame, folder: str) -> Feed:
+    """Set aside what `records_feed` cannot use: unusable responses, and features without an id."""
+    unusable = StoredTable(responses.sparkSession, f"{folder}/unusable_responses")
+    nameless = StoredTable(responses.sparkSession, f"{folder}/features_without_id")
+    rejects = (
+        geojson.parse_responses(responses, geojson.OBSERVATION)
+        .withColumn("nameless", F.expr("exists(features, f -> f.properties.id IS NULL)"))
+        .where("NOT usable OR nameless")
+        .drop("nameless")
     )
-    records.replace(merged.select("id", "first.*", "deliveries"), months, batch_no)
+
+    def set_aside(parsed: DataFrame, batch_no: int) -> None:
+        with cached(parsed):
+            if not unusable.has_reached(batch_no):
+                unusable.append(geojson.unusable_responses(parsed), batch_no)
+            features = geojson.observation_rows(parsed, "response_id")
+            nameless.append(features.where("id IS NULL"), batch_no)
+
+    return Feed(rejects, set_aside, nameless, f"{folder}/rejects_checkpoint")

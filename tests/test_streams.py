@@ -70,6 +70,35 @@ def test_late_and_revised_readings_correct_the_dry_status(spark, tmp_path):
     assert status_after(*recoded) == []
 
 
+def spoil_other_months(table, month: str) -> None:
+    """Deliberately corrupt the stored files of all other months, so that reading one would fail."""
+    others = [file for file in table.glob("*/part=*/*.parquet") if month not in file.parent.name]
+    assert len(others) >= 11
+    for file in others:
+        file.write_bytes(b"not parquet")
+
+
+def test_a_late_reading_mends_a_year_long_spell_without_reading_other_months(spark, tmp_path):
+    folder = data_folder(tmp_path, daily_values=series([1, *[0] * 99, None, *[0] * 265]))
+    streams.stream_dry_spell_status(spark, folder, str(tmp_path))
+    spoil_other_months(tmp_path / "live_dry_status/readings", "2024-04")
+    add_file(folder, "daily_values", [observation(time=day(100), value=0)])
+    status = streams.stream_dry_spell_status(spark, folder, str(tmp_path))
+    assert_rows(status.select("last_day", "dry_days", "dry_since"), [(day(365), 365, day(1))])
+
+
+def test_a_late_response_is_taken_in_without_reading_other_months(spark, tmp_path):
+    year = [observation(time=date(2024, month, 5), id=f"{month}") for month in range(1, 13)]
+    folder = data_folder(tmp_path, daily_responses=[response(collection(year))])
+    streams.stream_ingest_responses(spark, folder, str(tmp_path))
+    spoil_other_months(tmp_path / "live_records/records", "2024-04")
+    late = [year[3], observation(time="2024-04-06", id="new")]
+    add_file(folder, "daily_responses", [response(collection(late))])
+    streams.stream_ingest_responses(spark, folder, str(tmp_path))
+    april = StoredTable(spark, str(tmp_path / "live_records/records")).read(["2024-04"])
+    assert_rows(april.select("id", "deliveries"), [("4", 2), ("new", 1)])
+
+
 def test_bad_responses_and_nameless_features_are_set_aside(spark, tmp_path):
     body = collection([observation(id="a"), observation(id=None)])
     log = [response(body), response(body[:-3]), response(body, http_status=500)]
