@@ -1,6 +1,6 @@
 """Linear models, one per group, fitted by a single aggregation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,19 @@ _REDUNDANT = 1e-12
 
 
 def fit_least_squares(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, ridge: float = 0.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    ridge: float = 0.0,
+    derived_from: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per group: `fit_rows`, `intercept`, a `<feature>_weight` for each feature, and `rmse`.
 
     Tasks reduce their rows to means and covariances, so a group may be of any size. A constant or
     redundant feature gets the weight 0. Features and target must not be null. `ridge` times the
-    squared weights is added to the sum of squared errors, and then also counts in `rmse`.
+    squared weights is added to the sum of squared errors, and then also counts in `rmse`. A
+    feature that is `derived_from` another column is constant exactly if that column is.
     """
 
     def mean(term: str) -> str:
@@ -30,13 +36,14 @@ def fit_least_squares(
         return f"{mean(f'{x} * {y}')} - {mean(x)} * {mean(y)}" if ridge else f"covar_pop({x}, {y})"
 
     terms = [*features, target]
+    sources = [(derived_from or {}).get(name, name) for name in features]
     last = len(features)
     moments = rows.groupBy(*keys).agg(
         F.expr("count(*) AS fit_rows"),
         *(F.expr(f"{mean(term)} AS mean_{i}") for i, term in enumerate(terms)),
         *(
             F.expr(f"max({term}) - min({term}) > {CONSTANT_RANGE} AS varies_{i}")
-            for i, term in enumerate(features)
+            for i, term in enumerate(sources)
         ),
         *(
             F.expr(f"{covariance(terms[i], terms[j])} AS cov_{i}_{j}")

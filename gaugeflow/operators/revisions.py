@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.dates import month_start
+from gaugeflow.functions.dates import month_start, utc_clock
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.parsing import parse_clock_time
 from gaugeflow.operators.cleaning import having
@@ -43,8 +43,13 @@ def current_readings(typed: DataFrame, columns: Sequence[str] = READING_COLUMNS)
 
 
 def known_at(typed: DataFrame, instant: datetime) -> DataFrame:
-    """The versions that existed at an instant. One without a readable date has always existed."""
-    return typed.where(F.coalesce(F.col("last_modified") <= instant, F.lit(True)))
+    """The versions that existed at an instant.
+
+    None existed before its own time, taken as UTC. One without a readable `last_modified` counts
+    as known from then on.
+    """
+    modified_by_then = F.coalesce(F.col("last_modified") <= instant, F.lit(True))
+    return typed.where(modified_by_then & (F.col("time") <= utc_clock(F.lit(instant))))
 
 
 def series_points(typed: DataFrame, *columns: str) -> DataFrame:

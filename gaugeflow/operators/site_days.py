@@ -102,7 +102,8 @@ def temperature_fits(days: DataFrame, min_days: int = 120) -> DataFrame:
     terms = days.dropna(subset=["discharge", "temperature_c"]).withColumns(
         {"flow": F.log1p("discharge"), **season_terms("day")}
     )
-    fits = fit_least_squares(terms, [SITE_ID], ["sin", "cos", "flow"], "temperature_c")
+    features, sources = ["sin", "cos", "flow"], {"flow": "discharge"}
+    fits = fit_least_squares(terms, [SITE_ID], features, "temperature_c", derived_from=sources)
     return fits.where(f"fit_rows >= {min_days}").selectExpr(
         SITE_ID,
         "fit_rows AS fit_days",

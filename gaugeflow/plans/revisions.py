@@ -4,7 +4,7 @@ A merge starts its table from the stored observations only if `output_dir` has n
 that it builds on what it finds, and rewrites only the months that a download touches.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,15 @@ from gaugeflow.operators.requests import in_trailing_days
 from gaugeflow.plans.cleaning import typed_observations
 from gaugeflow.schemas import SERIES_ID, SITE_ID
 from gaugeflow.session import run_together
-from gaugeflow.settings import DEFAULT_AS_OF
 from gaugeflow.sources import geojson
 from gaugeflow.sources.folders import Folder, materialize, output_folder, write_table
 from gaugeflow.sources.readings_table import ReadingsTable
 from gaugeflow.sources.stored import StoredTable
 from gaugeflow.sources.tables import read_table
 
+# The instant that `readings_as_of` looks back to unless told otherwise.
+WATER_YEAR_START = datetime(2023, 10, 1, tzinfo=UTC)
+
 
 def current_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -40,7 +42,7 @@ def reading_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def readings_as_of(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = WATER_YEAR_START
 ) -> DataFrame:
     """The readings as they stood at a past instant, to reproduce what was published then."""
     known = revisions.known_at(typed_observations(spark, data_dir), as_of)

@@ -33,8 +33,8 @@ WINDOW age AS (PARTITION BY time_series_id, day ORDER BY last_modified NULLS FIR
 
 READINGS_AS_OF = f"""
 SELECT DISTINCT {_READING} FROM ({_versions(TYPED_OBSERVATIONS)})
-WHERE id IN (
-    SELECT id FROM ({READING_HISTORY}), (SELECT TIMESTAMPTZ '2024-09-30 00:00:00Z' AS instant)
+WHERE time <= TIMESTAMP '2023-10-01' AND id IN (
+    SELECT id FROM ({READING_HISTORY}), (SELECT TIMESTAMPTZ '2023-10-01 00:00:00Z' AS instant)
     WHERE (valid_from IS NULL OR valid_from <= instant) AND (is_current OR valid_to > instant))"""
 
 APPROVAL_REVISIONS = f"""
