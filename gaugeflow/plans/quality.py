@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import profiling, summary, validation
+from gaugeflow.operators import profiling, repairs, summary, validation
 from gaugeflow.operators.downloads import downloaded_observations
 from gaugeflow.operators.revisions import series_points
 from gaugeflow.plans.cleaning import clean_observations, measured_observations, typed_observations
 from gaugeflow.schemas import CLEANED_SCHEMA, LOOKUP_KEYS
 from gaugeflow.sources.csv_files import read_csv
-from gaugeflow.sources.folders import output_folder, write_table
+from gaugeflow.sources.folders import materialize, output_folder, write_table
 from gaugeflow.sources.tables import read_lookups, read_table
 
+_QUARANTINE_COLUMNS = ("id", *LOOKUP_KEYS, "time", "value", "last_modified", "reasons")
+
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the raw observations with their sites: columns, types and filled cells."""
@@ -76,9 +78,26 @@ def quarantine_bad_observations(
         "verdict", F.expr("if(reasons = '', 'accepted', 'quarantined')")
     )
     stored = write_table(screened, output_folder(spark, output_dir) / "screened", "verdict")
-    return stored.where("verdict = 'quarantined'").select(
-        "id", *LOOKUP_KEYS, "time", "value", "last_modified", "reasons"
-    )
+    return stored.where("verdict = 'quarantined'").select(*_QUARANTINE_COLUMNS)
+
+
+def repair_quarantined_observations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_format: str = "MM/DD/YYYY",
+) -> DataFrame:
+    """Mend the dates, site ids and codes of faulty observations, and release those that then pass.
+
+    One pass replaces `repaired/verdict=released`, which is ready for cleaning, and
+    `repaired/verdict=quarantined`. So the two add up to the quarantine, however often it is run.
+    """
+    lookups = read_lookups(spark, data_dir)
+    screened = validation.with_faults(read_table(spark, data_dir, "daily_values"), lookups)
+    repaired = repairs.repair(materialize(screened.where("reasons <> ''")), lookups, date_format)
+    judged = repaired.withColumn("verdict", F.expr("if(released, 'released', 'quarantined')"))
+    stored = write_table(judged, output_folder(spark, output_dir) / "repaired", "verdict")
+    return stored.select(*_QUARANTINE_COLUMNS, "remaining_reasons", "released")
 
 
 def out_of_range_values(

@@ -1,5 +1,7 @@
 """The results of the profiling and checking jobs, stated in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from gaugeflow.plans import cleaning_sql
 from gaugeflow.plans.cleaning_sql import clock_time, instant, number
 from gaugeflow.plans.ingest_sql import LOAD_DAILY_RESPONSES
@@ -94,22 +96,48 @@ FROM ({_CLEANED}) WHERE monitoring_location_name IS NOT NULL AND parameter_name
 GROUP BY monitoring_location_name, parameter_name
 HAVING site_ids > 1 OR parameter_codes > 1 OR statistics > 1 OR units > 1"""
 
+_FAULTS = f"""concat_ws(',',
+    if(value IS NULL, 'missing_value', NULL),
+    if(value IS NOT NULL AND {number("value")} IS NULL, 'bad_value', NULL),
+    if({clock_time("time")} IS NULL, 'bad_time', NULL),
+    if({instant("last_modified")} IS NULL, 'bad_modified', NULL),
+    if(monitoring_location_id IN (SELECT id FROM monitoring_locations), NULL, 'unknown_site'),
+    if(parameter_code IN (SELECT id FROM parameter_codes), NULL, 'unknown_parameter'),
+    if(statistic_id IN (SELECT id FROM statistic_codes), NULL, 'unknown_statistic'))"""
+
 QUARANTINE_BAD_OBSERVATIONS = f"""
 FROM (
     SELECT id, monitoring_location_id, parameter_code, statistic_id, time, value, last_modified,
-        concat_ws(',',
-            if(value IS NULL, 'missing_value', NULL),
-            if(value IS NOT NULL AND {number("value")} IS NULL, 'bad_value', NULL),
-            if({clock_time("time")} IS NULL, 'bad_time', NULL),
-            if({instant("last_modified")} IS NULL, 'bad_modified', NULL),
-            if(monitoring_location_id IN (SELECT id FROM monitoring_locations), NULL,
-                'unknown_site'),
-            if(parameter_code IN (SELECT id FROM parameter_codes), NULL, 'unknown_parameter'),
-            if(statistic_id IN (SELECT id FROM statistic_codes), NULL, 'unknown_statistic')
-        ) AS reasons
+        {_FAULTS} AS reasons
     FROM daily_values)
 WHERE reasons <> ''"""
 
+
+def _padded_code(column: str, lookup: str) -> str:
+    return f"""CASE WHEN reasons LIKE '%unknown_{lookup}%'
+        AND regexp_full_match({column}, '[0-9]{{1,4}}')
+        AND lpad({column}, 5, '0') IN (SELECT id FROM {lookup}_codes)
+        THEN lpad({column}, 5, '0') ELSE {column} END AS {column}"""
+
+
+def _loosely(column: str) -> str:
+    return f"translate(trim({column}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+REPAIR_QUARANTINED_OBSERVATIONS = rf"""
+SELECT *, nullif({_FAULTS}, '') AS remaining_reasons, {_FAULTS} = '' AS released
+FROM (
+    SELECT * REPLACE (
+        coalesce((
+            SELECT if(count(DISTINCT l.id) = 1, min(l.id), NULL) FROM monitoring_locations l
+            WHERE l.id <> '' AND {_loosely("l.id")} = {_loosely("q.monitoring_location_id")}
+        ), monitoring_location_id) AS monitoring_location_id,
+        {_padded_code("parameter_code", "parameter")},
+        {_padded_code("statistic_id", "statistic")},
+        coalesce(CASE WHEN regexp_full_match(time, '[ \t\r\n]*\d\d/\d\d/\d{{4}}[ \t\r\n]*')
+            THEN strftime(try_strptime(time, '%m/%d/%Y'), '%Y-%m-%d') END, time) AS time)
+    FROM ({QUARANTINE_BAD_OBSERVATIONS}) q)"""
+
 OUT_OF_RANGE_VALUES = f"""
 SELECT id, monitoring_location_id, parameter_code, time, value, finding, limit_value::DOUBLE
     AS limit_value
