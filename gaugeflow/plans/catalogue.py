@@ -15,6 +15,7 @@ from gaugeflow.plans import (
     ingest,
     learning,
     quality,
+    replay,
     reports,
     revisions,
     series,
@@ -27,6 +28,7 @@ Job = Callable[..., DataFrame]
 AREAS = (
     full_run,
     ingest,
+    replay,
     cleaning,
     reports,
     charts,

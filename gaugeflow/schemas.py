@@ -92,4 +92,12 @@ TABLE_SCHEMAS = {
         "request_id bigint, requested_at timestamp, state_name string, county_name string, "
         "requested_codes array<string>, window_days int"
     ),
+    "download_settings": (
+        "download_id bigint, run_at timestamp, sites_url string, parameter_codes_url string, "
+        "statistic_codes_url string, daily_url string, batch_size int, window_days int, "
+        "timeout_seconds int"
+    ),
+    "service_traffic": (
+        "exchange_id bigint, url string, elapsed_ms int, http_status int, body string"
+    ),
 }
