@@ -23,6 +23,8 @@ NOT_STATED = {
     "flow_regime_clusters",
     "learned_suspicious_readings",
     "next_day_discharge_forecast",
+    "replay_downloads",
+    "replay_site_lists",
     "sample_scatter_points",
     "temperature_discharge_fit",
 }
