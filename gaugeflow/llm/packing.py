@@ -3,31 +3,26 @@
 Only a document that is longer than a sequence is cut (Ding and others, "Fewer Truncations Improve
 Language Modeling", 2024). The pieces are dealt by hash into shards, which all get a like mix of
 lengths. Spark sorts each shard by falling length, and a task streams through it, putting every
-piece into the open sequence that it fills best. A shard wastes about one sequence at most more
-than packing everything together would.
+piece into the open sequence that it fills best. Each shard ends with a sequence that is
+partly empty, which is all that sharding costs as long as shards are large.
 """
 
-import re
-import string
-import struct
 from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.tasks import WordMemo, each_value, load_per_worker
+from gaugeflow.llm.encoder import ID_TYPE, TextEncoder, packed
+from gaugeflow.llm.tasks import bounded_runs, load_per_worker
 from gaugeflow.session import shuffle_partitions
 
-# Token ids are kept as binary values of little-endian unsigned 32-bit numbers.
-ID_BYTES = 4
-
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,!?;:]*)")
-_ROWS_PER_BATCH = 512
+_BYTES_AT_A_TIME = 8 << 20
 
 
 def pack_documents(
@@ -45,7 +40,7 @@ def pack_documents(
     `length`, `ids` (binary), `sequence_id` and `offset`. Every document ends with `end_id`, so a
     null or empty text is one piece of one token. Repeated rows and null ids are packed like any
     other, and an empty table gives an empty table. Pieces of equal length go in order of id, so
-    the result does not depend on how the input is partitioned.
+    the result does not depend on how the input is partitioned. Other columns play no part.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -79,10 +74,10 @@ def pack_documents(
     return ordered.mapInArrow(place, schema).withColumnRenamed("id", id_column)
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: `sequence_id`, its `ids`, and the `offsets` at which pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(pieces).selectExpr(
+    return placed.groupBy("sequence_id").agg(pieces).selectExpr(
         "sequence_id",
         "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
         "pieces.offset AS offsets",
@@ -136,50 +131,14 @@ class BestFitBins:
             node //= 2
 
 
-class TextEncoder:
-    """Gives the ids of the `tokenizers` library for UTF-8 texts, packed as bytes.
-
-    A vocabulary that ignores case and white space gives a word the same ids wherever it stands,
-    so each word is encoded once and remembered. A probe tells whether the vocabulary is of that
-    kind. Any other gets whole texts.
-    """
-
-    def __init__(self, content: bytes):
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._words = WordMemo(self._encode_word)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        marks = [*string.punctuation, *string.whitespace, *added]
-        probe = "".join(f" It's RIVERbank{mark} {mark}flows{mark * 2}\n" for mark in marks).encode()
-        by_word = self._encode_by_word(probe) == self._encode_whole(probe)
-        self.encode = self._encode_by_word if by_word else self._encode_whole
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return _packed([token.id for token in self._merge(word.decode())])
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return self._words[plain[1].lower()] + self._words[plain[2]]
-        return self._encode_whole(word)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, limit: int, end_id: int) -> DataFrame:
-    encoder = load_per_worker(texts.sparkSession, tokenizer_path, TextEncoder)
-    ending, step = _packed([end_id]), limit * ID_BYTES
+    encoder = load_per_worker(
+        texts.sparkSession, tokenizer_path, lambda file: TextEncoder(Tokenizer.from_buffer(file))
+    )
+    ending, step = packed([end_id]), limit * ID_TYPE.itemsize
 
     def pieces_of(rows: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = (encoder().encode(t) + ending for t in rows["text"].cast(pa.binary()).to_pylist())
+        encoded = (ids + ending for ids in encoder().encode(rows["text"]).to_pylist())
         pieces = [
             (row, start // step, ids[start : start + step])
             for row, ids in enumerate(encoded)
@@ -189,15 +148,16 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, limit: int, end_id:
         return pa.record_batch({"id": rows["id"].take(row), "piece": piece, "ids": ids})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_BATCH):
-                yield pieces_of(batch.slice(start, _ROWS_PER_BATCH))
+        for batch in filter(len, batches):
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for start, stop in bounded_runs(sizes, _BYTES_AT_A_TIME):
+                yield pieces_of(batch[start:stop])
 
     schema = StructType([texts.schema["id"]]).add("piece", "long").add("ids", "binary")
     return texts.mapInArrow(cut, schema).selectExpr(
         "id",
         "int(piece) AS piece",
         f"piece * {limit} AS start",
-        f"length(ids) DIV {ID_BYTES} AS length",
+        f"length(ids) DIV {ID_TYPE.itemsize} AS length",
         "ids",
     )

@@ -8,7 +8,8 @@ neither partitioning nor a repeated task can change a result.
 
 Texts are not normalised, and a character without a piece becomes its bytes, so that decoding
 restores any text exactly. A null text has null ids and an empty text has none. Rows with the same
-key and text get the same ids, null being a key like any other. An empty table stays empty.
+key and text get the same ids, null being a key like any other. An empty table stays empty. No
+text is cut, however long. An input column with the name of the new one is replaced.
 """
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gaugeflow.llm.tasks import each_value, load_per_worker, offsets_of, scramble
+from gaugeflow.llm.tasks import bounded_runs, each_value, load_per_worker, offsets_of, scramble
 
 # How pieces spell a space.
 _SPACE_MARK = "\u2581"
@@ -99,11 +100,12 @@ class Vocabulary:
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         texts = []
-        for start, stop in _bounded_runs(rows.value_lengths().fill_null(0).to_numpy()):
+        lengths = rows.value_lengths().fill_null(0).to_numpy()
+        for start, stop in bounded_runs(lengths, _BYTES_AT_A_TIME):
             some = rows[start:stop]
             ids = some.flatten().fill_null(-1).to_numpy()
             known = np.where((ids >= 0) & (ids < len(self.spellings)), ids, len(self.spellings))
-            offsets = offsets_of(some.value_lengths().fill_null(0).to_numpy())
+            offsets = offsets_of(lengths[start:stop])
             spelt = pa.ListArray.from_arrays(offsets, self._lookup.take(known), mask=some.is_null())
             texts += [
                 text and text.removeprefix(self.prefix).decode(errors="replace")
@@ -140,7 +142,7 @@ class PieceLattice:
         self._weight[list(ends)] = [weights[piece] for piece in ends.values()]
 
     def sample(self, texts: pa.BinaryArray, seeds: np.ndarray) -> pa.Array:
-        runs = _bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy())
+        runs = bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_A_TIME)
         return pa.concat_arrays([self._sample_rows(texts[a:b], seeds[a:b]) for a, b in runs])
 
     def _sample_rows(self, texts: pa.BinaryArray, seeds: np.ndarray) -> pa.ListArray:
@@ -156,7 +158,7 @@ class PieceLattice:
         counters = seeds[rows] + (starts - bounds[rows]).view(np.uint64)
 
         ending_at = np.full(len(data), -1, np.int32)
-        for a, b in _bounded_runs(lengths):
+        for a, b in bounded_runs(lengths, _BYTES_AT_A_TIME):
             order = a + np.argsort(-lengths[a:b], kind="stable")
             steps = self._filter_forward(data, starts[order], lengths[order])
             self._sample_backward(steps, starts[order], lengths[order], counters[order], ending_at)
@@ -211,9 +213,3 @@ def _spelling(model: SentencePieceProcessor, piece: int) -> bytes:
     if model.is_unknown(piece):
         return "\ufffd".encode()
     return b"" if model.is_control(piece) else name.replace(_SPACE_MARK, " ").encode()
-
-
-def _bounded_runs(sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of consecutive items whose sizes add up to little, unless one item alone is large."""
-    breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_A_TIME)) + 1
-    return list(zip([0, *breaks], [*breaks, len(sizes)]))

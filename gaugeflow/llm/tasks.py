@@ -46,31 +46,15 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """Ranges of consecutive items. The sizes of all but a range's first add up to under `limit`."""
+    breaks = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return list(zip([0, *breaks], [*breaks, len(sizes)]))
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Unrelated 64-bit values for different unsigned 64-bit numbers: one step of SplitMix64."""
     mixed = numbers + np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))
-
-
-class WordMemo(dict):
-    """Remembers a function's results for words, in bounded memory.
-
-    When it is full, the newest quarter is forgotten: frequent words turn up early, so they stay.
-    """
-
-    def __init__(self, compute: Callable, capacity: int = 680_000, longest_word: int = 48):
-        super().__init__()
-        self._compute = compute
-        self._capacity = capacity
-        self._longest_word = longest_word
-
-    def __missing__(self, word):
-        result = self._compute(word)
-        if len(word) <= self._longest_word:
-            if len(self) >= self._capacity:
-                for _ in range(self._capacity // 4):
-                    self.popitem()
-            self[word] = result
-        return result

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.tasks import WordMemo, each_value, load_per_worker
+from gaugeflow.llm.tasks import each_value, load_per_worker
+from gaugeflow.llm.words import WordMemo
 
 # No token reaches back over the space before a visible character, so texts can be cut there.
 _STRETCH = re.compile(r"(?s).[^ ]*+(?: (?!\S)[^ ]*+)*+")

@@ -2,29 +2,23 @@ import struct
 import zlib
 from collections import Counter
 from math import ceil
-from pathlib import Path
 
-import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gaugeflow.llm import queries
-from gaugeflow.llm.packing import BestFitBins, TextEncoder, assemble_sequences, pack_documents
+from gaugeflow.llm.packing import BestFitBins, assemble_sequences, pack_documents
 from gaugeflow.llm.tasks import tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 VOCABULARY = tokenizer_file(queries.WORD_BPE)
-CONTENTS = {n: Path(tokenizer_file(n)).read_bytes() for n in (queries.WORD_BPE, queries.BYTE_BPE)}
-LIBRARIES = {name: Tokenizer.from_buffer(content) for name, content in CONTENTS.items()}
-ENCODERS = {name: TextEncoder(content) for name, content in CONTENTS.items()}
+LIBRARY = Tokenizer.from_file(VOCABULARY)
 
-fragments = st.sampled_from([*" \n\x0b\xa0\x1c'.,!;Σİ́s1", "'LL", "The", "<|endoftext|>"])
 
-
-def library_ids(text: str | None, name: str = queries.WORD_BPE) -> list[int]:
-    return LIBRARIES[name].encode(text or "", add_special_tokens=False).ids
+def library_ids(text: str | None) -> list[int]:
+    return LIBRARY.encode(text or "", add_special_tokens=False).ids
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -49,13 +43,6 @@ def sequence_sizes(packed: list[tuple]) -> list[int]:
     return list(filled.values())
 
 
-@pytest.mark.parametrize("name", CONTENTS)
-@settings(max_examples=700, deadline=None)
-@given(text=st.lists(fragments | st.text(max_size=3)).map("".join))
-def test_any_text_gets_the_ids_of_the_library(name, text):
-    assert ENCODERS[name].encode(text.encode()) == as_bytes(library_ids(text, name))
-
-
 @given(st.data(), st.integers(1, 40))
 def test_the_tree_finds_the_bin_that_a_scan_would(data, capacity):
     bins, filled = BestFitBins(capacity), Counter()
