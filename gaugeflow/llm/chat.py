@@ -5,12 +5,14 @@ reserved ids. No token therefore spans two segments, and no text can forge a mar
 the ids nor in the rendered string. The mask comes from prefix sums of the segments' lengths.
 
 Turns go in order of `turn`, null last, and then by role and text. Null roles and texts are empty,
-repeated rows stay as turns of their own, and rows without a `conv_id` form one conversation. An
-empty table gives an empty table.
+repeated rows stay as turns of their own, and rows without a `conv_id` form one conversation. No
+text is cut, however long. An empty table gives an empty table, and other columns play no part,
+whatever their names.
 """
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,11 +28,20 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.tasks import each_value, load_per_worker, offsets_of
+from gaugeflow.llm.encoder import ID_TYPE, TextEncoder
+from gaugeflow.llm.tasks import load_per_worker, offsets_of
 from gaugeflow.operators.ordering import GroupOrder
 
 _ESCAPED = re.compile(r"(?s)\\(.)")
 _ROWS_PER_BATCH = 256
+_PART = ["conv_id", "part", "parts"]
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
+
+# Byte-level vocabularies spell the visible bytes as in Latin-1, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_AS_LATIN_1 = dict(enumerate(_HIDDEN_BYTES, start=256))
 
 
 @dataclass(frozen=True)
@@ -72,10 +83,10 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, one row for each part of a conversation.
 
-    The columns are `conv_id`, `part` (from 0), `input_ids`, `loss_mask` and the rendered `text`.
-    A conversation of over `part_turns` turns has several parts, which give the whole when put end
-    to end, so that no row and no task has to hold it all. `tokenizer_path` is a file of the
-    `tokenizers` library; with a byte-level vocabulary, `read_back` restores every turn exactly.
+    The columns are `conv_id`, `part` (from 0), the number of `parts`, `input_ids`, `loss_mask` and
+    the rendered `text`. A conversation of over `part_turns` turns has several parts, which give
+    the whole when put end to end, so that no row and no task has to hold it all. `tokenizer_path`
+    is a file of the `tokenizers` library; if it is byte-level, `read_back` restores every turn.
     """
     codec = load_per_worker(turns.sparkSession, tokenizer_path, partial(ChatCodec, template))
     filled = turns.select(
@@ -84,7 +95,9 @@ def format_conversations(
     parts = (
         GroupOrder(["conv_id"], ["turn IS NULL", "turn", "role", "text"])
         .apply(filled)
-        .groupBy("conv_id", F.expr(f"(position - 1) DIV {part_turns}").alias("part"))
+        .withColumn("part", F.expr(f"(position - 1) DIV {part_turns}"))
+        .withColumn("parts", F.expr(f"(group_size - 1) DIV {part_turns} + 1"))
+        .groupBy(*_PART)
         .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
     )
 
@@ -92,7 +105,7 @@ def format_conversations(
         return (row | codec().assemble(row["turns"], opens=row["part"] == 0) for row in rows)
 
     added = "input_ids array<int>, loss_mask array<boolean>, text string"
-    return _map_rows(parts, assemble, ["conv_id", "part"], added)
+    return _map_rows(parts, assemble, _PART, added)
 
 
 def read_back(
@@ -105,35 +118,27 @@ def read_back(
         return (row | codec().parse(row["input_ids"], row["loss_mask"]) for row in rows)
 
     added = "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
-    return _map_rows(formatted.drop("text"), parse, ["conv_id", "part"], added)
+    return _map_rows(formatted.drop("text"), parse, _PART, added)
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """One row per conversation of `read_back`, to audit a formatted data set against its source.
 
     `turns_sha256` covers role, line break, text and line break for each turn, and `loss_sha256`
-    all that is under the mask. A digest is sequential, so the parts are streamed through it.
+    all that is under the mask. A conversation of one part is digested where it lies. The parts of
+    a longer one are sorted and streamed through the digests, which are sequential by nature.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own_parts in groupby(rows, itemgetter("conv_id")):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for part in own_parts:
-                for turn in part["turns"]:
-                    of_turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
-                of_loss.update(part["loss_text"].encode())
-                totals["n_turns"] += len(part["turns"])
-                totals["loss_chars"] += len(part["loss_text"])
-                totals["formatted_chars"] += part["formatted_chars"]
-            yield dict(totals, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
-
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    added = (
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long"
-    )
-    return _map_rows(ordered, digest, ["conv_id"], added)
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (_digests([row]) if row["parts"] == 1 else row for row in rows)
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (_, digested), own in groupby(rows, itemgetter("conv_id", "turns_sha256")):
+            yield next(own) if digested else _digests(own)
+
+    settled = _map_rows(parts, digest_whole, ["conv_id", "part", "turns", "loss_text"], _DIGESTS)
+    ordered = settled.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(ordered, digest_rest, ["conv_id"], _DIGESTS)
 
 
 class ChatCodec:
@@ -142,10 +147,10 @@ class ChatCodec:
     def __init__(self, template: ChatTemplate, vocabulary: bytes):
         self._template = template
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         self._tokenizer.add_special_tokens(list(template.markers))
         self._tokenizer.encode_special_tokens = True
+        self._encoder = TextEncoder(self._tokenizer)
+        self._bytes = _token_bytes(self._tokenizer) if self._encoder.is_byte_level else None
         self.reserved = {marker: self._tokenizer.token_to_id(marker) for marker in template.markers}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         controls = [c for c in (*added, *template.other_controls) if len(c) > 1 and "\\" not in c]
@@ -168,18 +173,21 @@ class ChatCodec:
                 (template.turn_end, trained and template.train_turn_end),
             ]
         strings, under_mask = zip(*segments)
-        encoded = [self._encode(segment) for segment in strings]
+        # Escaped content never equals a marker, so the string alone tells which of them it is.
+        contents = pa.array([segment for segment in strings if segment not in self.reserved])
+        as_bytes = self._encoder.encode(contents).to_pylist()
+        content_ids = (np.frombuffer(ids, ID_TYPE) for ids in as_bytes)
+        encoded = [[self.reserved[s]] if s in self.reserved else next(content_ids) for s in strings]
         offsets = offsets_of([len(ids) for ids in encoded])
         rises = np.bincount(offsets[:-1], under_mask, offsets[-1] + 1)
         falls = np.bincount(offsets[1:], under_mask, offsets[-1] + 1)
         return {
-            "input_ids": np.concatenate(encoded),
+            "input_ids": np.concatenate(encoded, dtype=np.int32),
             "loss_mask": np.cumsum(rises - falls)[:-1] > 0,
             "text": "".join(strings),
         }
 
-    def parse(self, input_ids: list[int], loss_mask: list[bool]) -> dict:
-        ids = np.array(input_ids)
+    def parse(self, ids: np.ndarray, loss_mask: np.ndarray) -> dict:
         role_starts, text_starts, ends = (
             np.flatnonzero(ids == self.reserved[marker]) for marker in self._template.markers[1:]
         )
@@ -190,18 +198,14 @@ class ChatCodec:
         marker_chars = sum(len(m) * np.count_nonzero(ids == at) for m, at in self.reserved.items())
         return {
             "turns": [{"role": unescape(role), "text": unescape(text)} for role, text in contents],
-            "loss_text": unescape(self._decode(ids[np.array(loss_mask)])),
+            "loss_text": unescape(self._decode(ids[loss_mask])),
             "formatted_chars": marker_chars + sum(len(role) + len(text) for role, text in contents),
         }
 
-    def _encode(self, segment: str) -> np.ndarray:
-        """Escaped content never equals a marker, so the string alone tells which of them it is."""
-        if segment in self.reserved:
-            return np.array([self.reserved[segment]], np.int32)
-        return np.array(self._tokenizer.encode(segment, add_special_tokens=False).ids, np.int32)
-
     def _decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        if self._bytes is None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._bytes[ids].tolist()).decode(errors="replace")
 
 
 def unescape(content: str) -> str:
@@ -209,14 +213,45 @@ def unescape(content: str) -> str:
     return _ESCAPED.sub(r"\1", content)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    added, vocabulary = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
+    spelt = np.full(max(vocabulary.values()) + 1, b"", object)
+    for token, at in vocabulary.items():
+        spelt[at] = token.encode() if at in added else token.translate(_AS_LATIN_1).encode("latin1")
+    return spelt
+
+
+def _digests(parts: Iterable[dict]) -> dict:
+    of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), Counter()
+    for part in parts:
+        for turn in part["turns"]:
+            of_turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        of_loss.update(part["loss_text"].encode())
+        totals["n_turns"] += len(part["turns"])
+        totals["loss_chars"] += len(part["loss_text"])
+        totals["formatted_chars"] += part["formatted_chars"]
+    digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    return {"conv_id": part["conv_id"], **totals, **digests}
+
+
 def _map_rows(rows: DataFrame, convert, kept: list[str], added: str) -> DataFrame:
-    """Stream each task's rows through `convert` as dictionaries, by way of Arrow batches."""
-    schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL(added)])
+    """Stream each task's rows through `convert` as dictionaries, with ids and masks as arrays."""
+    schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
+    def cells(batch: pa.RecordBatch, name: str):
+        is_array = name in ("input_ids", "loss_mask")
+        return batch[name].to_numpy(zero_copy_only=False) if is_array else batch[name].to_pylist()
+
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_BATCH):
+                some, names = batch.slice(start, _ROWS_PER_BATCH), batch.column_names
+                yield from (dict(zip(names, row)) for row in zip(*(cells(some, n) for n in names)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converted = convert(row for batch in batches for row in each_value(batch))
-        for some in batched(converted, _ROWS_PER_BATCH):
+        for some in batched(convert(each_row(batches)), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return rows.mapInArrow(run, schema)
