@@ -137,7 +137,8 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self):
-        super().close()
+        """Drop a tag or comment that the page cuts off. The parser would pass it on as text."""
+        self.feed(" ")
         del self._stack[1:]
         self._end_line()
 

@@ -27,8 +27,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
     White space within a block becomes one space, and blocks are joined by an empty line. A null
     or empty page, or one without an article, gives the empty text. Broken markup is read as far
-    as it goes. Rows are independent, so repeated rows and empty tables stay so. `sigma` is the
-    width of the smoothing, in lines.
+    as it goes. Rows are independent, so repeated rows and empty tables stay so. Input columns
+    with the two new names are replaced. `sigma` is the width of the smoothing, in lines.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -83,6 +83,12 @@ def test_broken_markup_never_raises(parts):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize("cut_off", ["</arti", '<a href="/x', "<!-- no", "<a b=c "])
+def test_markup_that_is_cut_off_is_no_text(cut_off):
+    assert main_text(f"<p>Fish &amp chips &lt{cut_off * 50_000}") == "Fish & chips <"
+    assert main_text("<p>Fish &amp") == "Fish &"
+
+
 def test_smoothing_and_threshold():
     assert smoothed(np.full(2, 3.0), sigma=1) == pytest.approx([3, 3])
     assert smoothed(np.eye(13)[6], sigma=1)[5:8] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)
