@@ -8,6 +8,7 @@ import re
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
+from itertools import batched
 from operator import eq
 
 import numpy as np
@@ -19,11 +20,13 @@ _SENTENCE_MARKS = ".,;:!?'\"/¡¿…、。，；：！？،؟।"
 
 # The shape of an ordinary word or number: `A` is capitals, `a` other letters and `9` digits.
 _PLAIN_SHAPE = re.compile(rb"\.?(A?a|A|9)(\.(A?a|A|9))*\.?")
-_LETTER = re.compile(rb"[Aa]")
+_LETTER_OR_DIGIT = re.compile(rb"[Aa9]")
 
 # Shares are taken as if a little clean text were added, so that one odd word condemns no text.
 _EXTRA_WORDS, _EXTRA_CHARACTERS = 6, 30
 
+_NEARBY_WORDS = 8
+
 
 def _kind(character: str) -> str:
     category = unicodedata.category(character)
@@ -65,16 +68,20 @@ class TextProfile:
         words, size = Counter(sequence), len(sequence) + _EXTRA_WORDS
         repeats = [count - 1 for count in sorted(words.values())[-5:]]
         phrases = len(set(zip(sequence, sequence[1:], sequence[2:])))
+        distinct_nearby = sum(map(len, map(set, batched(sequence, _NEARBY_WORDS))))
+        stutters = bytes(map(eq, sequence, sequence[1:]))
         shaped = shapes.total() + _EXTRA_WORDS
         odd = sum(count for shape, count in shapes.items() if not _PLAIN_SHAPE.fullmatch(shape))
-        letterless = sum(count for shape, count in shapes.items() if not _LETTER.search(shape))
+        bare = sum(count for shape, count in shapes.items() if not _LETTER_OR_DIGIT.search(shape))
         signals = {
             "symbols": symbols / visible,
             "non_letters": (digits + marks + symbols) / visible,
             "capitals": capitals / (capitals + small + _EXTRA_CHARACTERS),
             "odd_words": odd / shaped,
-            "non_words": letterless / shaped,
-            "stutter": sum(map(eq, sequence, sequence[1:])) / size,
+            "bare_marks": bare / shaped,
+            "stutter": stutters.count(1) / size,
+            "long_stutter": 2 * stutters.count(b"\1\1") / size,
+            "nearby_repeats": (len(sequence) - distinct_nearby) / size,
             "repeated_phrases": (max(0, len(sequence) - 2) - phrases) / size,
             "top_word": max(repeats, default=0) / size,
             "top_five_words": sum(repeats) / size,
@@ -102,8 +109,10 @@ LABELLERS = (
     Labeller("non_letters", 0.10, 0.30),
     Labeller("capitals", 0.15, 0.40),
     Labeller("odd_words", 0.12, 0.30),
-    Labeller("non_words", 0.08, 0.30),
+    Labeller("bare_marks", 0.08, 0.25),
     Labeller("stutter", 0.05, 0.25),
+    Labeller("long_stutter", 0.03, 0.20),
+    Labeller("nearby_repeats", 0.15, 0.33),
     Labeller("repeated_phrases", 0.20, 0.60),
     Labeller("top_word", 0.15, 0.30),
     Labeller("top_five_words", 0.35, 0.60),
@@ -116,6 +125,9 @@ _PRIOR_ON_GOOD, _PRIOR_ON_JUNK, _PRIOR_DOCUMENTS = 0.99, 0.5, 10
 # only would be split into two anyway.
 _LEAST_ON_GOOD, _LEAST_ON_JUNK = 0.97, 0.15
 
+# However large the corpus, no labeller is trusted so far that it could outvote all the others.
+_MOST = 0.999
+
 _SETTLED = 1e-7
 
 
@@ -142,8 +154,8 @@ class LabelModel:
             as_good, as_junk = counts * good, counts * (1 - good)
             model = cls(
                 (as_good.sum() + 1) / (counts.sum() + 2),
-                _accuracies(votes, as_good, KEEP, _PRIOR_ON_GOOD).clip(_LEAST_ON_GOOD),
-                _accuracies(votes, as_junk, REJECT, _PRIOR_ON_JUNK).clip(_LEAST_ON_JUNK),
+                _accuracies(votes, as_good, KEEP, _PRIOR_ON_GOOD).clip(_LEAST_ON_GOOD, _MOST),
+                _accuracies(votes, as_junk, REJECT, _PRIOR_ON_JUNK).clip(_LEAST_ON_JUNK, _MOST),
             )
             earlier, good = good, model.posterior(votes)
             if np.abs(good - earlier).max(initial=0) < _SETTLED:

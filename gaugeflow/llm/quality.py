@@ -5,8 +5,9 @@ and expectation-maximisation estimates from these counts how accurate each label
 posterior labels then train a logistic scorer on hashed features, which judges every document.
 
 Copies of a text count once in training, so that no large group can sway the model, and they all
-get the same score. A null, empty or blank text scores 0. Ids play no part. An empty table gives
-an empty table.
+get the same score. Texts are read whole, however long. A null, empty or blank text scores 0, and a
+score equal to the threshold is kept. Ids and other columns play no part, whatever their names. An
+empty table gives an empty table.
 """
 
 from collections.abc import Sequence
