@@ -12,6 +12,9 @@ key and text get the same ids, null being a key like any other. An empty table s
 text is cut, however long. An input column with the name of the new one is replaced.
 """
 
+from array import array
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +33,9 @@ _BYTE_WEIGHT = 1e-30
 _DEAD, _ROOT = 0, 1
 _BYTES_AT_A_TIME = 1 << 18
 
+# A longer stretch, such as a run of one character, would keep arrays of one column going.
+_LONGEST_IN_STEP = 256
+
 
 def sample_pieces(
     docs: DataFrame,
@@ -134,6 +140,8 @@ class PieceLattice:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 2)
             ends[node] = piece
             self._joined[list(spelling[:-1]), list(spelling[1:])] = True
+        whole = {vocabulary.spellings[piece]: (piece, float(w)) for piece, w in weights.items()}
+        self._endings = {s[at:]: (0, 0.0) for s in whole for at in range(1, len(s))} | whole
         nodes = len(edges) + 2
         self._child = np.zeros(nodes << 8, np.min_scalar_type(nodes))
         self._child[list(edges)] = list(edges.values())
@@ -158,8 +166,12 @@ class PieceLattice:
         counters = seeds[rows] + (starts - bounds[rows]).view(np.uint64)
 
         ending_at = np.full(len(data), -1, np.int32)
-        for a, b in bounded_runs(lengths, _BYTES_AT_A_TIME):
-            order = a + np.argsort(-lengths[a:b], kind="stable")
+        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
+            own = slice(cuts[long], cuts[long + 1])
+            self._sample_alone(data[own].tobytes(), counters[long], ending_at[own])
+        short = np.flatnonzero(lengths <= _LONGEST_IN_STEP)
+        for a, b in bounded_runs(lengths[short], _BYTES_AT_A_TIME):
+            order = short[a:b][np.argsort(-lengths[short[a:b]], kind="stable")]
             steps = self._filter_forward(data, starts[order], lengths[order])
             self._sample_backward(steps, starts[order], lengths[order], counters[order], ending_at)
         places = np.flatnonzero(ending_at >= 0)
@@ -199,12 +211,42 @@ class PieceLattice:
             offset = len(steps)
             due = np.flatnonzero(reached[: nodes.shape[1]] == offset)
             if len(due):
-                draws = (scramble(counters[due] + np.uint64(offset)) >> np.uint64(11)) + 1
+                draws = _uniform(counters[due] + np.uint64(offset))
                 shares = cumulative.take(due, axis=1)
-                chosen = (shares < draws * 2.0**-53 * shares[-1]).sum(axis=0)
+                chosen = (shares < draws * shares[-1]).sum(axis=0)
                 ending_at[starts[due] + offset] = self._piece[nodes[chosen, due]]
                 reached[due] = offset - chosen - 1
 
+    def _sample_alone(self, stretch: bytes, counter: np.uint64, ending_at: np.ndarray) -> None:
+        """Both passes for one stretch, keeping only how much each byte makes the paths grow."""
+        growth = array("d")
+
+        def ending_with(last: int) -> tuple[list[int], list[float]]:
+            pieces, cumulative, before, total = [], [], 1.0, 0.0
+            for start in range(last, -1, -1):
+                if not (found := self._endings.get(stretch[start : last + 1])):
+                    break
+                if start < last:
+                    before /= growth[start]
+                total += before * found[1]
+                pieces.append(found[0])
+                cumulative.append(total)
+            return pieces, cumulative
+
+        for last in range(len(stretch)):
+            growth.append(ending_with(last)[1][-1])
+        draws = _uniform(counter + np.arange(len(stretch), dtype=np.uint64))
+        while last >= 0:
+            pieces, cumulative = ending_with(last)
+            chosen = bisect_left(cumulative, draws[last] * cumulative[-1])
+            ending_at[last] = pieces[chosen]
+            last -= chosen + 1
+
+
+def _uniform(counters: np.ndarray) -> np.ndarray:
+    """For each counter, a fixed random number above 0 and up to 1."""
+    return ((scramble(counters) >> np.uint64(11)) + 1) * 2.0**-53
+
 
 def _spelling(model: SentencePieceProcessor, piece: int) -> bytes:
     name = model.id_to_piece(piece)

@@ -50,6 +50,13 @@ def test_any_text_comes_back_here_and_in_the_library(texts):
     assert [LIBRARY.decode(row) for row in ids.to_pylist()] == texts
 
 
+def test_a_stretch_gets_the_same_pieces_alone_as_in_step_with_others(monkeypatch):
+    texts = [prose(1), "вода né 水位🌊", "=" * 200, " " * 200]
+    in_step = sample(texts)
+    monkeypatch.setattr("gaugeflow.llm.pieces._LONGEST_IN_STEP", 0)
+    assert sample(texts) == in_step
+
+
 def test_the_query_is_lossless(spark, medium_dir, sample_texts):
     found = by_id(queries.sampled_segmentations(spark, medium_dir), "ids", "n_pieces", "lossless")
     assert {doc_id: LIBRARY.decode(ids) for doc_id, (ids, _, _) in found.items()} == sample_texts
