@@ -6,7 +6,8 @@ broadcast, so their copies are settled where they lie. All other digests are shu
 
 Two texts are equal if they are identical once every run of ASCII white space has become one
 space. A null text is empty. Of equal texts the row with the smallest id stays, null ids counting
-as greatest; of repeated rows exactly one stays. An empty table gives an empty table.
+as greatest; of repeated rows exactly one stays. Texts are digested whole, however long. An empty
+table gives an empty table, and other columns play no part, whatever their names.
 """
 
 from collections import Counter

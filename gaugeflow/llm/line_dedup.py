@@ -11,7 +11,8 @@ whole segment with another, as it must if they are within the bound.
 
 Lines end at line feeds. Blank lines always stay, and a null or empty text stays as it is. Null
 ids count as greatest. Rows that agree in id and text are one document, and get the same result.
-An empty table gives an empty table.
+Lines are compared whole, however long. An empty table gives an empty table. Input columns named
+like the two counts are replaced, and all others are passed on.
 """
 
 from collections.abc import Iterator

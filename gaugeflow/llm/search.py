@@ -6,7 +6,8 @@ trees' best matches, so no step holds more than one shard and one block.
 
 A row takes no part if its id or its vector is null, or if a component is null or not finite. Of
 rows that share an id, the one with the least vector counts. Short vectors are padded with zeros.
-Ties go to the smaller id. An empty table, on either side, gives an empty result.
+Ties go to the smaller id. An empty table, on either side, gives an empty result. Other columns play
+no part, whatever their names.
 """
 
 from dataclasses import dataclass
