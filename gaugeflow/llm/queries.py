@@ -46,6 +46,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("match_id", "vec_id")
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every conversation's ids, loss mask and rendered text."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns, tokenizer_file(BYTE_BPE, tokenizer_dir))
+
+
 def audit_chat_format(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations, read them back from the ids, and give each one's counts and digests."""
     vocabulary = tokenizer_file(BYTE_BPE, tokenizer_dir)
