@@ -5,11 +5,14 @@ All but the last return some of their rows, with the columns unchanged. Null and
 the first stage, repeated rows in the second, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm.exact_dedup import drop_exact_duplicates
 from gaugeflow.llm.quality import drop_low_quality
 from gaugeflow.llm.queries import NEAR_DUPLICATES, packing_plan, read_corpus_table
+from gaugeflow.session import build_session
 from gaugeflow.sources.folders import materialize
 
 
@@ -47,3 +50,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the table `documents`")
+    parser.add_argument("output", help="a new folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
