@@ -1,20 +1,20 @@
 """Near-duplicate groups by SimHash, with a table of distances to pivots.
 
-By the triangle inequality, two fingerprints differ in at least as many bits as their distances to
-any third one differ. So each distinct fingerprint gets its distances to a few dozen reference
-fingerprints, a pair whose greatest difference exceeds the limit is discarded, and the survivors
-are verified bit by bit.
-
-Pivots judge pairs but cannot propose them short of trying all. Fingerprints therefore meet only
-in buckets where they agree on whole blocks of bits, which loses no pair: `d` differing bits spoil
-at most `d` blocks. A large bucket is cut into tiles, and a task reports only enough links to
-connect what it found, never all pairs.
-
-A null text is empty, and a text without words has the fingerprint zero, which links like any
-other. Null ids count as greatest. An empty table gives an empty table.
+Equal fingerprints are reduced to one. Pairs of the others are discarded by their distances to a
+few dozen reference fingerprints, and the survivors are verified; see `pivots`. Pivots judge pairs
+but cannot propose them short of trying all. Fingerprints therefore meet only in buckets where they
+agree on whole blocks of bits, which loses no pair: `d` differing bits spoil at most `d` blocks.
+
+A huge group of near copies fills huge buckets. Those are sorted and cut into tiles, and links
+within the tiles already connect nearly all of such a group. Only the strays, which this leaves
+outside a bucket's largest group, then meet its other tiles. So the result is exact, although most
+pairs of the group are never looked at.
+
+Texts are read whole, however long. A null text is empty, and a text without words has the
+fingerprint zero, which links like any other. Null ids count as greatest. An empty table gives an
+empty table, and other columns play no part, whatever their names.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
 
@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gaugeflow.llm.columns import document_key, first_rows, text_or_empty, unused_name
+from gaugeflow.llm.pivots import LINKS, PivotFilter
 from gaugeflow.llm.tasks import each_value
-from gaugeflow.operators.graph import connected_groups, smallest_reachable
+from gaugeflow.operators.graph import connected_groups
 from gaugeflow.operators.joins import join_on
+from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.session import shuffle_partitions
 from gaugeflow.sources.folders import materialize
 
 _BITS = 64
 _HASH_SEED = 42
-_PIVOTS_AT_A_TIME = 8
-_PAIRS_AT_A_TIME = 500_000
+_BUCKET = ("mask", "bits")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class SimHash:
         max_distance: The most bits in which two linked fingerprints differ.
         pivots: The number of reference fingerprints.
         bucket_rows: Keys get wide enough for unrelated fingerprints to fill buckets no further.
-        tile_rows: A larger bucket is cut into parts of about this size, which meet two by two.
+        tile_rows: A larger bucket is cut into tiles of this size.
     """
 
     shingle_words: int = 4
@@ -92,32 +93,30 @@ class SimHash:
 
         Words lie between ASCII white space, and only A to Z are put into lower case.
         """
+        size = self.shingle_words
 
         @F.arrow_udf("long")
         def fingerprints(texts: pa.Array) -> pa.Array:
-            return pa.array(map(self._fingerprint, each_value(texts)), pa.int64())
+            return pa.array((_fingerprint(text, size) for text in each_value(texts)), pa.int64())
 
         return fingerprints(text_or_empty(text_column).cast("binary"))
 
-    def links(self, distinct: DataFrame) -> DataFrame:
-        """Pairs of values of the column `fingerprint` that connect all those within the limit."""
-        distinct = distinct.select("fingerprint")
-        chosen = distinct.orderBy(F.xxhash64("fingerprint")).limit(self.pivots).collect()
-        pivots = np.array([row.fingerprint for row in chosen], np.int64).view(np.uint64)
+    def connect(self, distinct: DataFrame) -> DataFrame:
+        """To rows with distinct values of `fingerprint`, add the least that links lead to.
 
-        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._link_tiles(batch["members"], pivots)
-
-        return self._tiles(distinct).mapInArrow(link, "one long, other long")
-
-    def _fingerprint(self, text: bytes) -> int:
-        words = text.lower().split()
-        shingles = zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))
-        hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, _BITS)
-        majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-        return np.packbits(majority).view(np.int64).item()
+        The new column is `group_id`.
+        """
+        prints = distinct.select("fingerprint")
+        chosen = prints.orderBy(F.xxhash64("fingerprint")).take(self.pivots)
+        judge = PivotFilter(tuple(row.fingerprint for row in chosen), self.max_distance)
+        tiles = materialize(self._tiles(prints))
+        links = _spread(tiles, "tile").mapInArrow(judge.within, LINKS)
+        crowded = tiles.where("is_crowded")
+        if not crowded.isEmpty():
+            so_far = materialize(connected_groups(prints, "fingerprint", links))
+            meetings = join_on(crowded, self._strays(crowded, so_far), _BUCKET)
+            links = so_far.union(_spread(meetings, "tile", "lot").mapInArrow(judge.between, LINKS))
+        return connected_groups(distinct, "fingerprint", links)
 
     def _grouped_fingerprints(self, docs, id_column, text_column) -> tuple[DataFrame, DataFrame]:
         """Every document's fingerprint, and every fingerprint's first document and group."""
@@ -128,32 +127,37 @@ class SimHash:
             )
         )
         distinct = materialize(_first_documents(prints, "fingerprint"))
-        return prints, connected_groups(distinct, "fingerprint", self.links(distinct))
-
-    def _tiles(self, distinct: DataFrame) -> DataFrame:
-        """Bounded lists of `members`, such that any two near fingerprints share a list."""
-        masks = F.lit(self._block_masks(distinct.count()))
-        keys = ["mask", "bits"]
-        bucketed = distinct.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-            "bits", F.expr("fingerprint & mask")
-        )
-        parts = F.ceil(F.count("*") / self.tile_rows).alias("parts")
-        large = materialize(bucketed.groupBy(*keys).agg(parts).where("parts > 1"))
-        tiled = (
-            bucketed.join(large, keys, "left")
-            .fillna(1, ["parts"])
-            .selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS own")
-            .selectExpr("*", "explode(sequence(0L, parts - 1)) AS met")
-            .selectExpr("*", "least(own, met) AS low", "greatest(own, met) AS high")
+        return prints, self.connect(distinct)
+
+    def _tiles(self, prints: DataFrame) -> DataFrame:
+        """Each bucket of several fingerprints, as bounded lists of neighbouring `members`."""
+        masks = F.lit(self._block_masks(prints.count()))
+        bucketed = prints.withColumn("mask", F.explode(masks)).selectExpr(
+            "*", "fingerprint & mask AS bits"
         )
-        tile = [*keys, "low", "high"]
-        # A fixed task count, or tiles with few bytes and much work would be merged again.
         return (
-            tiled.repartition(shuffle_partitions(distinct.sparkSession), *tile)
-            .groupBy(*tile)
+            GroupOrder(_BUCKET, ["fingerprint"])
+            .apply(bucketed)
+            .where("group_size > 1")
+            .withColumn("tile", F.expr(f"(position - 1) DIV {self.tile_rows}"))
+            .groupBy(*_BUCKET, "tile", F.expr(f"group_size > {self.tile_rows} AS is_crowded"))
             .agg(F.collect_list("fingerprint").alias("members"))
-            .where("size(members) > 1")
-            .select("members")
+        )
+
+    def _strays(self, tiles: DataFrame, groups: DataFrame) -> DataFrame:
+        """The members outside each bucket's largest group, in lots of about a tile's size."""
+        members = tiles.select(*_BUCKET, F.explode("members").alias("fingerprint"))
+        members = materialize(members.join(groups, "fingerprint"))
+        sizes = members.groupBy(*_BUCKET, "group_id").count()
+        largest = sizes.groupBy(*_BUCKET).agg(
+            F.expr("max(struct(count, group_id)).group_id AS largest"),
+            F.expr(f"(sum(count) - max(count)) DIV {self.tile_rows} + 1 AS lots"),
+        )
+        return (
+            join_on(members, materialize(largest), _BUCKET)
+            .where("group_id <> largest")
+            .groupBy(*_BUCKET, F.expr("pmod(xxhash64(fingerprint), lots) AS lot"))
+            .agg(F.collect_list("fingerprint").alias("strays"))
         )
 
     def _block_masks(self, fingerprints: int) -> list[int]:
@@ -166,37 +170,19 @@ class SimHash:
         masks = [sum(chosen) for chosen in combinations(blocks, intact)]
         return np.array(masks, np.uint64).view(np.int64).tolist()
 
-    def _link_tiles(self, tiles: pa.ListArray, pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-        members = tiles.flatten().to_numpy().view(np.uint64)
-        distance_tables = [
-            np.bitwise_count(members[:, None] ^ pivots[at : at + _PIVOTS_AT_A_TIME]).view(np.int8)
-            for at in range(0, len(pivots), _PIVOTS_AT_A_TIME)
-        ]
-        for one, other in _places_that_meet(tiles.value_lengths().to_numpy()):
-            for table in distance_tables:
-                possible = np.abs(table[one] - table[other]).max(axis=1) <= self.max_distance
-                one, other = one[possible], other[possible]
-            near = np.bitwise_count(members[one] ^ members[other]) <= self.max_distance
-            if near.any():
-                yield _spanning_links(members[one[near]], members[other[near]])
-
-
-def _places_that_meet(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions that share a tile, a bounded number at a time; tiles of a size go together."""
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
-        one, other = np.triu_indices(size, 1)
-        alike, step = starts[sizes == size, None], max(1, _PAIRS_AT_A_TIME // len(one))
-        for at in range(0, len(alike), step):
-            yield (alike[at : at + step] + one).ravel(), (alike[at : at + step] + other).ravel()
-
-
-def _spanning_links(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    """Fewer links than fingerprints, which connect the same ones as all the pairs given."""
-    prints, numbers = np.unique(np.concatenate([one, other]).view(np.int64), return_inverse=True)
-    roots = smallest_reachable(len(prints), *np.split(numbers, 2))
-    moved = roots != np.arange(len(prints))
-    return pa.record_batch({"one": prints[moved], "other": prints[roots[moved]]})
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    words = text.lower().split()
+    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
+    bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, _BITS)
+    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+    return np.packbits(majority).view(np.int64).item()
+
+
+def _spread(lists: DataFrame, *keys: str) -> DataFrame:
+    """Over a fixed number of tasks, or lists with few bytes and much work would be merged again."""
+    return lists.repartition(shuffle_partitions(lists.sparkSession), *_BUCKET, *keys)
 
 
 def _first_documents(rows: DataFrame, key: str) -> DataFrame:

@@ -1,12 +1,13 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from gaugeflow.llm import queries
 from gaugeflow.llm.simhash import SimHash
-from gaugeflow.operators.graph import connected_groups
+from gaugeflow.operators import ordering
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -67,12 +68,23 @@ def test_chains_and_a_dense_cluster_lose_no_link(spark, finder):
     cluster = [flipped(chain[0], rng.randint(1, 4)) for _ in range(200)]
     prints = {value - 2**63 for value in chain + cluster}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long").coalesce(2)
-    grouped = connected_groups(table, "fingerprint", finder.links(table), links_per_task=400)
+    grouped = finder.connect(table)
     groups = brute_force_groups(prints, finder.max_distance)
     assert dict(rows_of(grouped)) == {value: min(group) for group in groups for value in group}
 
 
-def test_a_clique_gives_links_in_proportion_to_its_size(spark):
-    prints = [((1 << a) | (1 << b),) for a in range(63) for b in range(a)]
-    table = spark.createDataFrame(prints, "fingerprint long").coalesce(2)
-    assert len(prints) - 1 <= SimHash().links(table).count() < 25 * len(prints)
+def test_a_huge_group_is_connected_without_pairing_its_members(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 100)
+    strays, find_strays = [], SimHash._strays
+
+    def noted(*arguments):
+        strays.append(find_strays(*arguments))
+        return strays[-1]
+
+    monkeypatch.setattr(SimHash, "_strays", noted)
+    near_zero = [sum(1 << bit for bit in bits) for bits in combinations(range(45), 3)]
+    outsider = sum(1 << bit for bit in range(0, 63, 5))
+    table = spark.createDataFrame(list(zip([*near_zero, outsider])), "fingerprint long")
+    sizes = SimHash().connect(table.coalesce(2)).groupBy("group_id").count()
+    assert_rows(sizes, [(0b111, len(near_zero)), (outsider, 1)])
+    assert {tuple(row.strays) for row in strays[0].collect()} == {(outsider,)}
