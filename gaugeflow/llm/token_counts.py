@@ -5,25 +5,23 @@ lowest rank, which is merged, until no pair has a rank. The count is the symbols
 """
 
 import json
-import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gaugeflow.llm import words
 from gaugeflow.llm.columns import text_or_empty
 from gaugeflow.llm.tasks import each_value, load_per_worker
-from gaugeflow.llm.words import WordMemo
 
-# No token reaches back over the space before a visible character, so texts can be cut there.
-_STRETCH = re.compile(r"(?s).[^ ]*+(?: (?!\S)[^ ]*+)*+")
-_PLAIN_WORD = re.compile(r"( ?[A-Za-z]+)([.,!?]*)")
-
-# How byte-level vocabularies spell a space.
-_SPACE_SYMBOL = "\u0120"
+# A heap entry is one number: the pair's rank, and below it this many bits for its position.
+_POSITION_BITS = 32
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
@@ -32,6 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     `tokenizer_path` is a byte-level BPE file of the `tokenizers` library, and the counts are that
     library's: nothing is added at either end, and a special string in a text is one token. Null
     and empty texts count 0. Rows are independent, so repeated rows and empty tables stay so.
+    Input columns with the two new names are replaced, and all others are passed on.
     """
     counter = load_per_worker(docs.sparkSession, tokenizer_path, TokenCounter)
 
@@ -45,30 +44,48 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     )
 
 
-def count_after_merging(word: str, ranks: dict[tuple[str, str], int]) -> int:
-    """The symbols that remain of a word. Of pairs with equal rank, the leftmost merges first."""
-    size = len(word)
-    heap = [(rank, at) for at, rank in enumerate(map(ranks.get, pairwise(word))) if rank]
-    heapify(heap)
-    # The extra last symbol pairs with nothing, and closes the list at both ends.
-    symbols = [*word, None]
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    merges = 0
-    while heap:
-        rank, left = heappop(heap)
-        right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        following = after[left] = after[right]
-        before[following] = left
-        merges += 1
-        if rank := ranks.get((symbols[before[left]], merged)):
-            heappush(heap, (rank, before[left]))
-        if rank := ranks.get((merged, symbols[following])):
-            heappush(heap, (rank, left))
-    return size - merges
+class Merges:
+    """A vocabulary's merges, by rank. Symbols are numbered here only to be compared quickly."""
+
+    def __init__(self, alphabet: Iterable[str], pairs: Iterable[Sequence[str]]):
+        # Number 0 is no symbol, and pairs with nothing.
+        numbers = defaultdict(count(1).__next__)
+        self._letters = {letter: numbers[letter] for letter in alphabet}
+        numbered = [(numbers[left], numbers[right], numbers[left + right]) for left, right in pairs]
+        self._results = [0, *(merged for _, _, merged in numbered)]
+        self._ranks = [{} for _ in range(len(numbers) + 1)]
+        for rank, (left, right, _) in enumerate(numbered, start=1):
+            self._ranks[left][right] = rank
+
+    def symbols_left(self, word: str) -> int:
+        """The symbols that remain of a word. Of pairs with equal rank, the leftmost goes first."""
+        ranks, results, size = self._ranks, self._results, len(word)
+        # The extra last place closes the list at both ends.
+        symbols = [*map(self._letters.__getitem__, word), 0]
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        heap = [
+            rank << _POSITION_BITS | at
+            for at in range(size - 1)
+            if (rank := ranks[symbols[at]].get(symbols[at + 1]))
+        ]
+        heapify(heap)
+        merges = 0
+        while heap:
+            entry = heappop(heap)
+            rank, left = entry >> _POSITION_BITS, entry & _POSITION_MASK
+            right = after[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged = symbols[left] = results[rank]
+            symbols[right] = 0
+            following = after[left] = after[right]
+            before[following] = left
+            merges += 1
+            if rank := ranks[symbols[before[left]]].get(merged):
+                heappush(heap, rank << _POSITION_BITS | before[left])
+            if rank := ranks[merged].get(symbols[following]):
+                heappush(heap, rank << _POSITION_BITS | left)
+        return size - merges
 
 
 class TokenCounter:
@@ -76,39 +93,24 @@ class TokenCounter:
 
     def __init__(self, content: bytes):
         settings = json.loads(content)
-        _require_plain_byte_bpe(settings)
+        if not words.is_plain_byte_bpe(settings):
+            raise ValueError("Token counts need a plain byte-level BPE vocabulary")
         merges = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges, start=1)}
-        self._split = Tokenizer.from_buffer(content).pre_tokenizer.pre_tokenize_str
-        specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self._counts = WordMemo(self._count_stretch)
+        splitter = Tokenizer.from_buffer(content).pre_tokenizer
+        self._symbols_left = Merges(splitter.alphabet(), merges).symbols_left
+        self._split, self._spellings = splitter.pre_tokenize_str, words.letter_spellings(splitter)
+        self._special = words.any_of(token["content"] for token in settings["added_tokens"])
+        self._counts = words.WordMemo(self._count_stretch)
 
     def count(self, text: str) -> int:
         passages = self._special.split(text)
-        ordinary = (sum(map(self._counts.__getitem__, _STRETCH.findall(p))) for p in passages)
-        return len(passages) - 1 + sum(ordinary)
+        stretches = chain.from_iterable(map(words.STRETCH.findall, passages))
+        return len(passages) - 1 + sum(map(self._counts.__getitem__, stretches))
 
     def _count_stretch(self, stretch: str) -> int:
-        plain = _PLAIN_WORD.fullmatch(stretch)
-        if not plain:
-            return sum(count_after_merging(word, self._ranks) for word, _ in self._split(stretch))
-        if plain[2]:
-            return self._counts[plain[1]] + self._counts[plain[2]]
-        return count_after_merging(stretch.replace(" ", _SPACE_SYMBOL), self._ranks)
-
-
-def _require_plain_byte_bpe(settings: dict) -> None:
-    """Refuse a file with an option that would make the counts wrong."""
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    model_options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-    token_options = ("single_word", "lstrip", "rstrip")
-    if (
-        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or settings["normalizer"]
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(map(model.get, model_options))
-        or any(token[option] for token in settings["added_tokens"] for option in token_options)
-    ):
-        raise ValueError("Token counts need a plain byte-level BPE vocabulary")
+        stem = stretch.rstrip(words.MARKS)
+        if not words.PLAIN_WORD.fullmatch(stem):
+            return sum(self._symbols_left(word) for word, _ in self._split(stretch))
+        if len(stem) < len(stretch):
+            return self._counts[stem] + self._counts[stretch[len(stem) :]]
+        return self._symbols_left(stem.translate(self._spellings))
