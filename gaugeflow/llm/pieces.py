@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from gaugeflow.functions.evaluation import once
 from gaugeflow.llm.tasks import bounded_runs, each_value, load_per_worker, offsets_of, scramble
 
 # How pieces spell a space.
@@ -62,7 +63,8 @@ def sample_pieces(
         return lattice().sample(texts, seeds.to_numpy().view(np.uint64))
 
     text = F.col(text_column).cast("string").cast("binary")
-    return docs.withColumn("ids", sampled_ids(text, F.xxhash64(key_column, F.lit(seed))))
+    # Otherwise a later Python step, such as decoding, would draw the same sample over again.
+    return docs.withColumn("ids", once(sampled_ids(text, F.xxhash64(key_column, F.lit(seed)))))
 
 
 def decode_pieces(

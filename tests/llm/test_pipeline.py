@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gaugeflow.llm import queries
+from gaugeflow.llm.__main__ import main
 from gaugeflow.llm.line_dedup import drop_repeated_lines
 from gaugeflow.llm.pieces import sample_pieces
 from gaugeflow.llm.quality import classify_quality
@@ -71,3 +72,25 @@ def test_other_columns_and_repeated_rows_pass_through(spark, name):
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_saves_a_query(spark, small_dir, tmp_path):
+    main(["formatted_conversations", small_dir, str(tmp_path / "chats")])
+    saved = spark.read.parquet(str(tmp_path / "chats")).where("size(input_ids) = size(loss_mask)")
+    turns = queries.read_corpus_table(spark, small_dir, "conversations")
+    assert_rows(saved.select("conv_id"), rows_of(turns.select("conv_id").distinct()))
+
+
+@pytest.mark.parametrize(
+    "query, python_steps",
+    [
+        (queries.document_quality, 1),
+        (queries.page_texts, 1),
+        (queries.sampled_segmentations, 2),
+        (queries.token_counts, 1),
+    ],
+)
+def test_row_by_row_work_is_done_once_and_without_a_shuffle(spark, small_dir, query, python_steps):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+    assert plan.count("ArrowEvalPython") == python_steps and "pythonUDF1" not in plan
