@@ -6,6 +6,7 @@ lines as indented ones.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -59,7 +60,8 @@ class Context(NamedTuple):
     Attributes:
         tag: The innermost element.
         block: The innermost block element.
-        region: Names the container. An article is one region, and so are siblings of one class.
+        region: Numbers the container, the page being 0. An article is one region, and so are
+            siblings of one class.
         marking: Whether the author has put it into a main or an article element.
     """
 
@@ -81,13 +83,37 @@ class Line(NamedTuple):
     tags: int
     context: Context
 
+    @property
+    def is_link_list(self) -> bool:
+        in_prose = self.context.block == "p" and self.own_chars
+        return self.link_chars > self.own_chars and not in_prose
 
-def page_lines(html: str) -> list[Line]:
-    """The lines that have any text, in page order, with character references decoded."""
-    reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    reader.close()
-    return reader.lines
+
+class Page:
+    """The `lines` that have any text, in page order, and the `spans` of lines that regions hold."""
+
+    def __init__(self, html: str):
+        reader = _LineReader()
+        reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
+        reader.close()
+        self.lines = reader.lines
+        self._parents = {region: name[0] for name, region in reader.regions.items()}
+        self.spans: dict[int, range] = {}
+        for at, line in enumerate(self.lines):
+            self._extend(line.context.region, range(at, at + 1))
+        for region, parent in reversed(self._parents.items()):
+            if region in self.spans:
+                self._extend(parent, self.spans[region])
+
+    def outwards(self, region: int) -> Iterator[range]:
+        """The spans of a region and of those around it, short of the whole page."""
+        while region:
+            yield self.spans[region]
+            region = self._parents[region]
+
+    def _extend(self, region: int, added: range) -> None:
+        held = self.spans.get(region, added)
+        self.spans[region] = range(min(held.start, added.start), max(held.stop, added.stop))
 
 
 class _LineReader(HTMLParser):
@@ -96,7 +122,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._stack = [Context()]
         self._open = Counter()
-        self._regions: dict[tuple, int] = {}
+        self.regions: dict[tuple, int] = {}
         self._texts: list[str] = []
         self._context = Context()
         self._tags = self._link_chars = 0
@@ -159,7 +185,9 @@ class _LineReader(HTMLParser):
 
     def _context_within(self, tag: str, attributes: dict) -> Context:
         outer = self._stack[-1]
-        words = set() if tag in ("html", "body") or not attributes else _furniture_words(attributes)
+        if tag in ("html", "body"):
+            return outer._replace(tag=tag)
+        words = _furniture_words(attributes) if attributes else set()
         if tag in _FURNITURE:
             words.add(tag)
         if outer.marking == IN_ARTICLE:
@@ -171,8 +199,8 @@ class _LineReader(HTMLParser):
         region = outer.region
         if marking > outer.marking or marking == UNMARKED and tag in CONTAINERS:
             kind = marking == UNMARKED and (attributes.get("class") or tag == "section")
-            name = (outer.region, tag, kind) if kind else (len(self._regions),)
-            region = self._regions.setdefault(name, len(self._regions) + 1)
+            name = (outer.region, tag, kind) if kind else (outer.region, len(self.regions))
+            region = self.regions.setdefault(name, len(self.regions) + 1)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         is_block = tag in _BLOCKS
         # An inline advert is cut out of its line, but a "comment" in a code listing is content.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.html_lines import CONTAINERS, HEADINGS, IN_ARTICLE, IN_MAIN, Line, page_lines
+from gaugeflow.llm.html_lines import CONTAINERS, HEADINGS, IN_ARTICLE, IN_MAIN, Line, Page
 from gaugeflow.llm.tasks import each_value
 
 # A region with less dense text than this share of the best region's is a teaser or a notice.
@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
-    lines = page_lines(html)
+    page = Page(html)
+    lines = page.lines
     eligible = _eligible(lines)
     ratios = np.zeros(len(lines))
     ratios[eligible] = [lines[at].own_chars / max(1, lines[at].tags) for at in eligible]
@@ -52,8 +53,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale, one huge paragraph does not make all the others look sparse.
     density = smoothed(np.log1p(ratios), sigma)
     is_dense = density >= two_cluster_threshold(density)
-    content = _content([lines[at] for at in eligible], is_dense[eligible].tolist())
-    return "\n\n".join(line.text for line in content)
+    return "\n\n".join(line.text for line in _content(page, eligible, is_dense.tolist()))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -84,33 +84,63 @@ def _eligible(lines: list[Line]) -> list[int]:
     all_chars = sum(lines[at].own_chars for at in plain)
     for marking in (IN_ARTICLE, IN_MAIN):
         marked = [at for at in plain if lines[at].context.marking >= marking]
-        has_title = any(lines[at].context.block == "h1" and lines[at].own_chars for at in marked)
+        has_title = any(_is_title(lines[at]) for at in marked)
         if has_title or sum(lines[at].own_chars for at in marked) > _MINOR_SHARE * all_chars:
             return marked
     return plain
 
 
-def _content(lines: list[Line], is_dense: list[bool]) -> list[Line]:
+def _content(page: Page, eligible: list[int], is_dense: list[bool]) -> list[Line]:
     """The lines of the regions that hold the dense text, and what lies between them."""
-    dense_chars = Counter()
-    for line, dense in zip(lines, is_dense):
-        dense_chars[line.context.region] += dense * line.own_chars
+    lines, dense_chars = page.lines, Counter()
+    for at in eligible:
+        dense_chars[lines[at].context.region] += is_dense[at] * lines[at].own_chars
     least = max(1, _MINOR_SHARE * max(dense_chars.values()))
+    regions = [region for region, chars in dense_chars.most_common() if chars >= least]
+    if not regions:
+        return []
+    title = next((at for at in eligible if _is_title(lines[at])), None)
+    if title is not None:
+        regions = _nearest_to(page, lines[title].context.region, regions)
+    chosen, whole = set(regions), _widened(page, regions[0], title, is_dense)
 
-    def anchors_content(line: Line, dense: bool) -> bool:
-        structured = line.context.block not in CONTAINERS
-        is_prose = (dense or structured) and not _is_link_list(line)
-        return dense_chars[line.context.region] >= least and bool(line.context.marking or is_prose)
+    def anchors_content(at: int) -> bool:
+        context = lines[at].context
+        is_prose = (is_dense[at] or context.block not in CONTAINERS) and not lines[at].is_link_list
+        return at in whole or context.region in chosen and bool(context.marking or is_prose)
 
-    anchors = [at for at, pair in enumerate(zip(lines, is_dense)) if anchors_content(*pair)]
+    anchors = [place for place, at in enumerate(eligible) if anchors_content(at)]
     if not anchors:
         return []
     first = anchors[0]
-    while first and lines[first - 1].context.block in HEADINGS:
+    while first and lines[eligible[first - 1]].context.block in HEADINGS:
         first -= 1
-    span = lines[first : anchors[-1] + 1]
-    return [line for line in span if line.context.marking == IN_ARTICLE or not _is_link_list(line)]
-
-
-def _is_link_list(line: Line) -> bool:
-    return line.link_chars > line.own_chars and (line.context.block != "p" or not line.own_chars)
+    span = (lines[at] for at in eligible[first : anchors[-1] + 1])
+    return [line for line in span if line.context.marking == IN_ARTICLE or not line.is_link_list]
+
+
+def _nearest_to(page: Page, home: int, regions: list[int]) -> list[int]:
+    """The regions that share the smallest container with the title. Comments lie outside it."""
+    for around in page.outwards(home):
+        inside = [r for r in regions if page.spans[r][0] in around and page.spans[r][-1] in around]
+        if inside:
+            return inside
+    return regions
+
+
+def _widened(page: Page, region: int, title: int | None, is_dense: list[bool]) -> range:
+    """Lines that are all content: a region grows while it gains mostly dense ones and no menu."""
+    whole = range(0)
+    for around in page.outwards(region):
+        gained = [*range(around.start, whole.start), *range(whole.stop, around.stop)]
+        is_sparse = whole and 2 * sum(is_dense[at] for at in gained) < len(gained)
+        if is_sparse or any(page.lines[at].is_link_list for at in (gained if whole else around)):
+            break
+        whole = around
+        if title is not None and title in whole or page.lines[whole.start].context.marking:
+            break
+    return whole
+
+
+def _is_title(line: Line) -> bool:
+    return line.context.block == "h1" and line.own_chars > 0

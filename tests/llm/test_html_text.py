@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from gaugeflow.llm import queries
 from gaugeflow.llm.html_text import extract_main_text, main_text, smoothed, two_cluster_threshold
+from tests.builders import table_rows
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import prose
 
@@ -31,6 +32,11 @@ LAYOUTS = {
     "teasers": f"<div>{BODY}</div><div><article><h2>Next</h2><p>{OTHER}</p></article></div>",
     "wrapped": "<div>Hi</div>" + "".join(f"<div class='b'><p>{text}</p></div>" for text in BLOCKS),
     "bare": BODY,
+    "unnamed comments": f"<div><div>{BODY}</div><div><h3>Replies</h3>"
+    + "".join(f"<div class='x'><b>Reader</b><p>{prose(n, 90)}</p></div>" for n in range(6)),
+    "line breaks": f"<ul>{LINKS}</ul><div>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
+    "only divisions": f"<div><ul>{LINKS}</ul><div><div>{'</div><div>'.join(BLOCKS)}</div></div>"
+    f"<div>{OTHER}</div></div>",
 }
 
 
@@ -54,11 +60,20 @@ def test_references_white_space_and_unseen_elements():
     assert main_text(page) == "A&B <p> bold 🌊 link."
 
 
-def test_the_query_gives_each_sample_page_its_article(spark, medium_dir):
-    def article(page: str) -> str:
-        blocks = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(" ".join(html.unescape(b).split()) for b in blocks if b.strip())
+def article(page: str) -> str:
+    """The text of a sample page's article element."""
+    blocks = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", page)[1])
+    return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
+def test_ratios_alone_find_the_sample_articles_once_the_markup_tells_nothing(medium_dir):
+    pages = [row["html"] for row in table_rows(medium_dir, "pages")]
+    hints = re.compile(r'(?:article|nav|footer|div class="ad")>')
+    found = sum(main_text(hints.sub("div>", page)) == article(page) for page in pages)
+    assert found >= 0.99 * len(pages)
 
+
+def test_the_query_gives_each_sample_page_its_article(spark, medium_dir):
     pages = rows_of(queries.read_corpus_table(spark, medium_dir, "pages"))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_rows(queries.page_texts(spark, medium_dir), expected)
