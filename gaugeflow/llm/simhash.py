@@ -84,8 +84,10 @@ class SimHash:
         """Of each group, the row with the smallest id; exactly one even if that row repeats."""
         _, distinct = self._grouped_fingerprints(docs, id_column, text_column)
         key = unused_name(docs, "document")
-        keyed = first_rows(docs.withColumn(key, document_key(id_column, text_column)), key, key)
         winners = _first_documents(distinct, "group_id").select(F.col("document").alias(key))
+        # Of the very same type as the stored keys, or the join would shuffle the texts again.
+        own_key = document_key(id_column, text_column).cast(winners.schema[key].dataType)
+        keyed = first_rows(docs.withColumn(key, own_key), key, key)
         return keyed.join(winners, key, "left_semi").drop(key)
 
     def fingerprint(self, text_column: str) -> Column:

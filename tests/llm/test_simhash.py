@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from gaugeflow.llm import queries
 from gaugeflow.llm.simhash import SimHash
 from gaugeflow.operators import ordering
+from gaugeflow.session import session_settings
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -52,6 +53,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_rows(SimHash().drop_near_duplicates(docs), staying)
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(spark, small_dir):
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = SimHash().drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "finder",
     [SimHash(tile_rows=16), SimHash(bucket_rows=0.001, pivots=5), SimHash(max_distance=1)],
