@@ -22,7 +22,7 @@ from gaugeflow.llm.encoder import ID_TYPE, TextEncoder, packed
 from gaugeflow.llm.tasks import bounded_runs, load_per_worker
 from gaugeflow.session import shuffle_partitions
 
-_BYTES_AT_A_TIME = 8 << 20
+_BYTES_AT_A_TIME = 2 << 20
 
 
 def pack_documents(
