@@ -9,11 +9,12 @@ neither partitioning nor a repeated task can change a result.
 Texts are not normalised, and a character without a piece becomes its bytes, so that decoding
 restores any text exactly. A null text has null ids and an empty text has none. Rows with the same
 key and text get the same ids, null being a key like any other. An empty table stays empty. No
-text is cut, however long. An input column with the name of the new one is replaced.
+text is cut, however long. An input column with the name of a new one is replaced.
 """
 
 from array import array
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gaugeflow.functions.evaluation import once
+from gaugeflow.llm.columns import unused_name
 from gaugeflow.llm.tasks import bounded_runs, each_value, load_per_worker, offsets_of, scramble
 
 # How pieces spell a space.
@@ -45,12 +46,14 @@ def sample_pieces(
     seed: int = 0,
     key_column: str = "doc_id",
     text_column: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `ids`, one sampled segmentation of each whole text, without any shuffle.
 
     A piece's weight is its probability to the power of `alpha`: at 0 all segmentations are equally
     likely, and towards 1 those with few, common pieces prevail. Use another `seed` for each epoch.
-    `model_path` is a SentencePiece model with byte fallback.
+    `model_path` is a SentencePiece model with byte fallback. With `verify`, each sample is decoded
+    on the spot, and `lossless` tells whether that gave the text back.
     """
     if not 0 <= alpha <= 1:
         raise ValueError("alpha must be from 0 to 1")
@@ -58,13 +61,26 @@ def sample_pieces(
         docs.sparkSession, model_path, lambda model: PieceLattice(Vocabulary(model), alpha)
     )
 
-    @F.arrow_udf("array<int>")
-    def sampled_ids(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return lattice().sample(texts, seeds.to_numpy().view(np.uint64))
-
-    text = F.col(text_column).cast("string").cast("binary")
-    # Otherwise a later Python step, such as decoding, would draw the same sample over again.
-    return docs.withColumn("ids", once(sampled_ids(text, F.xxhash64(key_column, F.lit(seed)))))
+    @F.arrow_udf("ids array<int>, lossless boolean")
+    def sampled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """Ids outweigh their texts, so they are handed on in much smaller batches."""
+        for texts, seeds in batches:
+            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+            for start, stop in bounded_runs(sizes, _BYTES_AT_A_TIME):
+                some, own_seeds = texts[start:stop], seeds[start:stop].to_numpy().view(np.uint64)
+                ids = lattice().sample(some.cast(pa.binary()), own_seeds)
+                restored = lattice().vocabulary.decode(ids) if verify else some
+                both_null = pc.and_(restored.is_null(), some.is_null())
+                lossless = pc.coalesce(pc.equal(restored, some), both_null)
+                yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
+
+    drawn, added = unused_name(docs, "drawn"), ["ids", "lossless"] if verify else ["ids"]
+    text, row_seed = F.col(text_column).cast("string"), F.xxhash64(key_column, F.lit(seed))
+    return (
+        docs.withColumn(drawn, sampled(text, row_seed))
+        .withColumns({name: F.col(drawn)[name] for name in added})
+        .drop(drawn)
+    )
 
 
 def decode_pieces(
@@ -130,7 +146,7 @@ class PieceLattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, alpha: float):
-        self._prefix = vocabulary.prefix
+        self.vocabulary = vocabulary
         weights = dict.fromkeys(vocabulary.byte_ids, _BYTE_WEIGHT)
         weights.update(zip(vocabulary.piece_ids, np.exp(alpha * vocabulary.log_probabilities)))
         # A trie over the pieces' bytes. A piece of one byte takes the place of that byte's own id.
@@ -151,12 +167,8 @@ class PieceLattice:
         self._piece[list(ends)] = list(ends.values())
         self._weight[list(ends)] = [weights[piece] for piece in ends.values()]
 
-    def sample(self, texts: pa.BinaryArray, seeds: np.ndarray) -> pa.Array:
-        runs = bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_A_TIME)
-        return pa.concat_arrays([self._sample_rows(texts[a:b], seeds[a:b]) for a, b in runs])
-
-    def _sample_rows(self, texts: pa.BinaryArray, seeds: np.ndarray) -> pa.ListArray:
-        prefixed = [self._prefix + text if text else b"" for text in each_value(texts)]
+    def sample(self, texts: pa.BinaryArray, seeds: np.ndarray) -> pa.ListArray:
+        prefixed = [self.vocabulary.prefix + text if text else b"" for text in each_value(texts)]
         bounds = offsets_of([len(text) for text in prefixed])
         data = np.frombuffer(b"".join(prefixed), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)

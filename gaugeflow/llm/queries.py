@@ -8,7 +8,7 @@ from gaugeflow.llm.exact_dedup import exact_duplicates
 from gaugeflow.llm.html_text import extract_main_text
 from gaugeflow.llm.line_dedup import drop_repeated_lines
 from gaugeflow.llm.packing import pack_documents
-from gaugeflow.llm.pieces import decode_pieces, sample_pieces
+from gaugeflow.llm.pieces import sample_pieces
 from gaugeflow.llm.quality import classify_quality
 from gaugeflow.llm.search import VectorIndex, is_usable
 from gaugeflow.llm.simhash import SimHash
@@ -81,12 +81,9 @@ def sampled_segmentations(
 ) -> DataFrame:
     """Every document's sampled piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(SENTENCE_PIECES, tokenizer_dir)
-    sampled = sample_pieces(read_corpus_table(spark, data_dir, "documents"), model)
-    return decode_pieces(sampled, model).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(coalesce(array_size(ids), 0)) AS n_pieces",
-        "decoded <=> text AS lossless",
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return sample_pieces(docs, model, verify=True).selectExpr(
+        "doc_id", "ids", "bigint(coalesce(array_size(ids), 0)) AS n_pieces", "lossless"
     )
 
 

@@ -65,8 +65,9 @@ def test_the_query_is_lossless(spark, medium_dir, sample_texts):
 
 def test_odd_texts_come_back(spark):
     texts = [*ODD_TEXTS, prose(1, words=100_000)]
-    decoded = decode_pieces(sample_pieces(documents(spark, enumerate(texts)), MODEL), MODEL)
-    assert by_id(decoded, "decoded") == dict(enumerate(texts))
+    sampled = sample_pieces(documents(spark, enumerate(texts)), MODEL, verify=True)
+    found = by_id(decode_pieces(sampled, MODEL), "decoded", "lossless")
+    assert found == {number: (text, True) for number, text in enumerate(texts)}
 
 
 def test_a_sample_depends_on_key_and_seed_alone(spark):

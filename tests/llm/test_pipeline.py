@@ -15,7 +15,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, prose
 
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = "id key digest Winner place document stay lines label votes fingerprint a.b".split()
+CLASHING = "id key digest Winner place document _other_document_ stay lines drawn votes a.b".split()
 
 ADDING_COLUMNS = {
     "quality": classify_quality,
@@ -82,15 +82,15 @@ def test_the_command_line_saves_a_query(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query, python_steps",
+    "query",
     [
-        (queries.document_quality, 1),
-        (queries.page_texts, 1),
-        (queries.sampled_segmentations, 2),
-        (queries.token_counts, 1),
+        queries.document_quality,
+        queries.page_texts,
+        queries.sampled_segmentations,
+        queries.token_counts,
     ],
 )
-def test_row_by_row_work_is_done_once_and_without_a_shuffle(spark, small_dir, query, python_steps):
+def test_row_by_row_work_is_done_once_and_without_a_shuffle(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("ArrowEvalPython") == python_steps and "pythonUDF1" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "pythonUDF1" not in plan
