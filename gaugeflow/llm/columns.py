@@ -19,9 +19,8 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
+    """A name for a working column that clashes with none of the table's, even with a prefix."""
+    while any(name.lower().endswith(stem) for name in rows.columns):
         stem += "_"
     return stem
 

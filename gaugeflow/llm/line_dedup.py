@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.evaluation import once
 from gaugeflow.llm.columns import document_key, unused_name
 from gaugeflow.llm.tasks import each_value, scramble
+from gaugeflow.operators.joins import join_on
 from gaugeflow.sources.folders import materialize
 
 # Up to this many 64-bit hashes are broadcast to find documents again without shuffling texts.
@@ -73,8 +74,7 @@ def drop_repeated_lines(
     numbers = F.concat(F.coalesce(stay, F.array()), F.filter(blank, lambda n: n.isNotNull()))
     n_lines = F.when(F.col(text_column) != "", F.size(lines)).otherwise(0).cast("long")
     return (
-        docs.withColumn(document, key)
-        .join(staying, document, "left")
+        join_on(docs.withColumn(document, key), staying, [document], "left")
         .withColumn(lines, once(F.split(text_column, "\n")))
         .withColumn(stay, F.sort_array(numbers))
         .withColumns(
