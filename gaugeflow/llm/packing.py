@@ -3,8 +3,8 @@
 Only a document that is longer than a sequence is cut (Ding and others, "Fewer Truncations Improve
 Language Modeling", 2024). The pieces are dealt by hash into shards, which all get a like mix of
 lengths. Spark sorts each shard by falling length, and a task streams through it, putting every
-piece into the open sequence that it fills best. Each shard ends with a sequence that is
-partly empty, which is all that sharding costs as long as shards are large.
+piece into the open sequence that it fills best. Each shard ends with a sequence that is partly
+empty, which is all that sharding costs as long as shards are large.
 """
 
 from collections.abc import Iterator

@@ -35,6 +35,7 @@ from gaugeflow.sources.folders import materialize
 
 _BITS = 64
 _HASH_SEED = 42
+_HASHES_AT_A_TIME = 16_384
 _BUCKET = ("mask", "bits")
 
 
@@ -177,9 +178,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
     hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, _BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return np.packbits(majority).view(np.int64).item()
+    as_bytes = np.fromiter(hashes, np.uint64).view(np.uint8).reshape(-1, _BITS // 8)
+    ones = np.zeros(_BITS, np.uint32)
+    for at in range(0, len(as_bytes), _HASHES_AT_A_TIME):
+        ones += np.unpackbits(as_bytes[at : at + _HASHES_AT_A_TIME], axis=1).sum(0, np.uint32)
+    return np.packbits(ones > len(as_bytes) // 2).view(np.int64).item()
 
 
 def _spread(lists: DataFrame, *keys: str) -> DataFrame:
