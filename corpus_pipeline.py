@@ -13,7 +13,7 @@ from gaugeflow.llm.exact_dedup import drop_exact_duplicates
 from gaugeflow.llm.quality import drop_low_quality
 from gaugeflow.llm.queries import NEAR_DUPLICATES, packing_plan, read_corpus_table
 from gaugeflow.session import build_session
-from gaugeflow.sources.folders import materialize
+from gaugeflow.sources.folders import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +45,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    A stage's files are freed as soon as the next stage has written its own.
+    """
+    docs, scratch = read_corpus_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = scratch.replace(stage(spark, docs, sf_dir))
     return docs
 
 
