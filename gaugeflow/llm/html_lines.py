@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements, by the part that they play.
@@ -63,6 +64,7 @@ class Context(NamedTuple):
         region: Numbers the container, the page being 0. An article is one region, and so are
             siblings of one class.
         marking: Whether the author has put it into a main or an article element.
+        furniture: Numbers the innermost element that is declared to be no content; 0 if none is.
     """
 
     tag: str = ""
@@ -70,7 +72,7 @@ class Context(NamedTuple):
     region: int = 0
     marking: int = UNMARKED
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
     linked: bool = False
 
 
@@ -122,6 +124,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._stack = [Context()]
         self._open = Counter()
+        self._numbers = count(1)
         self.regions: dict[tuple, int] = {}
         self._texts: list[str] = []
         self._context = Context()
@@ -187,7 +190,9 @@ class _LineReader(HTMLParser):
         outer = self._stack[-1]
         if tag in ("html", "body"):
             return outer._replace(tag=tag)
-        words = _furniture_words(attributes) if attributes else set()
+        # A heading's id only repeats its words, which may be any.
+        names = attributes | {"id": None} if tag in HEADINGS else attributes
+        words = _furniture_words(names) if attributes else set()
         if tag in _FURNITURE:
             words.add(tag)
         if outer.marking == IN_ARTICLE:
@@ -205,13 +210,14 @@ class _LineReader(HTMLParser):
         is_block = tag in _BLOCKS
         # An inline advert is cut out of its line, but a "comment" in a code listing is content.
         inline_furniture = words and not is_block and not (self._open["code"] or self._open["pre"])
+        furniture = next(self._numbers) if words and is_block else outer.furniture
         return Context(
             tag=tag,
             block=tag if is_block or tag in _UNSEEN else outer.block,
             region=region,
             marking=marking,
             unseen=bool(outer.unseen or tag in _UNSEEN or hidden or inline_furniture),
-            furniture=bool(outer.furniture or words and is_block) and not is_main,
+            furniture=0 if is_main else furniture,
             linked="href" in attributes if tag == "a" else outer.linked,
         )
 

@@ -80,7 +80,8 @@ def two_cluster_threshold(values: np.ndarray) -> float:
 
 def _eligible(lines: list[Line]) -> list[int]:
     """The lines that may be content. A marked article excludes the rest, unless it is a teaser."""
-    plain = [at for at, line in enumerate(lines) if not line.context.furniture]
+    wrapper = _wrapper(lines)
+    plain = [at for at, line in enumerate(lines) if line.context.furniture in (0, wrapper)]
     all_chars = sum(lines[at].own_chars for at in plain)
     for marking in (IN_ARTICLE, IN_MAIN):
         marked = [at for at in plain if lines[at].context.marking >= marking]
@@ -90,6 +91,14 @@ def _eligible(lines: list[Line]) -> list[int]:
     return plain
 
 
+def _wrapper(lines: list[Line]) -> int:
+    """An element, such as a form, that is declared no content but has the title and most text."""
+    titled = min((line.context.furniture for line in lines if _is_title(line)), default=0)
+    held = [line.own_chars for line in lines if line.context.furniture == titled and line.own_chars]
+    has_most = len(held) > 2 and 2 * sum(held) > sum(line.own_chars for line in lines)
+    return titled if has_most else 0
+
+
 def _content(page: Page, eligible: list[int], is_dense: list[bool]) -> list[Line]:
     """The lines of the regions that hold the dense text, and what lies between them."""
     lines, dense_chars = page.lines, Counter()

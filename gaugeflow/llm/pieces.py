@@ -88,7 +88,8 @@ def decode_pieces(
 ) -> DataFrame:
     """Add the text that the ids spell.
 
-    Control ids spell nothing. Null ids, unknown ids and bytes that are no UTF-8 give U+FFFD.
+    A null list gives null, and control ids spell nothing. A null or unknown id in a list gives
+    U+FFFD, as do bytes that are no UTF-8.
     """
     vocabulary = load_per_worker(rows.sparkSession, model_path, Vocabulary)
 

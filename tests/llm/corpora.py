@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "It's   THEIR'S, isn't it?!  \n\n  3.14 ",
-    "naïve café ΟΔΟΣ İstanbul    \x85\x1c end",
-    "水位が上がった。🌊🌊 \U000e0100 � \x00",
+    "naïve cafe\u0301 ΟΔΟΣ İstanbul \u00a0\u2003 \x85\x1c end",
+    "水位が上がった。🌊🌊 \U000e0100 \ufffd \x00",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><s></s> ▁marked▁",
     "x" * 5_000,
     "long words " * 20_000,

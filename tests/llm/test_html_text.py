@@ -32,6 +32,7 @@ LAYOUTS = {
     "teasers": f"<div>{BODY}</div><div><article><h2>Next</h2><p>{OTHER}</p></article></div>",
     "wrapped": "<div>Hi</div>" + "".join(f"<div class='b'><p>{text}</p></div>" for text in BLOCKS),
     "bare": BODY,
+    "all in a form": f"<form><nav>{OTHER}</nav>{BODY.replace('<h1', '<h1 id=ad-river')}</form>",
     "unnamed comments": f"<div><div>{BODY}</div><div><h3>Replies</h3>"
     + "".join(f"<div class='x'><b>Reader</b><p>{prose(n, 90)}</p></div>" for n in range(6)),
     "line breaks": f"<ul>{LINKS}</ul><div>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",

@@ -80,4 +80,4 @@ def test_a_sample_depends_on_key_and_seed_alone(spark):
 
 def test_ids_that_spell_no_text_are_defined():
     rows = pa.array([[1, 2], [None, -5, 10**6], [VOCABULARY.byte_ids[0xFF]]], pa.list_(pa.int32()))
-    assert VOCABULARY.decode(rows).to_pylist() == ["", "�" * 3, "�"]
+    assert VOCABULARY.decode(rows).to_pylist() == ["", "\ufffd" * 3, "\ufffd"]
