@@ -194,7 +194,7 @@ def flatten_properties(
 
     All their properties are also saved one to a row, as `site_properties`.
     """
-    leaves = materialize(_site_leaves(spark, data_dir))
+    leaves = _site_leaves(spark, data_dir)
     path = output_folder(spark, output_dir) / "site_properties"
     write_table(properties.property_leaves(leaves), path)
     return properties.property_columns(leaves, paths)
@@ -214,7 +214,7 @@ def join_delivered_properties(
     none appears once, without a property.
     """
     responses = read_table(spark, data_dir, "daily_responses")
-    delivered = materialize(properties.delivered_observations(responses))
+    delivered = properties.delivered_observations(responses)
     listings = read_table(spark, data_dir, "monitoring_locations")
     path = output_folder(spark, output_dir) / "joined_properties"
     joined = join_sites(delivered, listings, "list_position")

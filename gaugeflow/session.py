@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# JSON allows a member to be named twice. The last one counts, as it does in `from_json`.
+REPEATED_JSON_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Defaults for the session that the jobs run in.
 TUNING = {
     # Gauge data compresses about twentyfold, so even a small file is worth several tasks.
@@ -15,8 +18,7 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Split a hot key's join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a member to be named twice. The last one counts, as it does in `from_json`.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    **REPEATED_JSON_NAMES,
 }
 
 # Settings that cannot be changed once a session runs.

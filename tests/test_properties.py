@@ -27,6 +27,13 @@ def test_numbers_in_text_columns_keep_their_spelling(spark, tmp_path):
     assert_rows(ingest.load_site_responses(spark, folder).select("feature_id", "id"), expected)
 
 
+def test_the_last_of_two_equal_names_counts_in_any_session(spark, tmp_path):
+    log = [response('{"features": [{"properties": {"x": "first", "x": "last"}}]}')]
+    folder, untuned = data_folder(tmp_path, site_responses=log), spark.newSession()
+    leaves = ingest.flatten_unknown_properties(untuned, folder)
+    assert_rows(leaves.select("property", "text_value"), [("x", "last")])
+
+
 def test_clashing_paths_get_columns_of_their_own(spark, tmp_path):
     feature = {"response_id": "mine", "Name": "A", "name": "b", "name_2": "c", "": "d", "e`": [1]}
     folder = sites_with(tmp_path, feature | {"x": {"y": 1}, "x.y": 2}, {})
