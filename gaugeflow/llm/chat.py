@@ -13,14 +13,15 @@ whatever their names.
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
+from functools import cached_property, partial
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,17 +29,21 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.encoder import ID_TYPE, TextEncoder
-from gaugeflow.llm.tasks import load_per_worker, offsets_of
+from gaugeflow.llm.encoder import ID_TYPE, TextEncoder, packed
+from gaugeflow.llm.tasks import each_value, load_per_worker, offsets_of
 from gaugeflow.operators.ordering import GroupOrder
 
 _ESCAPED = re.compile(r"(?s)\\(.)")
-_ROWS_PER_BATCH = 256
+_BYTES_AT_A_TIME = 2 << 20
+_DIGESTS_PER_BATCH = 4096
 _PART = ["conv_id", "part", "parts"]
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
+Columns = dict[str, pa.Array]
+
 # Byte-level vocabularies spell the visible bytes as in Latin-1, and the others from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
 _AS_LATIN_1 = dict(enumerate(_HIDDEN_BYTES, start=256))
@@ -101,11 +106,11 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
     )
 
-    def assemble(rows: Iterator[dict]) -> Iterator[dict]:
-        return (row | codec().assemble(row["turns"], opens=row["part"] == 0) for row in rows)
+    def assemble(rows: pa.RecordBatch) -> Columns:
+        return codec().assemble(rows["turns"].to_pylist(), opens=rows["part"].to_numpy() == 0)
 
     added = "input_ids array<int>, loss_mask array<boolean>, text string"
-    return _map_rows(parts, assemble, _PART, added)
+    return _map_parts(parts, assemble, added)
 
 
 def read_back(
@@ -114,11 +119,11 @@ def read_back(
     """For each part, from its ids and mask alone: `turns`, `loss_text` and `formatted_chars`."""
     codec = load_per_worker(formatted.sparkSession, tokenizer_path, partial(ChatCodec, template))
 
-    def parse(rows: Iterator[dict]) -> Iterator[dict]:
-        return (row | codec().parse(row["input_ids"], row["loss_mask"]) for row in rows)
+    def parse(rows: pa.RecordBatch) -> Columns:
+        return codec().parse(rows["input_ids"], rows["loss_mask"])
 
     added = "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
-    return _map_rows(formatted.drop("text"), parse, _PART, added)
+    return _map_parts(formatted.drop("text"), parse, added)
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
@@ -128,21 +133,33 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     all that is under the mask. A conversation of one part is digested where it lies. The parts of
     a longer one are sorted and streamed through the digests, which are sequential by nature.
     """
+    spoken = F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')")
+    measured = parts.withColumn("spoken", spoken).selectExpr(
+        *_PART,
+        "size(turns) AS n_turns",
+        "length(loss_text) AS loss_chars",
+        "formatted_chars",
+        "if(parts = 1, sha2(spoken, 256), NULL) AS turns_sha256",
+        "if(parts = 1, sha2(loss_text, 256), NULL) AS loss_sha256",
+        "if(parts > 1, spoken, NULL) AS spoken",
+        "if(parts > 1, loss_text, NULL) AS loss_text",
+    )
+    schema = _schema(parts.select("conv_id"), _DIGESTS)
+    arrow_schema = to_arrow_schema(schema)
 
-    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
-        return (_digests([row]) if row["parts"] == 1 else row for row in rows)
-
-    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
-        for (_, digested), own in groupby(rows, itemgetter("conv_id", "turns_sha256")):
-            yield next(own) if digested else _digests(own)
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(each_value, batches))
+        conversations = groupby(rows, itemgetter("conv_id", "parts"))
+        digested = (next(own) if count == 1 else _digests(own) for (_, count), own in conversations)
+        for some in batched(digested, _DIGESTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    settled = _map_rows(parts, digest_whole, ["conv_id", "part", "turns", "loss_text"], _DIGESTS)
-    ordered = settled.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(ordered, digest_rest, ["conv_id"], _DIGESTS)
+    ordered = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(digest, schema)
 
 
 class ChatCodec:
-    """Turns the turns of one part into ids, and back."""
+    """Turns a batch of parts into ids, and back."""
 
     def __init__(self, template: ChatTemplate, vocabulary: bytes):
         self._template = template
@@ -150,7 +167,6 @@ class ChatCodec:
         self._tokenizer.add_special_tokens(list(template.markers))
         self._tokenizer.encode_special_tokens = True
         self._encoder = TextEncoder(self._tokenizer)
-        self._bytes = _token_bytes(self._tokenizer) if self._encoder.is_byte_level else None
         self.reserved = {marker: self._tokenizer.token_to_id(marker) for marker in template.markers}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         controls = [c for c in (*added, *template.other_controls) if len(c) > 1 and "\\" not in c]
@@ -160,7 +176,47 @@ class ChatCodec:
     def escape(self, content: str) -> str:
         return self._needs_escape.sub(r"\g<0>\\", content)
 
-    def assemble(self, turns: Iterable[dict], opens: bool = True) -> dict:
+    def assemble(self, parts: Iterable[list[dict]], opens: Iterable[bool]) -> Columns:
+        """`input_ids`, `loss_mask` and `text`. `opens` tells which parts begin a conversation."""
+        segmented = list(map(self._segments, parts, opens))
+        strings, under_mask = zip(*chain.from_iterable(segmented))
+        # Escaped content never equals a marker, so the string alone tells which of them it is.
+        marker_ids = {marker: packed([at]) for marker, at in self.reserved.items()}
+        contents = pa.array([segment for segment in strings if segment not in marker_ids])
+        content_ids = iter(self._encoder.encode(contents).to_pylist())
+        encoded = [marker_ids.get(segment) or next(content_ids) for segment in strings]
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE).astype(np.int32)
+
+        offsets = offsets_of(list(map(len, encoded))) // ID_TYPE.itemsize
+        steps = np.zeros(len(ids) + 1, np.int8)
+        np.add.at(steps, offsets, np.diff([0, *under_mask, 0]))
+        bounds = offsets[offsets_of(list(map(len, segmented)))]
+        return {
+            "input_ids": pa.ListArray.from_arrays(bounds, ids),
+            "loss_mask": pa.ListArray.from_arrays(bounds, steps[:-1].cumsum(dtype=np.int8) > 0),
+            "text": pa.array(["".join(map(itemgetter(0), own)) for own in segmented]),
+        }
+
+    def parse(self, input_ids: pa.ListArray, loss_mask: pa.ListArray) -> Columns:
+        """`turns`, `loss_text` and `formatted_chars` of parts that `assemble` made."""
+        ids, bounds = input_ids.flatten().to_numpy(), offsets_of(input_ids.value_lengths())
+        role_starts, text_starts, ends = (
+            np.flatnonzero(ids == self.reserved[marker]) for marker in self._template.markers[1:]
+        )
+        cuts = np.column_stack([role_starts + 1, text_starts, text_starts + 1, ends]).ravel()
+        spans = self._decode(ids, cuts)
+        roles, texts = (pa.array(map(unescape, spans[first::4])) for first in (0, 2))
+        turns = pa.StructArray.from_arrays([roles, texts], ["role", "text"])
+        trained = np.flatnonzero(loss_mask.flatten())
+        losses = self._decode(ids[trained], np.searchsorted(trained, bounds))
+        return {
+            "turns": pa.ListArray.from_arrays(np.searchsorted(role_starts, bounds), turns),
+            "loss_text": pa.array(map(unescape, losses)),
+            "formatted_chars": pa.array(map(len, self._decode(ids, bounds))),
+        }
+
+    def _segments(self, turns: list[dict], opens: bool) -> list[tuple[str, bool]]:
+        """Markers and escaped contents in order, each with whether it lies under the mask."""
         template = self._template
         segments = [(template.begin, False)] if opens else []
         for turn in turns:
@@ -172,40 +228,19 @@ class ChatCodec:
                 (self.escape(turn["text"]), trained),
                 (template.turn_end, trained and template.train_turn_end),
             ]
-        strings, under_mask = zip(*segments)
-        # Escaped content never equals a marker, so the string alone tells which of them it is.
-        contents = pa.array([segment for segment in strings if segment not in self.reserved])
-        as_bytes = self._encoder.encode(contents).to_pylist()
-        content_ids = (np.frombuffer(ids, ID_TYPE) for ids in as_bytes)
-        encoded = [[self.reserved[s]] if s in self.reserved else next(content_ids) for s in strings]
-        offsets = offsets_of([len(ids) for ids in encoded])
-        rises = np.bincount(offsets[:-1], under_mask, offsets[-1] + 1)
-        falls = np.bincount(offsets[1:], under_mask, offsets[-1] + 1)
-        return {
-            "input_ids": np.concatenate(encoded, dtype=np.int32),
-            "loss_mask": np.cumsum(rises - falls)[:-1] > 0,
-            "text": "".join(strings),
-        }
+        return segments
 
-    def parse(self, ids: np.ndarray, loss_mask: np.ndarray) -> dict:
-        role_starts, text_starts, ends = (
-            np.flatnonzero(ids == self.reserved[marker]) for marker in self._template.markers[1:]
-        )
-        contents = [
-            (self._decode(ids[role + 1 : text]), self._decode(ids[text + 1 : end]))
-            for role, text, end in zip(role_starts, text_starts, ends, strict=True)
-        ]
-        marker_chars = sum(len(m) * np.count_nonzero(ids == at) for m, at in self.reserved.items())
-        return {
-            "turns": [{"role": unescape(role), "text": unescape(text)} for role, text in contents],
-            "loss_text": unescape(self._decode(ids[loss_mask])),
-            "formatted_chars": marker_chars + sum(len(role) + len(text) for role, text in contents),
-        }
+    def _decode(self, ids: np.ndarray, cuts: np.ndarray) -> list[str]:
+        """The text from each cut to the next."""
+        if not self._encoder.is_byte_level:
+            spans = pa.ListArray.from_arrays(cuts, ids).to_pylist()
+            return [self._tokenizer.decode(span, skip_special_tokens=False) for span in spans]
+        spelt = pc.binary_join(pa.ListArray.from_arrays(cuts, self._bytes.take(ids)), b"")
+        return [span.decode(errors="replace") for span in spelt.to_pylist()]
 
-    def _decode(self, ids: np.ndarray) -> str:
-        if self._bytes is None:
-            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return b"".join(self._bytes[ids].tolist()).decode(errors="replace")
+    @cached_property
+    def _bytes(self) -> pa.Array:
+        return pa.array(_token_bytes(self._tokenizer), pa.binary())
 
 
 def unescape(content: str) -> str:
@@ -225,33 +260,27 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 def _digests(parts: Iterable[dict]) -> dict:
     of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), Counter()
     for part in parts:
-        for turn in part["turns"]:
-            of_turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        of_turns.update(part["spoken"].encode())
         of_loss.update(part["loss_text"].encode())
-        totals["n_turns"] += len(part["turns"])
-        totals["loss_chars"] += len(part["loss_text"])
-        totals["formatted_chars"] += part["formatted_chars"]
+        totals.update({name: part[name] for name in _COUNTS})
     digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
     return {"conv_id": part["conv_id"], **totals, **digests}
 
 
-def _map_rows(rows: DataFrame, convert, kept: list[str], added: str) -> DataFrame:
-    """Stream each task's rows through `convert` as dictionaries, with ids and masks as arrays."""
-    schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+def _schema(kept: DataFrame, added: str) -> StructType:
+    return StructType([*kept.schema, *StructType.fromDDL(added)]).toNullable()
 
-    def cells(batch: pa.RecordBatch, name: str):
-        is_array = name in ("input_ids", "loss_mask")
-        return batch[name].to_numpy(zero_copy_only=False) if is_array else batch[name].to_pylist()
 
-    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_BATCH):
-                some, names = batch.slice(start, _ROWS_PER_BATCH), batch.column_names
-                yield from (dict(zip(names, row)) for row in zip(*(cells(some, n) for n in names)))
+def _map_parts(
+    parts: DataFrame, convert: Callable[[pa.RecordBatch], Columns], added: str
+) -> DataFrame:
+    """The parts' keys and the columns that `convert` makes, of a few megabytes at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(convert(each_row(batches)), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+        for batch in filter(len, batches):
+            step = max(1, len(batch) * _BYTES_AT_A_TIME // batch.nbytes)
+            for start in range(0, len(batch), step):
+                rows = batch.slice(start, step)
+                yield pa.record_batch({name: rows[name] for name in _PART} | convert(rows))
 
-    return rows.mapInArrow(run, schema)
+    return parts.mapInArrow(run, _schema(parts.select(*_PART), added))

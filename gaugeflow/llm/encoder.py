@@ -49,19 +49,17 @@ class TextEncoder:
         return pa.array(map(self._ask_library, texts.to_pylist()), pa.binary())
 
     def _by_stretch(self, texts: pa.Array) -> pa.Array:
-        def encode(text: str) -> bytes:
+        ids = self._joined(words.stretches(texts)).to_pylist()
+        for at, text in enumerate(texts.to_pylist()):
             if self._special.search(text):
-                return self._ask_library(text)
-            return b"".join(map(self._ids.__getitem__, words.STRETCH.findall(text)))
-
-        return pa.array(map(encode, texts.to_pylist()), pa.binary())
+                ids[at] = self._ask_library(text)
+        return pa.array(ids, pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._ids.__getitem__, distinct)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+        return self._joined(pc.ascii_split_whitespace(texts))
+
+    def _joined(self, split: pa.ListArray) -> pa.Array:
+        return pc.binary_join(words.look_up(split, self._ids, pa.binary()), b"")
 
     def _encode_word(self, word: str) -> bytes:
         """A plain word goes straight to the library's merges, which takes a third of the time."""

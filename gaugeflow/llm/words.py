@@ -4,8 +4,13 @@ import re
 import string
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import PreTokenizer
 
+from gaugeflow.llm.tasks import offsets_of
+
 # The letters of Latin-1, which composing never changes.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
@@ -18,6 +23,36 @@ PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 # cut into stretches there.
 STRETCH = re.compile(r"(?s).[^ ]*+(?: (?!\S)[^ ]*+)*+")
 
+# For each byte, whether some white space character begins with it in UTF-8.
+_BLANKS = filter(str.isspace, map(chr, range(1 << 16)))
+_MAY_OPEN_BLANK = np.isin(np.arange(256), [blank.encode()[0] for blank in _BLANKS])
+
+
+def stretches(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before the spaces that a visible character surely follows.
+
+    No byte-level token reaches back over such a space, so stretches can be tokenized apart.
+    """
+    content = b"".join(texts.cast(pa.binary()).to_pylist())
+    data, bounds = np.frombuffer(content, np.uint8), offsets_of(pc.binary_length(texts))
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = ~_MAY_OPEN_BLANK[data[spaces + 1]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    cut = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), cut)
+
+
+def look_up(split: pa.ListArray, memo: "WordMemo", kind: pa.DataType) -> pa.ListArray:
+    """Lists of words as lists of the memo's results. It is asked once for each distinct word."""
+    coded = split.values.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    results = pa.array(list(map(memo.__getitem__, distinct)), kind)
+    return pa.ListArray.from_arrays(split.offsets, results.take(coded.indices))
+
 
 def is_plain_byte_bpe(settings: dict) -> bool:
     """Whether a tokenizer's settings are those of byte-level BPE, without any further option."""

@@ -3,6 +3,7 @@
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,32 +21,39 @@ CONTROLS = [*TEMPLATE.markers, *TEMPLATE.other_controls, "<|endoftext|>"]
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 hostile = st.lists(st.sampled_from([*CONTROLS, *"\\<[/\n"]) | st.text(max_size=3)).map("".join)
+made_up_turn = st.fixed_dictionaries({"role": st.just("assistant") | hostile, "text": hostile})
+
+
+def assembled(turns: list[dict], codec: chat.ChatCodec = CODEC) -> dict:
+    columns = codec.assemble([turns], opens=[True])
+    return {name: column.to_numpy(zero_copy_only=False)[0] for name, column in columns.items()}
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.just("assistant") | hostile, hostile), min_size=1, max_size=4))
-def test_no_content_can_forge_a_marker_and_all_of_it_comes_back(pairs):
-    turns = [{"role": role, "text": text} for role, text in pairs]
-    made = CODEC.assemble(turns)
-    assert CODEC.parse(made["input_ids"], made["loss_mask"]) == {
-        "turns": turns,
-        "loss_text": "".join(text for role, text in pairs if role == "assistant"),
-        "formatted_chars": len(made["text"]),
-    }
-    assert [made["text"].count(control) for control in CONTROLS] == [1, *[len(turns)] * 3, 0, 0, 0]
+@given(st.lists(st.lists(made_up_turn, min_size=1, max_size=4), min_size=1, max_size=3))
+def test_no_content_can_forge_a_marker_and_all_of_it_comes_back(conversations):
+    made = CODEC.assemble(conversations, opens=[True] * len(conversations))
+    parsed = pa.table(CODEC.parse(made["input_ids"], made["loss_mask"])).to_pylist()
+    for turns, text, found in zip(conversations, made["text"].to_pylist(), parsed, strict=True):
+        assert found == {
+            "turns": turns,
+            "loss_text": "".join(turn["text"] for turn in turns if turn["role"] == "assistant"),
+            "formatted_chars": len(text),
+        }
+        assert [text.count(control) for control in CONTROLS] == [1, *[len(turns)] * 3, 0, 0, 0]
 
 
 def test_ids_and_mask_of_a_short_exchange():
     turns = [{"role": "user", "text": "Hello"}, {"role": "assistant", "text": "Hello world"}]
     begin, role, text, end = range(50257, 50261)
-    made = CODEC.assemble(turns)
+    made = assembled(turns)
     assert made["text"] == (
         "<s><|role|>user<|text|>Hello</s><|role|>assistant<|text|>Hello world</s>"
     )
     assert made["input_ids"][:7].tolist() == [begin, role, 7220, text, 15496, end, role]
     assert made["input_ids"][made["loss_mask"]].tolist() == [15496, 995]
     with_end = chat.ChatCodec(chat.ChatTemplate(train_turn_end=True), Path(VOCABULARY).read_bytes())
-    assert made["input_ids"][with_end.assemble(turns)["loss_mask"]].tolist() == [15496, 995, end]
+    assert made["input_ids"][assembled(turns, with_end)["loss_mask"]].tolist() == [15496, 995, end]
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
@@ -77,7 +85,7 @@ def test_a_huge_conversation_is_formatted_in_parts_that_add_up(spark, monkeypatc
     turns = spark.createDataFrame([(1, n, *turn.values()) for n, turn in enumerate(spoken)], SCHEMA)
     formatted = chat.format_conversations(turns, VOCABULARY, part_turns=32)
     parts = rows_of(formatted.orderBy("part").select("input_ids", "loss_mask"))
-    whole = CODEC.assemble(spoken)
+    whole = assembled(spoken)
     assert len(parts) == 10
     assert sum((ids for ids, _ in parts), []) == whole["input_ids"].tolist()
     assert sum((mask for _, mask in parts), []) == whole["loss_mask"].tolist()

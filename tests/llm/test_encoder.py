@@ -12,6 +12,7 @@ from gaugeflow.llm.tasks import tokenizer_file
 
 fragments = st.sampled_from(
     [*" \n\x0b\xa0\x1c'.,!#ÉÿßµªΣİ\u0301\u030cJs1", "  ", "'LL", "The", "<|endoftext|>"]
+    + [" \u2003", " \u3000", " \x85", " \u2014", "\n\n "]
 )
 
 
