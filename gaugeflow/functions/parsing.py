@@ -4,10 +4,13 @@ Spark's casts alone are too lenient: they take '12d', '0x1p3' and 'NaN' for numb
 for a date. So a pattern decides on the shape, and the cast only converts.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import epoch
+from gaugeflow.settings import require_date_format
 
 _PADDING = r"[ \t\r\n]*+"
 _NUMBER = r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))"
@@ -15,6 +18,7 @@ _DATE = r"\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d++)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE_FIELDS = {"YYYY": "(?<year>[0-9]{4})", "MM": "(?<month>[0-9]{2})", "DD": "(?<day>[0-9]{2})"}
 
 
 def _padded(pattern: str) -> str:
@@ -47,3 +51,12 @@ def parse_instant(text: Column) -> Column:
     return F.when(plain_utc, F.timestamp_seconds(since_epoch.cast("bigint"))).otherwise(
         with_offset.try_cast("timestamp")
     )
+
+
+def iso_date(text: Column, date_format: str) -> Column:
+    """YYYY-MM-DD for a possible date written in a format such as MM/DD/YYYY, padded or not."""
+    require_date_format(date_format)
+    parts = re.split(f"({'|'.join(_DATE_FIELDS)})", date_format)
+    pattern = _padded("".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts))
+    rewritten = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern) & parse_clock_time(rewritten).isNotNull(), rewritten)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.evaluation import once
-from gaugeflow.functions.parsing import parse_clock_time, parse_instant, parse_number
+from gaugeflow.functions.parsing import iso_date, parse_clock_time, parse_instant, parse_number
 from gaugeflow.operators.joins import join_on
 from gaugeflow.schemas import CLEANED_COLUMNS, SITE_DETAILS, SITE_ID
 
@@ -24,6 +24,15 @@ class Lookups:
     statistics: DataFrame
 
 
+def with_iso_dates(raw: DataFrame, date_format: str | None) -> DataFrame:
+    """Rewrite each `time` that only `date_format` can read, so that typing doesn't lose it."""
+    if date_format is None:
+        return raw
+    time = F.col("time")
+    rewritten = F.when(parse_clock_time(time).isNull(), iso_date(time, date_format))
+    return raw.withColumn("time", F.coalesce(rewritten, time))
+
+
 def type_observations(raw: DataFrame) -> DataFrame:
     """Read `value`, `time` and `last_modified`, and drop `qualifier` if there is one."""
     typed = {

@@ -1,19 +1,16 @@
 """Mending quarantined observations. Only a column with a fault is ever changed."""
 
-import re
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.parsing import parse_clock_time
+from gaugeflow.functions.parsing import iso_date
 from gaugeflow.operators.cleaning import Lookups
 from gaugeflow.operators.joins import join_on
 from gaugeflow.operators.validation import with_faults
 from gaugeflow.schemas import SITE_ID
-from gaugeflow.settings import require
 
-_DATE_FIELDS = {"YYYY": "(?<year>[0-9]{4})", "MM": "(?<month>[0-9]{2})", "DD": "(?<day>[0-9]{2})"}
 _CODE_DIGITS = 5
 
 
@@ -23,8 +20,8 @@ def repair(quarantined: DataFrame, lookups: Lookups, date_format: str) -> DataFr
     A date written in `date_format`, such as MM/DD/YYYY, is put into ISO form. A code gets its
     leading zeros, and a site id its case and spacing, if that gives exactly one listed id.
     """
-    iso_date = F.when(_has_fault("bad_time"), _iso_date(F.col("time"), date_format))
-    mended = quarantined.withColumn("time", F.coalesce(iso_date, "time"))
+    rewritten = F.when(_has_fault("bad_time"), iso_date(F.col("time"), date_format))
+    mended = quarantined.withColumn("time", F.coalesce(rewritten, "time"))
     for column, fault, table, guess, listed_as in (
         (SITE_ID, "unknown_site", lookups.sites, _loosely, _loosely),
         ("parameter_code", "unknown_parameter", lookups.parameters, _with_zeros, F.col),
@@ -49,17 +46,6 @@ def _has_fault(fault: str) -> Column:
     return F.find_in_set(F.lit(fault), "reasons") > 0
 
 
-def _iso_date(text: Column, date_format: str) -> Column:
-    """YYYY-MM-DD for a possible date in the format, padded or not; else null."""
-    parts = re.split(f"({'|'.join(_DATE_FIELDS)})", date_format)
-    is_whole = sorted(parts[1::2]) == sorted(_DATE_FIELDS)
-    require(is_whole, "date_format", "a text with YYYY, MM and DD once each", date_format)
-    written = "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)
-    pattern = rf"^[ \t\r\n]*{written}[ \t\r\n]*\z"
-    rewritten = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern) & parse_clock_time(rewritten).isNotNull(), rewritten)
-
-
 def _loosely(name: str) -> Column:
     return F.translate(F.trim(name), string.ascii_lowercase, string.ascii_uppercase)
 

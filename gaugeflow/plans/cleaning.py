@@ -1,4 +1,7 @@
-"""Jobs that join, type and clean the stored observations, and export the site list."""
+"""Jobs that join, type and clean the stored observations, and export the site list.
+
+Times are read as ISO 8601. A `date_format`, such as MM/DD/YYYY, names one more way to write a day.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +12,12 @@ from gaugeflow.sources.folders import output_folder
 from gaugeflow.sources.tables import read_lookups, read_table
 
 
-def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_observations(
+    spark: SparkSession, data_dir: str, date_format: str | None = None
+) -> DataFrame:
     """Every observation with its value as a number and its two times as timestamps."""
-    return cleaning.type_observations(read_table(spark, data_dir, "daily_values"))
+    raw = cleaning.with_iso_dates(read_table(spark, data_dir, "daily_values"), date_format)
+    return cleaning.type_observations(raw)
 
 
 def measured_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,17 +25,20 @@ def measured_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.measurements(read_table(spark, data_dir, "daily_values"))
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_rows(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
     """The cleaned data set, without saving it."""
-    raw = read_table(spark, data_dir, "daily_values")
+    raw = cleaning.with_iso_dates(read_table(spark, data_dir, "daily_values"), date_format)
     return cleaning.clean_observations(raw, read_lookups(spark, data_dir))
 
 
 def clean_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Produce the cleaned data set and save it as the CSV `cleaned`."""
-    cleaned = cleaned_rows(spark, data_dir)
+    cleaned = cleaned_rows(spark, data_dir, date_format)
     write_csv(cleaned, output_folder(spark, output_dir) / "cleaned")
     return cleaned
 

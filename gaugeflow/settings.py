@@ -1,5 +1,6 @@
 """What a run of the whole job can be told."""
 
+import re
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 
@@ -23,6 +24,12 @@ def require_count(name: str, found) -> None:
     require(type(found) is int and found > 0, name, "a positive whole number", found)
 
 
+def require_date_format(found) -> None:
+    named = re.findall("YYYY|MM|DD", found) if isinstance(found, str) else []
+    is_whole = sorted(named) == ["DD", "MM", "YYYY"]
+    require(is_whole, "date_format", "a text with YYYY, MM and DD once each", found)
+
+
 @dataclass(frozen=True)
 class Download:
     """Which observations to ask for: the `days` up to `as_of`, for `batch_size` sites at a time."""
@@ -51,6 +58,8 @@ class RunSettings(Download):
         state_tag: The text that the report leaves out of site names.
         all_properties: Give the CSVs of downloaded observations and sites a column for every
             property delivered, not just the known ones. This costs a shuffle of all their cells.
+        date_format: A further way of writing a day, such as DD.MM.YYYY, that cleaning reads beside
+            ISO 8601. The raw and processed outputs keep the text as it was delivered.
     """
 
     output_dir: str | None = None
@@ -60,6 +69,7 @@ class RunSettings(Download):
     chart_parameters: tuple[str, str] = codes.CHART_PARAMETERS
     state_tag: str = codes.STATE_TAG
     all_properties: bool = False
+    date_format: str | None = None
 
     def __post_init__(self):
         super().__post_init__()
@@ -76,3 +86,5 @@ class RunSettings(Download):
             names,
         )
         require(isinstance(self.state_tag, str), "state_tag", "text", self.state_tag)
+        if self.date_format is not None:
+            require_date_format(self.date_format)
