@@ -10,19 +10,23 @@ from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeflow.llm import words
 from gaugeflow.llm.columns import text_or_empty
-from gaugeflow.llm.tasks import each_value, load_per_worker
+from gaugeflow.llm.tasks import bounded_runs, load_per_worker, offsets_of
 
 # A heap entry is one number: the pair's rank, and below it this many bits for its position.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
+_BYTES_AT_A_TIME = 4 << 20
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` of each whole text, without any shuffle.
@@ -36,7 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(map(counter().count, each_value(texts)), pa.int64())
+        runs = bounded_runs(pc.binary_length(texts).to_numpy(), _BYTES_AT_A_TIME)
+        return pa.concat_arrays([counter().count(texts[start:stop]) for start, stop in runs])
 
     text = text_or_empty(text_column)
     return docs.withColumns(
@@ -102,10 +107,14 @@ class TokenCounter:
         self._special = words.any_of(token["content"] for token in settings["added_tokens"])
         self._counts = words.WordMemo(self._count_stretch)
 
-    def count(self, text: str) -> int:
-        passages = self._special.split(text)
-        stretches = chain.from_iterable(map(words.STRETCH.findall, passages))
-        return len(passages) - 1 + sum(map(self._counts.__getitem__, stretches))
+    def count(self, texts: pa.Array) -> pa.Array:
+        """For each text, the tokens of its passages and of the special strings between them."""
+        passages = list(map(self._special.split, texts.to_pylist()))
+        stretches = words.stretches(pa.array(chain.from_iterable(passages), pa.string()))
+        counts = words.look_up(stretches, self._counts, pa.int64())
+        first_passages = offsets_of(list(map(len, passages)))
+        tokens_before = offsets_of(counts.values)[counts.offsets.take(first_passages)]
+        return pa.array(np.diff(tokens_before) + np.diff(first_passages) - 1)
 
     def _count_stretch(self, stretch: str) -> int:
         stem = stretch.rstrip(words.MARKS)

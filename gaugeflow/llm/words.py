@@ -19,10 +19,6 @@ MARKS = string.punctuation.replace("'", "")
 
 PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 
-# No byte-level token reaches back over the space before a visible character, so a text can be
-# cut into stretches there.
-STRETCH = re.compile(r"(?s).[^ ]*+(?: (?!\S)[^ ]*+)*+")
-
 # For each byte, whether some white space character begins with it in UTF-8.
 _BLANKS = filter(str.isspace, map(chr, range(1 << 16)))
 _MAY_OPEN_BLANK = np.isin(np.arange(256), [blank.encode()[0] for blank in _BLANKS])
