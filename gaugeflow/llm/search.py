@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StructType
 
 from gaugeflow.llm.mtree import MTree, Page
 from gaugeflow.session import shuffle_partitions
@@ -26,6 +27,8 @@ from gaugeflow.sources.folders import materialize
 # Whole numbers below this are exact as doubles, whose matrix products are much the faster.
 _EXACT_IN_DOUBLE = 2.0**52
 
+_QUERIES_AT_A_TIME = 2_048
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -69,36 +72,42 @@ class VectorIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         exclude_own_id: bool = False,
-        block_rows: int = 2_048,
+        block_rows: int = 32_768,
     ) -> DataFrame:
         """Each query's `k` highest scores, or all if there are fewer.
 
         The columns are `query_id`, `rank` (from 1), `match_id` and `score`. Where both sides have
         whole numbers, the score is an exact long, as long as it fits one. Otherwise it is a double.
+        Every block of up to about `block_rows` queries costs one shuffle of the pages.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = _usable(queries, id_column, vector_column)
-        blocks = max(1, ceil(queries.count() / block_rows))
+        blocks = self.blocks_for(queries.count(), block_rows)
         whole = _number_type(asked, "vector") == _number_type(self.pages, "vectors") == "long"
+        score_type = "long" if whole else "double"
+        schema = StructType.fromDDL(f"query_id long, match_id long, score {score_type}")
+        found = to_arrow_schema(schema)
+
+        def matches(tree: MTree, some: pa.Table) -> pa.Table:
+            ids = some["id"].to_numpy()
+            vectors = _matrix(some["vector"], tree.pages[0].vectors.shape[1])
+            highest = tree.scale * np.linalg.norm(vectors, axis=1).max()
+            if not whole or highest < _EXACT_IN_DOUBLE:
+                vectors = vectors.astype(np.float64)
+            rows, match_ids, scores = tree.search(vectors, k, ids if exclude_own_id else None)
+            return pa.table([ids[rows], match_ids, scores], found.names).cast(found)
 
         def search(pages: pa.Table, block: pa.Table) -> pa.Table:
-            query_ids = match_ids = scores = np.zeros(0, np.int64)
-            if len(pages) and len(block):
-                tree, ids = _tree(pages), block["id"].to_numpy()
-                vectors = _matrix(block["vector"], tree.pages[0].vectors.shape[1])
-                highest = tree.scale * np.linalg.norm(vectors, axis=1).max()
-                if not whole or highest < _EXACT_IN_DOUBLE:
-                    vectors = vectors.astype(np.float64)
-                rows, match_ids, scores = tree.search(vectors, k, ids if exclude_own_id else None)
-                query_ids = ids[rows]
-            scores = scores.astype(np.int64 if whole else np.float64)
-            return pa.table({"query_id": query_ids, "match_id": match_ids, "score": scores})
+            if not len(pages) or not len(block):
+                return found.empty_table()
+            tree, starts = _tree(pages), range(0, len(block), _QUERIES_AT_A_TIME)
+            lots = (block.slice(start, _QUERIES_AT_A_TIME) for start in starts)
+            return pa.concat_tables(matches(tree, lot) for lot in lots)
 
         trees = self.pages.withColumn("block", _each_of(blocks))
         asked = asked.withColumn("block", _hash_bucket(blocks))
         asked = asked.withColumn("shard", _each_of(self.shards))
-        schema = f"query_id long, match_id long, score {'long' if whole else 'double'}"
         met = _spread(trees, "shard", "block").cogroup(_spread(asked, "shard", "block"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
         return (
@@ -107,6 +116,12 @@ class VectorIndex:
             .where(F.col("rank") <= k)
         )
 
+    def blocks_for(self, queries: int, block_rows: int) -> int:
+        """As few blocks as their size allows, unless few trees would then leave cores idle."""
+        cores = self.pages.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(ceil(cores / self.shards), ceil(queries / _QUERIES_AT_A_TIME))
+        return max(1, worthwhile, ceil(queries / block_rows))
+
 
 def is_usable(vector: Column) -> Column:
     """Whether the vector is there and all its components are finite numbers."""

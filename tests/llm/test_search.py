@@ -47,6 +47,23 @@ def test_many_shards_and_blocks_match_brute_force(spark, kind, size):
     assert_rows(found, brute_force(vectors, np.arange(0, 600, 7), 9))
 
 
+def test_a_block_of_thousands_of_queries_matches_brute_force(spark):
+    rng = np.random.default_rng(0)
+    vectors, asked = rng.integers(-9, 9, (64, 4)), rng.integers(-9, 9, (5000, 4))
+    indexed, questions = (
+        spark.createDataFrame(pa.table({"vec_id": range(len(side)), "embedding": side.tolist()}))
+        for side in (vectors, asked)
+    )
+    found = VectorIndex.build(indexed, shard_rows=2).top_k(questions, 1)
+    scores = (asked @ vectors.T).tolist()
+    assert_rows(found, [(at, 1, own.index(max(own)), max(own)) for at, own in enumerate(scores)])
+
+
+def test_a_large_index_is_shuffled_once_for_each_full_block(spark):
+    index = VectorIndex(spark.range(0), shards=10_000)
+    assert [index.blocks_for(count, 30_000) for count in (0, 30_000, 300_001)] == [1, 1, 11]
+
+
 def test_bounds_spare_most_products_on_clustered_vectors():
     rng = np.random.default_rng(0)
     centres = rng.integers(-500, 500, (40, 16))
