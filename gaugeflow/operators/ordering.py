@@ -84,6 +84,11 @@ class GroupOrder:
             self._sliced_groups(rows.where(is_hot), copy_no)
         )
 
+    def in_hot_group(self, rows: DataFrame) -> Column:
+        """True in every group that is too large for one task, and in the few that hash alike."""
+        hot = self._hot_buckets(rows.withColumn("count", F.lit(1)))
+        return F.expr(self._bucket(rows)).isin(hot)
+
     def _bucket(self, rows: DataFrame) -> str:
         buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
         return f"pmod(xxhash64({', '.join(self.keys) or 0}), {buckets})"
