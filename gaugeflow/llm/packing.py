@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from gaugeflow.llm.columns import text_or_empty
 from gaugeflow.llm.encoder import ID_TYPE, TextEncoder, packed
 from gaugeflow.llm.tasks import bounded_runs, load_per_worker
+from gaugeflow.operators.ordering import GroupOrder
 from gaugeflow.session import shuffle_partitions
 
 _BYTES_AT_A_TIME = 2 << 20
@@ -40,7 +41,8 @@ def pack_documents(
     `length`, `ids` (binary), `sequence_id` and `offset`. Every document ends with `end_id`, so a
     null or empty text is one piece of one token. Repeated rows and null ids are packed like any
     other, and an empty table gives an empty table. Pieces of equal length go in order of id, so
-    the result does not depend on how the input is partitioned. Other columns play no part.
+    the result does not depend on how the input is partitioned, unless one id has more rows than a
+    task should hold: those are told apart by their input split. Other columns play no part.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -48,8 +50,9 @@ def pack_documents(
     tasks = min(shards, shuffle_partitions(docs.sparkSession))
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     pieces = _cut_into_pieces(texts, tokenizer_path, sequence_tokens, end_id)
+    salt = F.when(GroupOrder(["id"], []).in_hot_group(texts), F.spark_partition_id())
     ordered = (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "ids"), F.lit(shards)))
+        pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "ids", salt), F.lit(shards)))
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "id", "piece", "ids")
     )

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from gaugeflow.llm import queries
 from gaugeflow.llm.packing import BestFitBins, assemble_sequences, pack_documents
 from gaugeflow.llm.tasks import tokenizer_file
+from gaugeflow.operators import ordering
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -76,6 +77,19 @@ def test_odd_rows_over_many_shards_in_any_partitioning(spark):
     assert pack(docs.limit(0)).isEmpty()
 
 
+def test_a_row_that_is_a_third_of_the_table_is_packed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 10)
+    docs = spark.range(3000, numPartitions=24).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "'a b c' AS text"
+    )
+    placed = pack_documents(docs, VOCABULARY, sequence_tokens=64, shard_documents=100)
+    packed = rows_of(placed.selectExpr("*", "spark_partition_id()"))
+    copies_by_task = Counter(row[-1] for row in packed if row[0] is None)
+    assert copies_by_task.total() == 1000 and max(copies_by_task.values()) < 350
+    sizes = sequence_sizes([row[:-1] for row in packed])
+    assert sum(sizes) == 3000 * 4 and max(sizes) == 64
+
+
 def test_sequences_are_their_pieces_end_to_end(spark):
     docs = documents(spark, [(1, "a"), (2, "b b b"), (3, "c c")])
     a, b, c = library_ids("a b c")
