@@ -1,14 +1,16 @@
 """Removing lines that repeat, exactly or nearly, an earlier line of the corpus.
 
 A line goes if an earlier line, in the order of ids and then of lines, lies within `max_edits`
-insertions, deletions or substitutions of characters. That earlier line need not stay itself.
+insertions, deletions or substitutions of characters, or within `max_word_edits` of whole words.
+That earlier line need not stay itself.
 
-Two such lines become equal when at most `max_edits` characters are deleted from each. So lines
-emit the hashes of all their deletion variants, equal variants are joined, and the edit distance
-verifies each match. Since a line has a variant for every character, two lossless steps come
-first: copies of a line are reduced to the earliest, and a line emits nothing unless it shares a
-whole segment with another, as it must if they are within the bound.
+Two such lines become equal when at most that many units, characters or words, are deleted from
+each. So lines emit the hashes of all their deletion variants, equal variants are joined, and the
+edit distance verifies each match. Since a line has a variant for every unit, two lossless steps
+come first: copies of a line are reduced to the earliest, and a line emits nothing unless it shares
+a whole segment with another, as it must if they are within the bound.
 
+Words are separated by any amount of ASCII white space, and keep their case and punctuation.
 Lines end at line feeds. Blank lines always stay, and a null or empty text stays as it is. Null
 ids count as greatest. Rows that agree in id and text are one document, and get the same result.
 Lines are compared whole, however long. An empty table gives an empty table. Input columns named
@@ -16,49 +18,83 @@ like the two counts are replaced, and all others are passed on.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, combinations
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from gaugeflow.functions.evaluation import once
 from gaugeflow.llm.columns import document_key, unused_name
 from gaugeflow.llm.tasks import each_value, scramble
 from gaugeflow.operators.joins import join_on
-from gaugeflow.sources.folders import materialize
+from gaugeflow.sources.folders import Scratch, materialize
 
-# Up to this many 64-bit hashes are broadcast to find documents again without shuffling texts.
+# Up to this many 64-bit hashes are broadcast, to filter segments or texts without shuffling them.
 BROADCAST_HASHES = 2_000_000
 
 _VISIBLE = r"\S"
 _VARIANTS_PER_BATCH = 200_000
 
+# A line as its characters, or as its words in UTF-8.
+type Units = str | list[bytes]
+
+
+@dataclass(frozen=True)
+class _Bound:
+    """At most `edits` edits between two lines, of which one has at least `min_length` units."""
+
+    edits: int
+    in_words: bool = False
+    min_length: int = 0
+
+    def units(self, line: str) -> Units:
+        # Unlike strings, bytes split at just the white space that Spark's patterns know.
+        return line.encode().split() if self.in_words else line
+
+    def holds(self, line: str, other_line: str) -> bool:
+        one, other = self.units(line), self.units(other_line)
+        return max(len(one), len(other)) >= self.min_length and within_edits(one, other, self.edits)
+
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    max_edits: int = 1,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_word_edits: int = 0,
+    min_words: int = 10,
 ) -> DataFrame:
     """Every row, with the lines that stay as its text, plus `n_lines` and `n_removed`.
 
-    A line of length n has about n to the power of `max_edits` variants, so bounds above 1 suit
-    only corpora of short lines. With 0, only exact repeats go.
+    Word edits count where the longer of two lines has at least `min_words` words, since one other
+    word makes a short line a different statement rather than a near copy.
+
+    A line of n units has about n to the power of the bound variants, so bounds above 1 suit only
+    corpora of short lines. With both at 0, only exact repeats go.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    bounds = [_Bound(max_edits)]
+    if max_word_edits:
+        bounds.append(_Bound(max_word_edits, in_words=True, min_length=min_words))
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("document"), F.col(text_column).alias("text"))
     firsts = materialize(
         _lines(texts)
         .selectExpr("*", "unhex(left(sha2(line, 256), 32)) AS digest", "length(line) AS n")
-        .select("place", "digest", _segment_hashes(max_edits).alias("segments"))
+        .withColumn("words", F.array_remove(F.split("line", r"\s"), ""))
+        .select("place", "digest", F.array(*map(_segment_hashes, bounds)).alias("segments"))
         .groupBy("digest")
         .agg(F.min("place").alias("place"), F.first("segments").alias("segments"))
         .drop("digest")
     )
-    near_repeats = _near_repeats(_suspects(texts, firsts, max_edits), max_edits)
+    near_repeats = _near_repeats(_suspects(texts, firsts, bounds), bounds)
 
     document, stay, lines = (unused_name(docs, name) for name in ("document", "stay", "lines"))
     verdicts = firsts.selectExpr("place.*", "true AS first").union(
@@ -88,14 +124,17 @@ def drop_repeated_lines(
     )
 
 
-def deletion_variants(line: str, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+def deletion_variants(line: Units, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each distinct variant, and one of all the ways of deleting that lead to it.
 
-    A text's hash is the sum of one value for each character and position. With running sums for
-    every number of characters deleted so far, a variant costs a few additions at any length.
+    A text's hash is the sum of one value for each unit and position. With running sums for
+    every number of units deleted so far, a variant costs a few additions at any length.
     """
-    characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    placed = (characters << np.uint64(40)) + np.arange(len(line), dtype=np.uint64)
+    if isinstance(line, str):
+        units = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) << np.uint64(40)
+    else:
+        units = np.fromiter(map(xxh64_intdigest, line), np.uint64)
+    placed = units + np.arange(len(line), dtype=np.uint64)
     sums = [
         np.insert(scramble(placed - np.uint64(shift)).cumsum(), 0, 0)
         for shift in range(max_edits + 1)
@@ -116,7 +155,7 @@ def deletion_variants(line: str, max_edits: int) -> tuple[np.ndarray, np.ndarray
     return distinct.view(np.int64), gaps.view(np.int64)
 
 
-def within_edits(one: str, other: str, edits: int) -> bool:
+def within_edits(one: Units, other: Units, edits: int) -> bool:
     """Whether the edit distance is at most `edits`. Spark's own is quadratic on long lines."""
     if not edits or abs(len(one) - len(other)) > edits:
         return one == other
@@ -134,63 +173,83 @@ def _lines(texts: DataFrame) -> DataFrame:
     return visible.select(F.struct("document", "line_no").alias("place"), "line")
 
 
-def _segment_hashes(max_edits: int) -> Column:
+def _segment_hashes(bound: _Bound) -> Column:
     """The line's own segments, followed by those that a shorter or shifted partner could have.
 
     Cut the shorter of two near lines into `max_edits + 1` segments. One of them has no edit in it
     and no more edits on either side than segments, which limits how far it can have moved (Li and
-    others, "Pass-Join", 2011).
+    others, "Pass-Join", 2011). A line too short to have a partner gets null.
     """
-    parts = max_edits + 1
+    parts = bound.edits + 1
     windows = [(0, part, 0) for part in range(parts)] + [
         (excess, part, shift)
         for excess in range(parts)
         for part in range(parts)
         for shift in range(-part, part + 1)
-        if abs(excess - shift) <= max_edits - part and (excess or shift)
+        if abs(excess - shift) <= bound.edits - part and (excess or shift)
     ]
+    length = "size(words)" if bound.in_words else "n"
 
     def segment(excess: int, part: int, shift: int) -> Column:
-        shorter = f"(n - {excess}L)"
+        shorter = f"({length} - {excess}L)"
         start, end = (f"({shorter} * {cut} DIV {parts})" for cut in (part, part + 1))
-        text = f"substring(line, int({start} + {shift + 1}), int({end} - {start}))"
+        first, count = f"int({start} + {shift + 1})", f"int({end} - {start})"
+        if bound.in_words:
+            text = f"slice(words, greatest({first}, 1), greatest({count}, 0))"
+        else:
+            text = f"substring(line, {first}, {count})"
         return F.expr(f"xxhash64({shorter}, {part}, {text})")
 
-    return F.array(*(segment(*window) for window in windows))
+    hashes = F.array(*(segment(*window) for window in windows))
+    return F.when(F.expr(length) >= bound.min_length - bound.edits, hashes)
+
 
+def _suspects(texts: DataFrame, firsts: DataFrame, bounds: list[_Bound]) -> DataFrame:
+    """The distinct lines that share a segment with another, with their texts and a `number`.
 
-def _suspects(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct lines that share a segment with another, with their texts and a `number`."""
-    segments = firsts.select("place", F.posexplode("segments").alias("window", "segment"))
+    The column `bounds` has the indices of those under which the line does so.
+    """
+    segments = (
+        firsts.select("place", F.posexplode("segments").alias("bound", "hashes"))
+        .select("place", "bound", F.posexplode("hashes").alias("window", "segment"))
+        .withColumn("edits", F.get(F.lit([bound.edits for bound in bounds]), "bound"))
+    )
     shared = segments.groupBy("segment").agg(
-        F.expr(f"count(*) > 1 AND min(window) <= {max_edits} AS shared")
+        F.expr("count(*) > 1 AND bool_or(window <= edits) AS shared")
     )
     shared = materialize(shared.where("shared").select("segment"))
-    places = materialize(segments.join(shared, "segment", "left_semi").select("place").distinct())
+    if shared.count() <= BROADCAST_HASHES:
+        shared = F.broadcast(shared)
+    sharing = segments.join(shared, "segment", "left_semi")
+    places = materialize(sharing.groupBy("place").agg(F.collect_set("bound").alias("bounds")))
 
     wanted = places.select(F.xxhash64("place.document").alias("wanted"))
     if places.count() <= BROADCAST_HASHES:
         texts = texts.join(F.broadcast(wanted), F.expr("xxhash64(document) = wanted"), "left_semi")
     # A repeated row gives its lines again, so they are reduced to one before the join.
-    found = _lines(texts).dropDuplicates(["place"]).join(places, "place", "left_semi")
+    found = _lines(texts).dropDuplicates(["place"]).join(places, "place")
     return materialize(found.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The `place` of each suspect that has an earlier one within the bound."""
+def _near_repeats(suspects: DataFrame, bounds: list[_Bound]) -> DataFrame:
+    """The `place` of each suspect that has an earlier one within any of the bounds."""
 
     @F.arrow_udf("boolean")
     def verified(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(each_value(ones), each_value(others))
-        return pa.array((within_edits(*pair, max_edits) for pair in pairs), pa.bool_())
+        return pa.array((any(bound.holds(*pair) for bound in bounds) for pair in pairs), pa.bool_())
 
-    variants = suspects.select("number", "line").mapInArrow(
-        partial(_emit_variants, max_edits=max_edits), "number long, variant long, gaps long"
+    scratch = Scratch(suspects.sparkSession)
+    variants = scratch.store(
+        suspects.select("number", "line", "bounds").mapInArrow(
+            partial(_emit_variants, bounds=bounds), "number long, variant long, gaps long"
+        )
     )
-    # These lines all differ, so a variant's group is bounded by its length and the alphabet.
-    sharers = F.count("*").over(Window.partitionBy("variant"))
-    shared = variants.withColumn("sharers", sharers).where("sharers > 1")
+    # Any number of lines can differ in the same word, so no task may need a variant's whole group.
+    common = scratch.store(variants.groupBy("variant").count().where("count > 1").drop("count"))
+    shared = variants.join(common, "variant", "left_semi")
     shared = materialize(shared.join(suspects, "number").select("variant", "gaps", "place"))
+    scratch.clear()
     # Lines that reach a variant by the same deletions are equally far from any third line, so
     # the earliest stands for them all, and no group is ever paired with itself.
     leaders = shared.groupBy("variant", "gaps").agg(F.min("place").alias("earlier"))
@@ -205,15 +264,20 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def _emit_variants(
+    batches: Iterator[pa.RecordBatch], bounds: list[_Bound]
+) -> Iterator[pa.RecordBatch]:
     def joined(held: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(map(np.concatenate, zip(*held))), ["number", "variant", "gaps"])
 
     held, count = [], 0
     for row in chain.from_iterable(map(each_value, batches)):
-        variants, gaps = deletion_variants(row["line"], max_edits)
-        held.append((np.full(len(variants), row["number"]), variants, gaps))
-        count += len(variants)
+        for index in row["bounds"]:
+            bound = bounds[index]
+            variants, gaps = deletion_variants(bound.units(row["line"]), bound.edits)
+            # The index tells the variant without characters from the one without words.
+            held.append((np.full(len(variants), row["number"]), variants ^ index, gaps))
+            count += len(variants)
         if count >= _VARIANTS_PER_BATCH:
             yield joined(held)
             held, count = [], 0

@@ -88,9 +88,9 @@ def sampled_segmentations(
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines one character or, if long, one word from an earlier one."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(docs, max_edits=1)
+    return drop_repeated_lines(docs, max_edits=1, max_word_edits=1)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
 import random
+import re
+from functools import cache
 from itertools import combinations
 
 import duckdb
@@ -12,12 +14,23 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import by_id, documents, prose
 
 
-def brute_force(rows: list[tuple], edits: int) -> list[tuple]:
+def brute_force(
+    rows: list[tuple], edits: int, word_edits: int = 0, min_words: int = 10
+) -> list[tuple]:
+    words = cache(re.compile(r"\S+", re.ASCII).findall)
+
+    def near(one: str, other: str) -> bool:
+        return within_edits(one, other, edits) or (
+            word_edits > 0
+            and max(len(words(one)), len(words(other))) >= min_words
+            and within_edits(words(one), words(other), word_edits)
+        )
+
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, staying = text.split("\n") if text else [], []
         for line in lines:
-            if not line.strip() or not any(within_edits(line, other, edits) for other in seen):
+            if not line.strip() or not any(near(line, other) for other in seen):
                 staying.append(line)
             if line.strip():
                 seen.add(line)
@@ -30,12 +43,55 @@ def brute_force(rows: list[tuple], edits: int) -> list[tuple]:
 def test_the_bounded_distance_agrees_with_the_full_one(one, other, edits):
     (distance,) = duckdb.execute("SELECT levenshtein(?, ?)", [one, other]).fetchone()
     assert within_edits(one, other, edits) == (distance <= edits)
+    as_words = ([letter.encode() * 3 for letter in text] for text in (one, other))
+    assert within_edits(*as_words, edits) == (distance <= edits)
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
     docs = queries.read_corpus_table(spark, small_dir, "documents")
     rows = rows_of(docs.select("doc_id", "text"))
-    assert_rows(queries.documents_without_repeated_lines(spark, small_dir), brute_force(rows, 1))
+    expected = brute_force(rows, 1, word_edits=1)
+    assert_rows(queries.documents_without_repeated_lines(spark, small_dir), expected)
+
+
+def test_the_query_drops_long_lines_that_differ_in_one_word(spark, tmp_path):
+    rows, expected = [], {}
+
+    def add(words: list[str], n_removed: int) -> None:
+        expected[len(rows)] = n_removed
+        rows.append((len(rows), " ".join(words)))
+
+    for length in (10, 60, 8_000):
+        words = prose(length, words=length).split()
+        add(words, 0)
+        for at in (0, length // 2, length - 1):
+            add([*words[:at], "replaced", *words[at + 1 :]], 1)
+            add([*words[:at], "inserted", *words[at:]], 1)
+            add([*words[:at], *words[at + 1 :]], 1)
+        add([words[0], "two", "others", *words[3:]], 0)
+    short = prose(1).split()[:8]
+    add([*short, "rising"], 0)
+    add([*short, "falling"], 0)
+    add([*short, "falling", "slowly"], 1)
+
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.documents_without_repeated_lines(spark, str(tmp_path))
+    assert by_id(result, "n_removed") == expected
+
+
+@pytest.mark.parametrize(("edits", "word_edits", "min_words"), [(1, 1, 10), (0, 2, 10), (1, 2, 3)])
+def test_crowded_lines_of_words_match_brute_force(spark, edits, word_edits, min_words):
+    rng = random.Random(min_words + edits)
+
+    def line() -> str:
+        words = rng.choices(["a", "🌊🌊", "no\u00a0gap"], [4, 4, 1], k=rng.randint(0, 14))
+        return "".join(word + rng.choice([" ", " ", "  ", "\t", "\r", "\x0b"]) for word in words)
+
+    rows = [(doc_id, "\n".join(line() for _ in range(4))) for doc_id in range(120)]
+    result = drop_repeated_lines(
+        documents(spark, rows), edits, max_word_edits=word_edits, min_words=min_words
+    )
+    assert_rows(result, brute_force(rows, edits, word_edits, min_words))
 
 
 @pytest.mark.parametrize("edits", [0, 1, 2])
@@ -78,3 +134,10 @@ def test_thousands_of_lines_around_one_variant_keep_only_the_first(spark):
     rows = [(n, f"Made-up footer {chr(0x4E00 + n)} of a page\nSame on all") for n in range(4000)]
     removed = by_id(drop_repeated_lines(documents(spark, rows)), "n_removed")
     assert removed == {n: 2 if n else 0 for n in range(4000)}
+
+
+def test_thousands_of_lines_that_differ_in_the_same_word_keep_only_the_first(spark):
+    start, end = prose(1, words=10), prose(2, words=10)
+    rows = [(n, f"{start} {n}-{n} {end}") for n in range(4000)]
+    removed = by_id(drop_repeated_lines(documents(spark, rows), max_word_edits=1), "n_removed")
+    assert removed == {n: 1 if n else 0 for n in range(4000)}
