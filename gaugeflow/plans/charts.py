@@ -10,7 +10,7 @@ from gaugeflow.operators.joins import among
 from gaugeflow.plans.cleaning import cleaned_rows
 from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize, output_folder, write_table
-from gaugeflow.sources.tables import read_lookups, read_table
+from gaugeflow.sources.tables import read_lookups, read_table, sized_for
 
 Parameters = tuple[str, str]
 
@@ -110,4 +110,5 @@ def sample_scatter_points(
     parameters: Parameters = CHART_PARAMETERS,
 ) -> DataFrame:
     """A fair and repeatable sample of each site's scatter points, few enough to draw."""
+    spark = sized_for(spark, data_dir)
     return charts.sample_pairs(materialize(chart_rows(spark, data_dir, parameters)), count, seed)
