@@ -5,7 +5,7 @@ parameters at its site, and the same parameter elsewhere in its county. A flood
 neighbours saw too is thus expected, while a lone spike or a placeholder number is not.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import codes
@@ -17,6 +17,7 @@ from gaugeflow.operators.regression import fit_least_squares, prediction
 from gaugeflow.operators.series import MAD_TO_SIGMA, by_day
 from gaugeflow.operators.sites import site_counties
 from gaugeflow.schemas import READING_KEY, SERIES_ID, SITE_ID
+from gaugeflow.session import shuffle_partitions
 from gaugeflow.sources.folders import materialize
 
 _KINDS = ("discharge", "temperature", "other")
@@ -38,14 +39,23 @@ _ABSURD = 1e100
 
 _IS_DISCHARGE = f"parameter_code <=> '{codes.DISCHARGE}'"
 
+# A county's readings meet so many days at a time, which spreads a large one over many tasks.
+_DAYS_PER_BLOCK = 16
+
+# About so many readings are ranked together.
+READINGS_PER_SLICE = 400_000
+
 
 def score_readings(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Each point's `expected_value`, and its `score`: the miss in the series' usual misses."""
-    levels = materialize(_levels(points))
-    cases = materialize(_with_context(levels, sites)).withColumns(season_terms("day"))
-    models = fit_least_squares(cases, [SERIES_ID], _FEATURES, "tamed", _RIDGE)
+    # In this order, all that a series' rows have in common compresses to next to nothing.
+    placed = _with_context(_with_scale(points), sites).sortWithinPartitions(*READING_KEY)
+    cases = _with_nearby(_with_levels(placed.repartition(SERIES_ID)))
+    carried = [*points.drop(SERIES_ID).columns, "centre", "spread", "level", *_FEATURES]
+    seasonal = cases.withColumns(season_terms("day"))
+    models = fit_least_squares(seasonal, [SERIES_ID], _FEATURES, "tamed", _RIDGE, carry=carried)
     misses = (
-        cases.join(models, SERIES_ID)
+        models.selectExpr("*", "inline(members)")
         .withColumn("expected", prediction(_FEATURES))
         .selectExpr(
             *points.columns, "abs(level - expected) AS miss", "centre + expected * spread AS guess"
@@ -60,75 +70,111 @@ def score_readings(points: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def rank_by_suspicion(scored: DataFrame) -> DataFrame:
-    """Add `suspicion_rank`, which is 1 for the highest score in the whole network."""
+    """Add `suspicion_rank`, which is 1 for the highest score in the whole network.
+
+    Ties go by series and day. The readings stay in slices of consecutive series, and only their
+    counts by score and slice are sorted across the network. Each count's place is the rank from
+    which that slice numbers its readings of that score.
+    """
     settled = materialize(scored.withColumn("score", F.expr("rint(score * 1e4) / 1e4")))
-    ranked = GroupOrder([], ["-score", *READING_KEY]).apply(settled)
-    return ranked.selectExpr("position AS suspicion_rank", *scored.columns)
+    sliced = _with_slice(settled)
+    counts = materialize(sliced.groupBy("slice", "score").count())
+    starts = GroupOrder([], ["-score", "slice"], weight="count").apply(counts)
+    both = sliced.unionByName(starts.select("slice", "score", "position"), allowMissingColumns=True)
+    tied = (
+        f"OVER (PARTITION BY slice, score ORDER BY position NULLS LAST, {', '.join(READING_KEY)}"
+        " ROWS UNBOUNDED PRECEDING)"
+    )
+    return (
+        both.repartitionById(shuffle_partitions(scored.sparkSession), "slice")
+        .withColumn("suspicion_rank", F.expr(f"first(position) {tied} + count(*) {tied} - 2"))
+        .where("position IS NULL")
+        .select("suspicion_rank", *scored.columns)
+    )
+
+
+def _with_slice(readings: DataFrame) -> DataFrame:
+    """Number even runs of consecutive series, by a binary search among the first of each run."""
+    sizes = materialize(readings.groupBy(SERIES_ID).count())
+    laid_out = GroupOrder([], [SERIES_ID], weight="count").apply(sizes)
+    runs = laid_out.groupBy(F.expr(f"position div {READINGS_PER_SLICE}")).agg(F.min(SERIES_ID))
+    cuts = [first for _, first in sorted(runs.collect())][1:]
+    listed, sliced = F.lit(cuts), readings.withColumn("slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col("slice") + (1 << bit)
+        reached = F.get(listed, further - 1) <= F.col(SERIES_ID)
+        sliced = sliced.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
+    return sliced
+
+
+def _additive() -> Column:
+    """Discharge varies by factors, so it is brought onto a logarithm-like scale."""
+    value = F.expr(f"if({_IS_DISCHARGE}, sign(value) * asinh(abs(value)), value)")
+    return clamp(value, -_ABSURD, _ABSURD)
+
+
+def _with_scale(points: DataFrame) -> DataFrame:
+    """Add each series' median as its `centre`, and the `spread` of most of its values."""
+    deciles = F.percentile(_additive(), [0.1, 0.5, 0.9]).over(Window.partitionBy(SERIES_ID))
+    return points.withColumn("deciles", deciles).selectExpr(
+        *points.columns,
+        "deciles[1] AS centre",
+        f"greatest(deciles[2] - deciles[0], {_MIN_SPREAD}D) AS spread",
+    )
 
 
-def _levels(points: DataFrame) -> DataFrame:
+def _with_levels(scaled: DataFrame) -> DataFrame:
     """Put all series on one scale: the `level` is 0 at the median and spans 1 over most values.
 
-    Discharge varies by factors, so it is first brought onto a logarithm-like scale.
+    Levels are cheaper to work out again than to shuffle.
     """
+    levels = scaled.withColumn("level", (_additive() - F.col("centre")) / F.col("spread"))
+    return levels.withColumn("tamed", clamp(F.col("level"), -_LEVEL_LIMIT, _LEVEL_LIMIT))
+
+
+def _with_nearby(levels: DataFrame) -> DataFrame:
+    """Add the median level of the series' surrounding days."""
     around = by_day(SERIES_ID)
-    whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    additive = F.expr(f"if({_IS_DISCHARGE}, sign(value) * asinh(abs(value)), value)")
-    scaled = (
-        points.withColumn("x", clamp(additive, -_ABSURD, _ABSURD))
-        .withColumn("deciles", F.percentile("x", [0.1, 0.5, 0.9]).over(whole))
-        .withColumns(
-            {
-                "centre": F.expr("deciles[1]"),
-                "spread": F.expr(f"greatest(deciles[2] - deciles[0], {_MIN_SPREAD}D)"),
-            }
-        )
-        .withColumn("level", F.expr("(x - centre) / spread"))
-        .withColumn("tamed", clamp(F.col("level"), -_LEVEL_LIMIT, _LEVEL_LIMIT))
-    )
     earlier = F.collect_list("tamed").over(around.rangeBetween(-_NEARBY_DAYS, -1))
     later = F.collect_list("tamed").over(around.rangeBetween(1, _NEARBY_DAYS))
-    return (
-        scaled.withColumn("nearby", F.sort_array(F.concat(earlier, later)))
-        .withColumn("nearby", F.coalesce(sorted_median("nearby"), F.lit(0.0)))
-        .drop("x", "deciles")
-    )
+    listed = levels.withColumn("nearby", F.sort_array(F.concat(earlier, later)))
+    return listed.withColumn("nearby", F.coalesce(sorted_median("nearby"), F.lit(0.0)))
 
 
-def _with_context(levels: DataFrame, sites: DataFrame) -> DataFrame:
+def _with_context(scaled: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the day's mean level of the site's other parameters and of the county's other sites.
 
     Each is a total over a site or county less the reading's own share, so no pairs are formed.
+    A site lies in one county, so a single shuffle by county and days serves all of the totals.
     """
-    own = [SITE_ID, "parameter_code", "day"]
+    block = F.xxhash64(
+        "state_name",
+        F.coalesce("county_name", SITE_ID, SERIES_ID),
+        F.expr(f"unix_date(day) div {_DAYS_PER_BLOCK}"),
+    )
     kind = (
         f"CASE WHEN {_IS_DISCHARGE} THEN 'discharge'"
         f" WHEN parameter_code IN {codes.TEMPERATURES} THEN 'temperature' ELSE 'other' END"
     )
-    shares = materialize(
-        levels.dropna(subset=own)
-        .groupBy(*own)
-        .agg(F.expr("avg(tamed) AS share"), F.expr(f"{kind} AS kind"))
-    )
-    site_totals = shares.groupBy(SITE_ID, "day").agg(
-        *(F.expr(f"sum(if(kind = '{k}', share, 0)) AS {k}_total") for k in _KINDS),
-        *(F.expr(f"count_if(kind = '{k}') AS {k}_count") for k in _KINDS),
+    known = f"{SITE_ID} IS NOT NULL AND parameter_code IS NOT NULL"
+    sensors = f"PARTITION BY block, day, {SITE_ID}, parameter_code ORDER BY {SERIES_ID}"
+    all_sensors = f"{sensors} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    placed = join_on(scaled, site_counties(sites), [SITE_ID], "left").withColumn("block", block)
+    shares = _with_levels(placed.repartition("block")).selectExpr(
+        *placed.columns,
+        f"{kind} AS kind",
+        f"avg(if({known}, tamed, NULL)) OVER ({all_sensors}) AS share",
+        # A site's sensors for one parameter have one share, which only the first adds to totals.
+        f"row_number() OVER ({sensors}) = 1 AS is_first",
     )
-    placed = shares.join(site_counties(sites), SITE_ID, "left")
-    county = ["state_name", "county_name", "parameter_code", "day"]
-    county_totals = (
-        placed.where("county_name IS NOT NULL")
-        .groupBy(*county)
-        .agg(F.expr("sum(share) AS county_total"), F.expr("count(*) AS county_count"))
-    )
-    at_site = placed.join(site_totals, [SITE_ID, "day"])
-    context = join_on(at_site, county_totals, county, "left").selectExpr(
-        *own,
-        *(
-            f"try_divide({k}_total - if(kind = '{k}', share, 0), {k}_count - int(kind = '{k}'))"
-            f" AS site_{k}"
-            for k in _KINDS
-        ),
-        "try_divide(county_total - share, county_count - 1) AS neighbours",
+
+    def mean_of_others(among: str, keys: str) -> str:
+        counted = f"(if(is_first AND {among}, share, NULL)) OVER (PARTITION BY block, day, {keys})"
+        total, count = f"sum{counted} - if({among}, share, 0)", f"count{counted} - int({among})"
+        return f"coalesce(if({known}, try_divide({total}, {count}), NULL), 0D)"
+
+    at_site = {f"site_{k}": mean_of_others(f"kind = '{k}'", SITE_ID) for k in _KINDS}
+    in_county = mean_of_others("county_name IS NOT NULL", "state_name, county_name, parameter_code")
+    return shares.withColumns({name: F.expr(mean) for name, mean in at_site.items()}).selectExpr(
+        *scaled.columns, *at_site, f"{in_county} AS neighbours"
     )
-    return join_on(levels, context, own, "left").fillna(0.0, context.columns[len(own) :])

@@ -19,6 +19,7 @@ def fit_least_squares(
     target: str,
     ridge: float = 0.0,
     derived_from: Mapping[str, str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per group: `fit_rows`, `intercept`, a `<feature>_weight` for each feature, and `rmse`.
 
@@ -26,6 +27,9 @@ def fit_least_squares(
     redundant feature gets the weight 0. Features and target must not be null. `ridge` times the
     squared weights is added to the sum of squared errors, and then also counts in `rmse`. A
     feature that is `derived_from` another column is constant exactly if that column is.
+
+    Columns to `carry` come back as the list `members`, one entry to a row. For groups of bounded
+    size, that saves joining the fit to its rows.
     """
 
     def mean(term: str) -> str:
@@ -38,6 +42,7 @@ def fit_least_squares(
     terms = [*features, target]
     sources = [(derived_from or {}).get(name, name) for name in features]
     last = len(features)
+    lists = {"members": F.collect_list(F.struct(*carry))} if carry else {}
     moments = rows.groupBy(*keys).agg(
         F.expr("count(*) AS fit_rows"),
         *(F.expr(f"{mean(term)} AS mean_{i}") for i, term in enumerate(terms)),
@@ -49,6 +54,7 @@ def fit_least_squares(
             F.expr(f"{covariance(terms[i], terms[j])} AS cov_{i}_{j}")
             for i, j in combinations_with_replacement(range(last + 1), 2)
         ),
+        *(gathered.alias(name) for name, gathered in lists.items()),
     )
     solved = _eliminate(moments, last, ridge)
     weights = [f"cell_{i}_{last}" for i in range(last)]
@@ -59,6 +65,7 @@ def fit_least_squares(
         f"mean_{last} - ({at_means}) AS intercept",
         *(f"{weight} + 0D AS {name}_weight" for weight, name in zip(weights, features)),
         f"sqrt(greatest(cell_{last}_{last}, 0)) AS rmse",
+        *lists,
     )
 
 

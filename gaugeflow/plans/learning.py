@@ -12,7 +12,7 @@ from gaugeflow.plans.hydrology import site_day_rows
 from gaugeflow.schemas import SITE_ID
 from gaugeflow.sources.folders import materialize, output_folder, write_table
 from gaugeflow.sources.stored import StoredTable
-from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.tables import read_table, sized_for
 
 # Forecasts are learned from the days before this one, and tested on the rest.
 FIRST_TEST_DAY = date(2024, 7, 1)
@@ -75,6 +75,8 @@ def flow_regime_clusters(
 
 def learned_suspicious_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current readings, ranked by how badly they fit what was to be expected that day."""
-    points = series_points(typed_observations(spark, data_dir), SITE_ID, "parameter_code")
+    spark = sized_for(spark, data_dir)
+    typed = typed_observations(spark, data_dir)
+    points = series_points(typed, SITE_ID, "parameter_code", by_series=True)
     sites = read_table(spark, data_dir, "monitoring_locations")
     return suspicion.rank_by_suspicion(suspicion.score_readings(points, sites))

@@ -1,11 +1,16 @@
 """What jobs broadcast, shuffle, write and give to one task. All rows are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
+from gaugeflow.models import suspicion
 from gaugeflow.plans.catalogue import JOBS
 from gaugeflow.session import session_settings, shuffle_partitions
 from gaugeflow.sources import tables
 from tests.builders import add_file, data_folder, day, listing, series
+from tests.compare import assert_rows
 
 FILES = 12
 
@@ -35,3 +40,34 @@ def test_sizing_tasks_keeps_the_callers_settings_and_session(spark, folder, monk
         assert spark.conf.getAll == before
     assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert shuffle_partitions(sized) > FILES
+
+
+@pytest.fixture
+def writes(spark, monkeypatch) -> list[tuple[set[str], list[str]]]:
+    """The columns of each table that is written, and the shuffles that lead to it."""
+    found, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def noted(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        found.append((set(rows.columns), re.findall(r"\bExchange (.*)", plan)))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(noted))
+    return found
+
+
+def test_scoring_stores_the_readings_once_after_few_shuffles(spark, folder, writes):
+    JOBS["learned_suspicious_readings"](spark, folder)
+    (shuffles,) = [shuffles for columns, shuffles in writes if "day" in columns]
+    assert len(shuffles) <= 4
+
+
+def test_ranks_run_on_across_slices_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(suspicion, "READINGS_PER_SLICE", 25)
+    rng = random.Random(4)
+    rows = [(f"s{n}", day(d), rng.randint(0, 9) / 4) for n in range(30) for d in range(n % 17 + 1)]
+    scored = spark.createDataFrame(rows, "time_series_id string, day date, score double")
+    in_order = sorted(rows, key=lambda row: (-row[2], row[0], row[1]))
+    expected = [(rank, *row) for rank, row in enumerate(in_order, 1)]
+    assert_rows(suspicion.rank_by_suspicion(scored), expected)
