@@ -1,14 +1,15 @@
 """The stored table of current readings, which batch merges and streams both keep up to date."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import month_label
-from gaugeflow.operators.ordering import greatest_per_group
+from gaugeflow.operators.ordering import greatest_per_group, reduce_together
 from gaugeflow.operators.revisions import VERSION_ORDER, as_inserted, merge_readings
-from gaugeflow.schemas import READING_COLUMNS, READING_KEY
+from gaugeflow.schemas import READING_COLUMNS, READING_KEY, SERIES_ID
 from gaugeflow.sources.stored import StoredTable
 
 
@@ -16,7 +17,7 @@ class ReadingsTable(StoredTable):
     """One row per series and day, split by month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, month_label("day"))
+        super().__init__(spark, path, month_label("day"), sorted_by=READING_KEY)
 
     def upsert(
         self, versions: DataFrame, tie_breakers: Sequence[str] = (), progress: int | None = None
@@ -25,7 +26,9 @@ class ReadingsTable(StoredTable):
         change_no = self.version + 1
         if not self.exists():
             needed = versions.select(*READING_COLUMNS, *tie_breakers)
-            latest = greatest_per_group(needed, READING_KEY, [*VERSION_ORDER, *tie_breakers])
+            order = [*VERSION_ORDER, *tie_breakers]
+            pick = partial(greatest_per_group, keys=READING_KEY, order=order)
+            latest = reduce_together(needed, [SERIES_ID], pick)
             self.replace(as_inserted(latest, change_no), progress=progress)
             return
         months = self.parts_of(versions)

@@ -10,7 +10,7 @@ lists those that housekeeping may clear.
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -84,11 +84,21 @@ class StoredTable(Versioned):
     `part` gives a row's part as a plain name, and must have few values, such as the month.
     `progress` is a number stored together with each change, by which a job that is started
     again knows what it has already applied.
+
+    `sorted_by` is for large split tables whose rows come straight from an even shuffle. They are
+    not shuffled again: each task writes its own, in that order and tightly compressed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
         self._part = part
+        self._sorted_by = sorted_by
 
     @property
     def progress(self) -> int:
@@ -145,8 +155,13 @@ class StoredTable(Versioned):
         if self._part is None:
             rows.write.mode("append").parquet(self._folder / name)
             return {_WHOLE: name}
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        split = rows.withColumn("part", self._part).hint("rebalance", "part")
-        split.write.mode("append").partitionBy("part").parquet(self._folder / name)
+        split = rows.withColumn("part", self._part)
+        if self._sorted_by:
+            in_order = split.sortWithinPartitions("part", *self._sorted_by)
+            writer = in_order.write.option("compression", "zstd")
+        else:
+            # Rebalancing gives a small part one file and spreads a large one over many tasks.
+            writer = split.hint("rebalance", "part").write
+        writer.mode("append").partitionBy("part").parquet(self._folder / name)
         found = [entry for entry in self._folder.names(name) if entry.startswith("part=")]
         return {entry.removeprefix("part="): f"{name}/{entry}" for entry in found}

@@ -6,11 +6,12 @@ import re
 import pytest
 
 from gaugeflow.models import suspicion
-from gaugeflow.plans.catalogue import JOBS
+from gaugeflow.operators import ordering
+from gaugeflow.plans.catalogue import JOBS, sql_for
 from gaugeflow.session import session_settings, shuffle_partitions
 from gaugeflow.sources import tables
-from tests.builders import add_file, data_folder, day, listing, series
-from tests.compare import assert_rows
+from tests.builders import add_file, collection, data_folder, day, listing, response, series
+from tests.compare import assert_matches_sql, assert_rows
 
 FILES = 12
 
@@ -23,6 +24,8 @@ def folder(tmp_path_factory) -> str:
         values = [*[n + 1] * 8, None, 3, 5, 4, 6, 2, 900, 3, 5, 4, 7, 0, 0]
         rows = [series(values, f"L{n}", code, day(-100)) for code in ("00060", "00010")]
         add_file(made, "daily_values", rows[0] + rows[1] + rows[0][:3])
+    revised = series(range(30), "L1", start=day(-95))
+    add_file(made, "daily_responses", [response(collection(revised))])
     return made
 
 
@@ -71,3 +74,30 @@ def test_ranks_run_on_across_slices_and_ties(spark, monkeypatch):
     in_order = sorted(rows, key=lambda row: (-row[2], row[0], row[1]))
     expected = [(rank, *row) for rank, row in enumerate(in_order, 1)]
     assert_rows(suspicion.rank_by_suspicion(scored), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_downloaded_readings",
+    ],
+)
+def test_rows_are_shuffled_once_on_their_way_into_a_table(spark, folder, writes, name):
+    assert_matches_sql(JOBS[name](spark, folder), sql_for(JOBS[name]), folder)
+    stored = [shuffles for columns, shuffles in writes if "last_modified" in columns and shuffles]
+    of_code_tables = re.compile("parameter_name|statistic_description")
+    assert {sum(not of_code_tables.search(by) for by in shuffles) for shuffles in stored} == {1}
+
+
+def test_a_much_revised_reading_is_thinned_before_a_merge(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 20)
+    versions = [row for value in range(120) for row in series([value])]
+    made = data_folder(
+        tmp_path,
+        daily_values=versions[:60] + series([1, 2], "L2"),
+        daily_responses=[response(collection(versions[60:] + series([3], "L2")))],
+    )
+    job = JOBS["upsert_downloaded_readings"]
+    assert_matches_sql(job(spark, made), sql_for(job), made)
+    merges = [shuffles for columns, shuffles in writes if "changed_in" in columns]
+    assert [sorted("day#" in by for by in shuffles) for shuffles in merges] == [[False, True]] * 2
