@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.folders import output_folder
-from gaugeflow.sources.tables import read_lookups, stream_table
+from gaugeflow.sources.tables import read_lookups, sized_for, stream_table
 from gaugeflow.streaming import observations, responses
 
 
@@ -49,6 +49,7 @@ def stream_current_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest version of each reading, in whatever order the versions arrive."""
+    spark = sized_for(spark, data_dir)
     folder = output_folder(spark, output_dir) / "live_readings"
     feed = observations.readings_feed(_arrivals(spark, data_dir), folder)
     return feed.catch_up().select(*READING_COLUMNS)
