@@ -1,5 +1,6 @@
 """What jobs broadcast, shuffle, write and give to one task. All rows are made up for the tests."""
 
+import gzip
 import random
 import re
 
@@ -103,3 +104,17 @@ def test_a_much_revised_reading_is_thinned_before_a_merge(spark, tmp_path, write
     assert_matches_sql(job(spark, made), sql_for(job), made)
     merges = [shuffles for columns, shuffles in writes if "changed_in" in columns]
     assert [sorted("day#" in by for by in shuffles) for shuffles in merges] == [[False, True]] * 2
+
+
+def unzipped_lines(path, pattern: str = "part-*") -> list[bytes]:
+    """The lines of all files, which fails if one of them is not gzipped."""
+    texts = [gzip.decompress(file.read_bytes()) for file in path.glob(pattern)]
+    return [line for text in texts for line in text.splitlines()]
+
+
+def test_the_whole_job_compresses_what_holds_every_observation(spark, folder, tmp_path):
+    JOBS["full_run_cached_lookups"](spark, folder, str(tmp_path), days=400)
+    for name in ("processed/observations", "processed/joined", "final/cleaned"):
+        assert sum(line[:3] != b"id," for line in unzipped_lines(tmp_path / name)) == 43 * FILES
+    pages = unzipped_lines(tmp_path / "raw/daily", "*/responses/*/part-*")
+    assert sum(page.count(b'"Feature"') for page in pages) == 43 * FILES
