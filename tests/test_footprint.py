@@ -118,3 +118,14 @@ def test_the_whole_job_compresses_what_holds_every_observation(spark, folder, tm
         assert sum(line[:3] != b"id," for line in unzipped_lines(tmp_path / name)) == 43 * FILES
     pages = unzipped_lines(tmp_path / "raw/daily", "*/responses/*/part-*")
     assert sum(page.count(b'"Feature"') for page in pages) == 43 * FILES
+
+
+@pytest.mark.parametrize(
+    "name, saved",
+    [
+        ("join_observations_sites", "joined"),
+    ],
+)
+def test_a_csv_of_all_observations_is_compressed(spark, folder, tmp_path, name, saved):
+    assert_matches_sql(JOBS[name](spark, folder, str(tmp_path)), sql_for(JOBS[name]), folder)
+    assert sum(line[:3] != b"id," for line in unzipped_lines(tmp_path / saved)) == 43 * FILES
