@@ -129,3 +129,9 @@ def test_the_whole_job_compresses_what_holds_every_observation(spark, folder, tm
 def test_a_csv_of_all_observations_is_compressed(spark, folder, tmp_path, name, saved):
     assert_matches_sql(JOBS[name](spark, folder, str(tmp_path)), sql_for(JOBS[name]), folder)
     assert sum(line[:3] != b"id," for line in unzipped_lines(tmp_path / saved)) == 43 * FILES
+
+
+def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
+    joined = JOBS["join_observations_sites"](spark, folder, str(tmp_path), compress=False)
+    assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {file.suffix for file in (tmp_path / "joined").glob("part-*")} == {".csv"}
