@@ -136,3 +136,20 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
     joined = JOBS["join_observations_sites"](spark, folder, str(tmp_path), compress=False)
     assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
     assert {file.suffix for file in (tmp_path / "joined").glob("part-*")} == {".csv"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "site_value_percentiles",
+    ],
+)
+def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 2_000)
+    two_tasks = {"spark.sql.files.minPartitionNum": "2", "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, two_tasks):
+        result = JOBS[name](spark, folder)
+        scan = tables.read_table(result.sparkSession, folder, "daily_values")
+        assert scan.rdd.getNumPartitions() >= FILES
+        assert shuffle_partitions(result.sparkSession) >= FILES
+        assert_matches_sql(result, sql_for(JOBS[name]), folder)
