@@ -125,6 +125,7 @@ def test_the_whole_job_compresses_what_holds_every_observation(spark, folder, tm
     "name, saved",
     [
         ("join_observations_sites", "joined"),
+        ("clean_observations", "cleaned"),
     ],
 )
 def test_a_csv_of_all_observations_is_compressed(spark, folder, tmp_path, name, saved):
