@@ -14,6 +14,7 @@ from gaugeflow.operators.cleaning import (
     type_observations,
 )
 from gaugeflow.operators.joins import pair_rows
+from gaugeflow.operators.ordering import reduce_together
 from gaugeflow.operators.revisions import reading_versions
 from gaugeflow.operators.series import dry_status, monthly_dry_status
 from gaugeflow.operators.summary import measurement_totals, merge_totals, report_from_totals
@@ -31,17 +32,19 @@ def _unseen(records: DataFrame, table: StoredTable) -> DataFrame:
     """One copy of each record whose id is not yet in a table that is split by month.
 
     Copies have the same time, so only the batch's own months are searched. Unlike a stream's
-    `dropDuplicates`, this folds copies before the shuffle and needs no second store of all ids.
+    `dropDuplicates`, this needs no second store of all ids. The stored ids are never broadcast,
+    since they take far more memory than their files suggest.
     """
-    distinct = records.distinct()
+    distinct = reduce_together(records, [SITE_ID], lambda rows: rows.distinct())
     if not table.exists():
         return distinct
-    return distinct.join(table.read(table.parts_of(records)), "id", "left_anti")
+    return distinct.join(table.read(table.parts_of(records)).hint("merge"), "id", "left_anti")
 
 
 def cleaned_feed(raw: DataFrame, lookups: Lookups, folder: str) -> Feed:
     """Append each record's cleaned rows once, however long after it a copy arrives."""
-    table = StoredTable(raw.sparkSession, f"{folder}/cleaned", month_label("time"))
+    order = [*LOOKUP_KEYS, "time"]
+    table = StoredTable(raw.sparkSession, f"{folder}/cleaned", month_label("time"), order)
 
     def append(records: DataFrame, batch_no: int) -> None:
         cleaned = add_labels(_unseen(records, table), lookups).select(*CLEANED_COLUMNS)

@@ -84,6 +84,7 @@ def test_ranks_run_on_across_slices_and_ties(spark, monkeypatch):
         "refresh_changed_summaries",
         "stream_current_readings",
         "stream_dry_spell_status",
+        "stream_clean_observations",
     ],
 )
 def test_rows_are_shuffled_once_on_their_way_into_a_table(spark, folder, writes, name):
