@@ -116,11 +116,12 @@ def statistic_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_cleaned_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compress: bool = True
 ) -> DataFrame:
     """Save the CSV `cleaned`, check it as its readers will find it, and account for every row."""
     output = output_folder(spark, output_dir)
-    validation.require_cleaned_layout(clean_observations(spark, data_dir, output.path))
+    cleaned = clean_observations(spark, data_dir, output.path, compress=compress)
+    validation.require_cleaned_layout(cleaned)
     validation.require_cleaned_columns(read_csv(spark, output / "cleaned").columns)
     return validation.row_ledger(
         typed_observations(spark, data_dir),

@@ -127,6 +127,7 @@ def test_the_whole_job_compresses_what_holds_every_observation(spark, folder, tm
     [
         ("join_observations_sites", "joined"),
         ("clean_observations", "cleaned"),
+        ("validate_cleaned_dataset", "cleaned"),
     ],
 )
 def test_a_csv_of_all_observations_is_compressed(spark, folder, tmp_path, name, saved):
