@@ -147,6 +147,7 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
         "site_value_percentiles",
         "series_coverage",
         "series_gaps",
+        "clipped_series_statistics",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
