@@ -148,6 +148,7 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
         "series_coverage",
         "series_gaps",
         "clipped_series_statistics",
+        "fill_short_gaps",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
