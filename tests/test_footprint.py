@@ -150,6 +150,7 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
         "clipped_series_statistics",
         "fill_short_gaps",
         "rolling_series_means",
+        "series_outliers",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
