@@ -151,6 +151,7 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
         "fill_short_gaps",
         "rolling_series_means",
         "series_outliers",
+        "stuck_sensor_runs",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
