@@ -152,6 +152,8 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
         "rolling_series_means",
         "series_outliers",
         "stuck_sensor_runs",
+        "readings_as_of",
+        "current_readings",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
