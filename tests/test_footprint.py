@@ -4,6 +4,7 @@ import gzip
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.models import suspicion
@@ -141,6 +142,21 @@ def test_sites_are_not_joined_again_for_the_result(spark, folder, tmp_path):
     assert {file.suffix for file in (tmp_path / "joined").glob("part-*")} == {".csv"}
 
 
+@pytest.mark.parametrize("name", ["join_observations_sites", "clean_observations"])
+def test_a_long_site_list_is_joined_in_small_tasks_and_stored_tightly(
+    spark, folder, writes, monkeypatch, name
+):
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 2_000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, settings):
+        result = JOBS[name](spark, folder)
+    assert_matches_sql(result, sql_for(JOBS[name]), folder)
+    (by_site,) = [by for _, shuffles in writes for by in shuffles if "monitoring_location_id" in by]
+    assert int(re.search(r", (\d+)\), ", by_site)[1]) >= FILES
+    groups = [pq.read_metadata(file).row_group(0) for file in result.inputFiles()]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
 @pytest.mark.parametrize(
     "name",
     [
