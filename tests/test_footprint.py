@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.models import suspicion
-from gaugeflow.operators import ordering
+from gaugeflow.operators import ordering, revisions
 from gaugeflow.plans.catalogue import JOBS, sql_for
 from gaugeflow.session import session_settings, shuffle_partitions
 from gaugeflow.sources import tables
+from gaugeflow.sources.folders import reads_file_over
 from tests.builders import add_file, collection, data_folder, day, listing, response, series
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -181,3 +182,44 @@ def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name)
         assert scan.rdd.getNumPartitions() >= FILES
         assert shuffle_partitions(result.sparkSession) >= FILES
         assert_matches_sql(result, sql_for(JOBS[name]), folder)
+
+
+ALONG_A_SERIES = [
+    "series_gaps",
+]
+
+
+def sorts_and_shuffles(rows) -> list[str]:
+    """The plan's sorts and shuffles, from the scan on."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"- (Sort|Exchange) ", plan)[::-1]
+
+
+@pytest.mark.parametrize("name", [*ALONG_A_SERIES, "readings_as_of"])
+def test_large_files_are_sorted_once_and_after_the_shuffle(spark, folder, monkeypatch, name):
+    monkeypatch.setattr(revisions, "LARGE_FILE_BYTES", 2_000)
+    result = JOBS[name](spark, folder)
+    assert sorts_and_shuffles(result) == ["Exchange", "Sort"]
+    assert_matches_sql(result, sql_for(JOBS[name]), folder)
+
+
+@pytest.mark.parametrize("name", ALONG_A_SERIES)
+def test_hot_series_in_large_files_are_still_thinned_first(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(revisions, "LARGE_FILE_BYTES", 2_000)
+    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        result = JOBS[name](spark, awkward_dir)
+        assert sorts_and_shuffles(result)[:2] == ["Sort", "Exchange"]
+        assert_matches_sql(result, sql_for(JOBS[name]), awkward_dir)
+
+
+def test_only_the_files_that_are_read_count_as_large(spark, tmp_path):
+    path = tmp_path / "100% of a+b"
+    spark.range(9).coalesce(1).write.parquet(str(path))
+    (file,) = path.glob("part-*")
+    size = file.stat().st_size
+    (path / "neighbour").write_bytes(bytes(2 * size))
+    rows = spark.read.parquet(str(file))
+    assert reads_file_over(rows, size - 1)
+    assert not reads_file_over(rows, size)
+    assert not reads_file_over(spark.range(9), 0)
