@@ -186,6 +186,7 @@ def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name)
 
 ALONG_A_SERIES = [
     "series_gaps",
+    "fill_short_gaps",
 ]
 
 
