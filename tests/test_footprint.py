@@ -188,6 +188,7 @@ ALONG_A_SERIES = [
     "series_gaps",
     "fill_short_gaps",
     "rolling_series_means",
+    "series_outliers",
 ]
 
 
