@@ -120,7 +120,9 @@ def validate_cleaned_dataset(
 ) -> DataFrame:
     """Save the CSV `cleaned`, check it as its readers will find it, and account for every row."""
     output = output_folder(spark, output_dir)
-    cleaned = clean_observations(spark, data_dir, output.path, compress=compress)
+    cleaned = clean_observations(
+        spark, data_dir, output.path, compress=compress, store_result=False
+    )
     validation.require_cleaned_layout(cleaned)
     validation.require_cleaned_columns(read_csv(spark, output / "cleaned").columns)
     return validation.row_ledger(

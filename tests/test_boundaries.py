@@ -399,6 +399,23 @@ def test_only_unambiguous_repairs_are_made_and_a_rerun_releases_nothing_twice(sp
         run(job, settings={"date_format": "MM/YYYY"})
 
 
+def test_the_ledger_accounts_for_repeats_null_keys_and_ambiguous_lookups(run):
+    rows = [observation(id="a")] * 2 + [observation(value="Ice"), observation(None, None)]
+    rows += [observation("UNLISTED", last_modified=""), observation(None, code=None)]
+    ledger = run(
+        "validate_cleaned_dataset",
+        rows,
+        monitoring_locations=[listing("L1", ""), listing("L1", 'A,\n"B"'), listing(None, "C")],
+        parameter_codes=[*PARAMETER_CODES, {"id": "00060", "parameter_name": "Flow"}],
+    )
+    assert_rows(ledger, [(6, 9, 2, 6, 13, 0, 2, 2, 3, True, False)])
+
+
+def test_the_ledger_holds_when_every_row_is_dropped(run):
+    ledger = run("validate_cleaned_dataset", [observation(value=None), observation(value="")])
+    assert_rows(ledger, [(2, 2, 2, 0, 0, 0, 0, 0, 0, True, True)])
+
+
 # Downloads
 
 

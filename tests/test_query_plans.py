@@ -107,6 +107,15 @@ def test_observations_are_scanned_once_with_a_filter(spark, small_dir, plans_run
     assert pushed in scan.partition("PushedFilters")[2]
 
 
+def test_validation_cleans_once_and_reads_no_copy_but_the_csv(spark, small_dir, plans_run):
+    quality.validate_cleaned_dataset(spark, small_dir).collect()
+    scans = [line for plan in plans_run for line in plan.splitlines() if "FileScan" in line]
+    (copy,) = [scan for scan in scans if small_dir not in scan]
+    assert "FileScan csv" in copy
+    _, for_counting = observation_scans("\n".join(plans_run))
+    assert "ReadSchema: struct<monitoring_location_id:string,value:string>" in for_counting
+
+
 def test_reading_a_table_leaves_the_session_as_it_is(spark, small_dir):
     own = spark.newSession()
     read_table(own, small_dir, "daily_values")
