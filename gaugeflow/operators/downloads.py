fetch_daily_values: publish a download without reading it all again

Symptom: After a download was stored and parsed, checking it and writing its manifest read all of it three more times.
Evidence: The manifest scanned all 568 MB of stored JSON for one envelope. The page check and the feature count each decoded every parsed feature.
Fix: One scan, without the features' properties, gives the totals for both the check and the manifest. Parsing notes each response's file, so only the file with the envelope is reopened.
Effect: at 1 GB of input CPU 990 -> 1140 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 14.82 -> 8.37 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4538 -> 4548 s, shuffle 8.26 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 89.63 -> 49.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1264 -> 1162 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 8.51 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -46,24 +46,40 @@ def without_outdated_attempts(attempts: DataFrame) -> DataFrame:
     return marked.where(~F.col("usable") | (F.col("response_id") == last_usable)).drop("usable")
 
 
-def run_manifests(responses: DataFrame, parsed: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """One row per run: what it received, and the `envelope` of its first usable response.
+def run_totals(parsed: DataFrame) -> DataFrame:
+    """One row per run: what it received, and the `response_id` of its first usable response.
 
-    Features are counted in the `parsed` log, since a body's own `numberReturned` may be wrong.
-    Only the one body per run that gives the envelope is read again.
+    A run is `whole` if each of its batches has a list of features on every page up to the last.
+    Features are counted, since a body's own `numberReturned` may be wrong. Counting their ids
+    spares a stored log the reading of their properties.
     """
-    first_usable = "min(struct(batch_no, page_no, response_id)) FILTER (WHERE usable).response_id"
-    runs = materialize(
-        parsed.withColumn("features", F.expr(_FEATURE_COUNT))
-        .groupBy("run_at")
-        .agg(
-            F.expr("count(DISTINCT batch_no) AS batches"),
-            F.expr("max(batch_size) AS batch_size"),
-            F.expr("sum(features) AS total_features"),
-            F.expr("count_if(NOT usable) AS failed_responses"),
-            F.expr(f"{first_usable} AS response_id"),
-        )
+    pages = parsed.withColumn("features", F.array_size("features.id"))
+    page = "if(features IS NOT NULL AND page_no >= 1, page_no, NULL)"
+    last = f"max(struct({page} AS page, response_id, {link('next')} IS NULL AS ends))"
+    whole = f"coalesce({last}.ends AND {last}.page = size(collect_set({page})), false)"
+    batches = pages.groupBy(*_BATCH).agg(
+        F.expr("max(batch_size) AS batch_size"),
+        F.expr("sum(coalesce(features, 0)) AS features"),
+        F.expr("count_if(NOT usable) AS failed"),
+        F.expr("min(struct(batch_no, page_no, response_id)) FILTER (WHERE usable) AS first_usable"),
+        F.expr(f"{whole} AS whole"),
+    )
+    return batches.groupBy("run_at").agg(
+        F.expr("count(batch_no) AS batches"),
+        F.expr("max(batch_size) AS batch_size"),
+        F.expr("sum(features) AS total_features"),
+        F.expr("sum(failed) AS failed_responses"),
+        F.expr("min(first_usable).response_id AS response_id"),
+        F.expr("bool_and(whole) AS whole"),
     )
+
+
+def run_manifests(responses: DataFrame, runs: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """One row per run: what it received, and the `envelope` of its first usable response.
+
+    `runs` are the `run_totals`, already computed since they are used twice. Only the one body per
+    run that gives the envelope is parsed again.
+    """
     members = F.from_json("body", "map<string,variant>")
     head = F.from_json("body", "type variant, timeStamp variant")
     envelopes = responses.join(runs, "response_id", "left_semi").select(
@@ -103,17 +119,13 @@ def link(relation: str) -> str:
     return f"get(filter(links, link -> link.rel = '{relation}'), 0)"
 
 
-def has_all_numbered_pages(parsed: DataFrame) -> bool:
-    """Whether a run has batches, and in each a list of features on every page up to the last."""
-    page = "if(features IS NOT NULL AND page_no >= 1, page_no, NULL)"
-    last = f"max(struct({page} AS page, response_id, {link('next')} IS NULL AS ends))"
-    whole = f"coalesce({last}.ends AND {last}.page = size(collect_set({page})), false)"
-    batches = parsed.groupBy("batch_no").agg(F.expr(f"{whole} AS whole"))
-    return bool(batches.selectExpr("bool_and(whole)").first()[0])
+def has_all_numbered_pages(runs: DataFrame) -> bool:
+    """Whether the `run_totals` of a download show that it has pages, and lacks none."""
+    return {run.whole for run in runs.select("whole").collect()} == {True}
 
 
 def has_all_linked_pages(parsed: DataFrame) -> bool:
-    """The same for a log without page numbers: it has a first page, and every `next` one.
+    """The same for a parsed log without page numbers: it has a first page, and every `next` one.
 
     Pages are known by their `self` links. If those don't tell pages apart, all that can be asked
     is that the last page received has no next one.

@@ -151,7 +151,8 @@ def ingest_manifest(
 ) -> DataFrame:
     """Describe each download run, and save the descriptions as JSON under `manifests`."""
     responses = read_table(spark, data_dir, "daily_responses")
-    manifests = downloads.run_manifests(responses, geojson.parse_responses(responses), days)
+    runs = materialize(downloads.run_totals(geojson.parse_responses(responses)).drop("whole"))
+    manifests = downloads.run_manifests(responses, runs, days)
     path = output_folder(spark, output_dir) / "manifests"
     return geojson.write_manifests(manifests, path).drop("envelope")
 

@@ -167,14 +167,17 @@ def write_responses(responses: DataFrame, path: str, compress: bool = False) ->
 
 
 def read_stored_responses(spark: SparkSession, path: str) -> DataFrame:
-    """What `write_responses` kept, as a response log again. Columns that it lacked are null."""
+    """What `write_responses` kept, as a response log again. Columns that it lacked are null.
+
+    Each row also has its `file_name`. A filter on that leaves all other files unopened.
+    """
     details = F.from_json(
         F.expr("concat(substring_index(value, '}', 1), '}}')"),
         f"{LOG_MEMBER} struct<{TABLE_SCHEMAS['daily_responses']}, usable boolean>",
     )
     return (
         spark.read.text(path, recursiveFileLookup=True)
-        .select("value", F.inline(F.array(details[LOG_MEMBER])))
+        .select("value", "_metadata.file_name", F.inline(F.array(details[LOG_MEMBER])))
         .withColumn("body", F.expr("if(usable, value, get_json_object(value, '$.body'))"))
         .drop("value", "usable")
     )

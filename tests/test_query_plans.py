@@ -82,7 +82,7 @@ def plans_run(spark, monkeypatch) -> list[str]:
         return noted
 
     monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
-    for name in ("collect", "count", "isEmpty"):
+    for name in ("collect", "count", "isEmpty", "toArrow"):
         monkeypatch.setattr(frame, name, noting(getattr(frame, name)))
     return plans
 
@@ -107,6 +107,12 @@ def test_observations_are_scanned_once_with_a_filter(spark, small_dir, plans_run
     assert pushed in scan.partition("PushedFilters")[2]
 
 
+def test_a_download_is_checked_and_counted_in_one_narrow_scan(spark, small_dir, plans_run):
+    JOBS["fetch_daily_values"](spark, small_dir)
+    (columns,) = re.findall(r"ReadSchema: .*\bfeatures:array.*", "\n".join(plans_run))
+    assert "properties" not in columns
+
+
 def test_validation_cleans_once_and_reads_no_copy_but_the_csv(spark, small_dir, plans_run):
     quality.validate_cleaned_dataset(spark, small_dir).collect()
     scans = [line for plan in plans_run for line in plan.splitlines() if "FileScan" in line]

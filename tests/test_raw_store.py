@@ -1,14 +1,18 @@
 """Downloads that break off never take the place of whole ones. All responses are made up."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from gaugeflow import workflow
 from gaugeflow.plans import ingest
-from gaugeflow.settings import RunSettings
-from gaugeflow.sources.raw_store import IncompleteDownloadError, RawStore
+from gaugeflow.session import session_settings
+from gaugeflow.settings import Download, RunSettings
+from gaugeflow.sources.raw_store import Draft, IncompleteDownloadError, RawStore
 from gaugeflow.sources.services import RecordedService
 from gaugeflow.sources.tables import stored_lookups
-from tests.builders import collection, data_folder, listing, observation, response
+from tests.builders import add_file, collection, data_folder, listing, observation, response
 from tests.compare import assert_rows
 
 BUSY = {"body": "<p>busy</p>", "http_status": 503}
@@ -97,3 +101,59 @@ def test_the_whole_job_reports_on_a_broken_download_and_says_so(spark, tmp_path)
     assert_rows(result.report.select("recent_value"), [(1.0,)])
     stored = RawStore(spark, str(tmp_path / "raw"), None).observations()
     assert_rows(stored.select("value"), [("7",)])
+
+
+@pytest.fixture
+def draft_of(spark, tmp_path):
+    """Fetches a download, and stores each of its responses in a file of its own."""
+
+    def fetch(attempts: list[dict]) -> Draft:
+        folder = data_folder(tmp_path)
+        for attempt in attempts:
+            add_file(folder, "daily_responses", [response(**attempt)])
+        store = RawStore(spark, str(tmp_path / "raw"), RecordedService(spark, folder))
+        with session_settings(spark, {"spark.sql.files.openCostInBytes": "1g"}):
+            return store.fetch_daily(None, Download())
+
+    return fetch
+
+
+def manifest_lines(draft: Draft) -> list[tuple]:
+    files = Path(draft.folder).glob("manifest/part-*")
+    lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert all(line["run_at"] == "2024-10-03T06:00:00.000000Z" for line in lines)
+    names = ("batches", "total_features", "failed_responses", "envelope_timestamp")
+    return [tuple(map(line.get, names)) for line in lines]
+
+
+STAMPED = {"body": collection([{}, {}], timeStamp="noon"), "response_id": 0}
+
+
+def test_the_manifest_reopens_only_the_file_with_the_envelope(draft_of):
+    draft = draft_of([daily_page(1, True, batch_no=2), STAMPED, daily_page(1, True, batch_no=3)])
+    files = Path(draft.folder).glob("responses/*/part-*")
+    others = [file for file in files if "noon" not in file.read_text()]
+    assert len(others) == 2
+    for file in others:
+        file.unlink()
+    assert draft.publish_if_whole(days=90)
+    assert manifest_lines(draft) == [(3, 4, 0, "noon")]
+
+
+@pytest.mark.parametrize(
+    "attempts, is_whole, lines",
+    [
+        ([], False, []),
+        ([BUSY, {"body": None}], False, [(1, 0, 2, None)]),
+        ([BUSY, STAMPED | {"batch_no": 2}], False, [(2, 2, 1, "noon")]),
+        ([STAMPED, STAMPED], True, [(1, 4, 0, "noon")] * 2),
+        ([daily_page(1, True), STAMPED | {"batch_no": None}], True, [(1, 3, 0, "noon")]),
+        ([STAMPED | {"page_no": None, "response_id": None}], False, [(1, 2, 0, None)]),
+        ([{"body": '{"features": [null, 7, {}]}'}], True, [(1, 3, 0, None)]),
+        ([{"body": '{"features": null}'}], False, [(1, 0, 0, None)]),
+    ],
+)
+def test_odd_downloads_are_judged_and_described(draft_of, attempts, is_whole, lines):
+    draft = draft_of(attempts)
+    assert draft.publish_if_whole(days=90) == is_whole
+    assert manifest_lines(draft) == lines
