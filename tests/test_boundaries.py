@@ -292,6 +292,28 @@ def test_days_are_shared_by_date_and_scatter_points_by_time_with_null_matching_n
     )
 
 
+def test_a_row_from_later_in_the_day_shares_the_day_but_no_point_with_midnight(run):
+    flows = ["1969-12-31T23:59:59", "2024-01-01", "2024-01-01T08:00:00", "2024-01-02T08:00:00"]
+    heats = ["1969-12-31T01:00:00", "2024-01-01T00:00:00", "2024-01-01T00:00:00.000001", flows[3]]
+    rows = [observation(time=time) for time in flows]
+    rows += [observation(time=time, code="00010") for time in heats]
+    expected = ("A", "Discharge", "Temperature, water", 4, 4, 3, date(1969, 12, 31), day(1), 2)
+    assert_rows(run("chartable_parameter_pairs", rows), [expected])
+
+
+def test_parameter_pairs_count_repeats_and_null_keys_but_nothing_without_a_name(run):
+    rows = [observation(None, None), observation(None, "", code=None)] * 2
+    rows += [observation(None, code="99999"), observation(None, value="Ice", code="00010")]
+    rows += [observation(site, code=code) for site in ("L1", "L2") for code in ("00060", "00010")]
+    pairs = run(
+        "chartable_parameter_pairs",
+        rows,
+        monitoring_locations=[listing(None, ""), listing(None, ""), listing("L1", None)],
+        parameter_codes=[*PARAMETER_CODES, {"id": None, "parameter_name": ""}],
+    )
+    assert_rows(pairs, [("", "", "Discharge", 4, 4, 0, None, None, 16)])
+
+
 def test_the_scatter_of_one_site_takes_all_ids_under_its_name(run):
     settings = {"site": "B", "parameters": ("Discharge", "Stage")}
     pairs = run("scatter_dataset", settings=settings, **THREE_PARAMETERS)

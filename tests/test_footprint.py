@@ -171,6 +171,7 @@ def test_a_long_site_list_is_joined_in_small_tasks_and_stored_tightly(
         "stuck_sensor_runs",
         "readings_as_of",
         "current_readings",
+        "chartable_parameter_pairs",
     ],
 )
 def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name):
@@ -184,6 +185,26 @@ def test_a_large_table_is_sorted_in_more_tasks(spark, folder, monkeypatch, name)
         assert_matches_sql(result, sql_for(JOBS[name]), folder)
 
 
+def rows_shuffled(rows) -> list[int]:
+    """How many rows each shuffle moves, from the result back to the scan."""
+    rows.collect()
+    plan, counts = rows._jdf.queryExecution().executedPlan().finalPhysicalPlan(), []
+    while (stage := plan.collectLeaves().head()).nodeName() == "ShuffleQueryStage":
+        plan = stage.plan()
+        counts.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+@pytest.mark.parametrize("copies", [0, 500])
+def test_pairing_parameters_holds_one_count_for_each_date(spark, tmp_path, copies):
+    rows = series(range(50)) + series(range(50), code="00010")
+    made = data_folder(
+        tmp_path, daily_values=rows + rows[:1] * copies, monitoring_locations=[listing("L1")]
+    )
+    totals = 2
+    assert max(rows_shuffled(JOBS["chartable_parameter_pairs"](spark, made))) == len(rows) + totals
+
+
 ALONG_A_SERIES = [
     "series_gaps",
     "fill_short_gaps",
